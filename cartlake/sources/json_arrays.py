@@ -65,17 +65,17 @@ def _arrays(files: DataFrame, fields: str) -> DataFrame:
     """One row per file with its ``records``, or the reason why they cannot be trusted.
 
     On its own, ``from_json`` takes a bare object for an array and ignores what follows the first
-    value. Inside an envelope that ends with a marker, both become errors.
+    value. As the first element of a list that must end in a null, both become errors.
     """
-    envelope = F.concat(
-        F.lit('{"records":'), utf8_text(F.col("file_bytes")), F.lit(',"complete":true}')
-    )
-    schema = f"records array<struct<{fields}>>, complete boolean, damage string"
-    parsed = files.select("file_path", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    return parsed.selectExpr(
+    envelope = F.concat(F.lit('{"parts":['), utf8_text(F.col("file_bytes")), F.lit(",null]}"))
+    schema = f"parts array<array<struct<{fields}>>>, damage string"
+    # Passing through a generator keeps the optimizer from parsing once for each use.
+    parsed = F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
+    return files.select("file_path", parsed).selectExpr(
         "file_path",
-        "records",
-        f"""if(complete AND damage IS NULL AND forall(records, record -> record IS NOT NULL),
+        "get(parts, 0) AS records",
+        f"""if(damage IS NULL AND size(parts) = 2 AND get(parts, 1) IS NULL
+                  AND forall(get(parts, 0), record -> record IS NOT NULL),
                NULL, 'not one complete JSON array of objects') AS {REJECT_REASON}""",
     )
 

@@ -92,7 +92,7 @@ class DailyEventCounts:
             )
             .where("event_count > 0")
         )
-        return runner.start(counts, self._table.merge, self._folder, every, "update")
+        return runner.keep_updated(counts, self._table, self._folder, every)
 
     def read(self) -> DataFrame:
         """The current counts."""
@@ -113,7 +113,7 @@ class CartAbandonment:
         """Start or resume upserting the customers that a stream of raw events changes."""
         cart_events = raw_events.where(f"customer_id IS NOT NULL AND {IS_CART_EVENT}")
         features = with_abandonment_rate(cart_events.groupBy("customer_id").agg(*cart_counts()))
-        return runner.start(features, self._table.merge, self._folder, every, "update")
+        return runner.keep_updated(features, self._table, self._folder, every)
 
     def read(self) -> DataFrame:
         """The current feature of every customer with a cart event."""

@@ -35,7 +35,8 @@ class FeedLanding:
     def _land(self, arrived: DataFrame, batch_id: str) -> None:
         """The log is written last, so a stop before it leaves the files to be landed again."""
         handled = self._logged([logged for logged in self._log.batch_ids() if logged < batch_id])
-        with cached(arrived.join(handled, "file_path", "anti")) as files:
+        once_each = arrived.groupBy("file_path").agg(F.expr("min(file_bytes) AS file_bytes"))
+        with cached(once_each.join(handled, "file_path", "anti")) as files:
             outcomes = map_concurrently(
                 files.sparkSession, lambda feed: self._land_feed(feed, files, batch_id), STREAMED_FEEDS
             )

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.storage.keyed import KeyedTable
+
 
 def start(
     stream: DataFrame,
@@ -30,3 +32,18 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def keep_updated(
+    aggregate: DataFrame, table: KeyedTable, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Upsert the groups of a streaming aggregate into ``table`` as they change."""
+
+    def upsert(changed: DataFrame, batch_id: str) -> None:
+        if batch_id in table.merged_batches():
+            # Spark saves the aggregate's state only when the batch is computed.
+            changed.write.format("noop").mode("append").save()
+        else:
+            table.merge(changed, batch_id)
+
+    return start(aggregate, upsert, folder, every, "update")

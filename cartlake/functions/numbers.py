@@ -5,22 +5,25 @@ import math
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from cartlake.functions.text import strip_space
-
-DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_PADDED_NUMBER = rf"^\p{{IsWhite_Space}}*+({_NUMBER})\p{{IsWhite_Space}}*+\z"
+DECIMAL_NUMBER = rf"^{_NUMBER}\z"
 
 _UNITS_PER_RUPEE = 10_000.0
 
 
 def parse_decimal(text: Column) -> Column:
-    """Read a decimal number. A plain cast would also accept ``NaN``, ``Infinity`` and ``12d``."""
-    number = F.regexp_substr(text, F.lit(DECIMAL_NUMBER)).try_cast("double")
+    """Read a finite decimal number, ignoring outer white space.
+
+    A plain cast would also accept ``NaN``, ``Infinity`` and ``12d``.
+    """
+    number = F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit("")).try_cast("double")
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_amount(text: Column, noise: str) -> Column:
-    """Read a number after deleting ``noise`` (such as ``,`` or ``Rs.``) and outer white space."""
-    return parse_decimal(strip_space(F.replace(text, F.lit(noise))))
+    """Read a decimal number after deleting ``noise``, such as ``,`` or ``Rs.``."""
+    return parse_decimal(F.replace(text, F.lit(noise)))
 
 
 def nan_to_null(number: Column) -> Column:

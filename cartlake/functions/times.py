@@ -7,8 +7,8 @@ from cartlake.functions.numbers import DECIMAL_NUMBER
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Epoch seconds of the start of year 1 and of the end of year 9999.
-_FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
+# The first epoch second of year 1 and the last of year 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 # In a text field, numbers up to this one are placeholders rather than times.
 _LOWEST_EPOCH = 1_000_000_000
 
@@ -91,4 +91,6 @@ def utc_midnight(day: Column) -> Column:
 
 
 def _in_calendar(seconds: Column) -> Column:
-    return (seconds >= _FIRST_SECOND) & (seconds < _END_SECOND)
+    """One comparison instead of two, because each would parse the text again."""
+    middle = (_FIRST_SECOND + _LAST_SECOND) / 2
+    return F.abs(F.floor(seconds) - middle) <= _LAST_SECOND - middle

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import money_mean, money_share, money_sum
 from cartlake.operators.skew import HotKeys
+from cartlake.runtime import materialize
 from cartlake.silver.cleaners import active_orders
 
 HIGH_RETURN_RATE = 0.15
@@ -38,18 +39,14 @@ def line_revenue(items: DataFrame) -> DataFrame:
 def aov_by_segment(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Average order value and distinct orders per customer segment, without cancelled orders."""
     # An order id can recur under another customer, so the ids must survive the join.
-    per_order = (
-        active_orders(orders)
-        .groupBy("customer_id", "order_id")
-        .agg(money_sum(F.col("total_amount")).alias("spend"), F.expr("count(total_amount) amounts"))
-    )
+    sales = active_orders(orders).select("customer_id", "order_id", "total_amount")
     segments = customers.where("segment IS NOT NULL").select("customer_id", "segment")
-    mean = money_share(money_sum(F.col("spend")), F.sum("amounts"))
+    aov = F.bround(money_mean(F.col("total_amount")), 2)
     return (
         HotKeys.of(orders, "customer_id")
-        .join(per_order, segments, spread_by="order_id")
+        .join(sales, segments, spread_by="order_id")
         .groupBy("segment")
-        .agg(F.bround(mean, 2).alias("aov"), F.expr("count(DISTINCT order_id) AS order_count"))
+        .agg(aov.alias("aov"), F.expr("count(DISTINCT order_id) AS order_count"))
     )
 
 
@@ -71,16 +68,15 @@ def return_rate_by_category(
     items: DataFrame, products: DataFrame, returns: DataFrame, high_rate: float = HIGH_RETURN_RATE
 ) -> DataFrame:
     """Distinct returns per distinct order. A return counts in every category of its order."""
-    categories = order_categories(items, products)
-    distinct_returns = returns.select("order_id", "return_id").dropna().distinct()
-    # Orders are counted beside the returns, not through them, so the join can be inner and salted.
-    returned = HotKeys.of(returns, "order_id").join(distinct_returns, categories, "return_id")
-    counts = (
-        returned.selectExpr("category_name", "return_id")
-        .unionByName(categories, allowMissingColumns=True)
-        .groupBy("category_name")
-        .agg(F.expr("count(order_id) total_orders"), F.expr("count(DISTINCT return_id) return_count"))
+    categories = materialize(order_categories(items, products))
+    returned = HotKeys.of(returns, "order_id").join(
+        returns.select("order_id", "return_id"), categories, spread_by="return_id"
+    )
+    order_counts = categories.groupBy("category_name").agg(F.expr("count(order_id) total_orders"))
+    return_counts = returned.groupBy("category_name").agg(
+        F.expr("count(DISTINCT return_id) AS return_count")
     )
+    counts = order_counts.join(return_counts, "category_name", "left").fillna(0, ["return_count"])
     rate = F.bround(F.try_divide("return_count", "total_orders"), 4)
     return counts.withColumns(
         {"return_rate": rate, "high_risk": F.coalesce(rate > high_rate, F.lit(False))}
@@ -89,7 +85,7 @@ def return_rate_by_category(
 
 def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct pairs of ``order_id`` and ``category_name``; best sellers are salted."""
-    bought = items.select("order_id", "product_id").distinct()
+    bought = items.select("order_id", "product_id")
     categories = products.select("product_id", "category_name").dropna().distinct()
     pairs = HotKeys.of(items, "product_id").join(bought, categories, spread_by="order_id")
     return pairs.select("order_id", "category_name").distinct()

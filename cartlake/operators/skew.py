@@ -35,8 +35,13 @@ class HotKeys:
         return cls(key, {value: math.ceil(n / slice_rows) for value, n in frequent if n > slice_rows})
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """Put each row in one slice of its key. The salt is a hash, so retried tasks agree."""
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(by), self._slice_count()).cast("int"))
+        """Put each row in one slice of its key.
+
+        The salt hashes a column and the input partition, which divides even identical rows. It
+        is not random, so a task that is retried sends every row where it went before.
+        """
+        salt = F.pmod(F.xxhash64(by, F.spark_partition_id()), self._slice_count())
+        return rows.withColumn(SALT, salt.cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Put each row in every slice of its key; only hot keys are copied."""

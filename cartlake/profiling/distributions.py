@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.numbers import is_finite
 from cartlake.operators.histogram import histogram, long_form
 from cartlake.operators.ranking import quantiles, ranked_values
+from cartlake.profiling.tables import column_statistics
 from cartlake.runtime import materialize, union_all
 
 
@@ -37,16 +38,18 @@ def value_counts(columns: Mapping[str, DataFrame]) -> DataFrame:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like ``DataFrame.summary``, but with null counts and exact, interpolated quartiles."""
-    values = long_form(rows, columns)
-    moments = values.groupBy("measure").agg(
-        F.expr("count(value) AS value_count"),
-        F.expr("count_if(value IS NULL) AS null_count"),
-        F.expr("avg(value) AS mean"),
-        F.expr("stddev_samp(value) AS stddev"),
+    moments = column_statistics(
+        {"described": rows.select(*columns)},
+        value_count="count({0})",
+        mean="avg({0})",
+        stddev="stddev_samp({0})",
+    ).selectExpr("column_name AS measure", "value_count", "null_count", "mean", "stddev")
+    order_statistics = (
+        ranked_values(long_form(rows, columns), ["measure"])
+        .groupBy("measure")
+        .agg(*quantiles({"minimum": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "maximum": 1.0}))
     )
-    order_statistics = {"minimum": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "maximum": 1.0}
-    ranked = ranked_values(values, ["measure"]).groupBy("measure").agg(*quantiles(order_statistics))
-    return moments.join(ranked, "measure", "left")
+    return moments.join(order_statistics, "measure", "left")
 
 
 def box_statistics(rows: DataFrame, column: str) -> DataFrame:

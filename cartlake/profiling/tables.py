@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.numbers import percent
@@ -79,5 +79,5 @@ def duplicate_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) ->
     )
 
 
-def _rounded_null_percent():
+def _rounded_null_percent() -> Column:
     return F.bround(percent(F.col("null_count"), "row_count"), 1).alias("null_pct")

@@ -83,6 +83,12 @@ def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     return map_concurrently(spark, lambda job: job(), jobs)
 
 
+def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
+    """Give every core a share of input that is small in bytes but costly to process."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.lake import Lake
 from cartlake.runtime import map_concurrently
@@ -28,11 +29,15 @@ KPI_VIEWS = {
     "kpi_aov": "kpi_08_aov",
     "kpi_repeat_purchase_rate": "kpi_09_repeat_purchase_rate",
 }
+# Each dashboard view's definition, and the silver views that it takes.
 DASHBOARD_VIEWS = {
-    "dashboard_executive": (dashboards.executive, ["silver_orders"]),
+    "dashboard_executive": (
+        lambda orders: dashboards.executive(orders).orderBy(F.asc_nulls_last("month")),
+        ["silver_orders"],
+    ),
     "dashboard_customer_ltv": (dashboards.customer_ltv, ["silver_customers", "silver_orders"]),
     "dashboard_inventory_health": (
-        dashboards.inventory_health,
+        lambda *tables: dashboards.inventory_health(*tables).orderBy(F.desc("avg_stock")),
         ["silver_inventory", "silver_products"],
     ),
 }

@@ -99,15 +99,19 @@ def clean_returns(raw: DataFrame) -> DataFrame:
 
 def clean_clickstream(raw: DataFrame) -> DataFrame:
     """Fix misspelt event types, unify epoch and ISO times and flag events without a session."""
+    time = F.col("raw_timestamp")
+    # Filters stop at a generator. Without it, each filter on the time would parse the text again.
+    timed = (
+        raw.withColumn("raw_timestamp", strip_space(time))
+        .withColumn("raw_timestamp", F.explode_outer(F.array(epoch_or_iso_timestamp(time))))
+        .withColumnRenamed("raw_timestamp", "event_timestamp")
+    )
     cleaned = {
         "event_type": canonical(F.col("event_type"), EVENT_TYPOS, F.col("event_type")),
-        "raw_timestamp": epoch_or_iso_timestamp(F.col("raw_timestamp")),
         "cart_value": _number(raw, "cart_value", "double"),
         "has_null_session": F.isnull("session_id"),
     }
-    stripped = raw.withColumn("raw_timestamp", strip_space(F.col("raw_timestamp")))
-    renamed = stripped.withColumns(cleaned).withColumnRenamed("raw_timestamp", "event_timestamp")
-    return _lineage_last(renamed)
+    return _lineage_last(timed.withColumns(cleaned))
 
 
 CLEANERS = {
@@ -130,7 +134,7 @@ def _number(raw: DataFrame, name: str, data_type: str) -> Column:
     """A numeric column that may have been delivered as text. Junk and NaN become null."""
     delivered_as, value = dict(raw.dtypes)[name], F.col(name)
     if delivered_as == "string":
-        value = parse_decimal(strip_space(value))
+        value = parse_decimal(value)
     elif delivered_as in ("double", "float"):
         value = nan_to_null(value)
     return value.try_cast(data_type)

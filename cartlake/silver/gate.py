@@ -12,6 +12,7 @@ from cartlake.functions.times import batch_clock
 from cartlake.runtime import map_concurrently, union_all
 from cartlake.schemas import ENTITIES
 from cartlake.silver.cleaners import CLEANERS
+from cartlake.storage.batches import BatchTable
 
 MIN_ROW_RATIO = 0.8
 
@@ -74,18 +75,26 @@ def gate_batches(deliveries: Mapping[str, DataFrame], folder: str, run_time: dat
     A passing batch goes to ``<folder>/published`` and a failing one, whole, to
     ``<folder>/quarantine``. Returns the reports, which are also kept in ``<folder>/reports``.
     """
+    spark = next(iter(deliveries.values())).sparkSession
 
     def gate(name: str) -> DataFrame:
         entity, raw = ENTITIES[name], deliveries[name]
         cleaned = CLEANERS[name](raw)
         report = gate_report(entity.source, raw, cleaned, entity.key, per=["batch_id"])
         report = file_report(report, f"{folder}/reports", name, run_time)
-        failed = [row.batch_id for row in report.where("NOT passed").collect()]
-        in_failed_batch = F.col("batch_id").isin(failed)
-        for zone, belongs in (("published", ~in_failed_batch), ("quarantine", in_failed_batch)):
-            writer = cleaned.where(belongs).write.partitionBy("batch_id").mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").parquet(f"{folder}/{zone}/{name}")
+        verdicts = report.select("batch_id", "passed").collect()
+        passed = {batch_id for batch_id, verdict in verdicts if verdict}
+        failed = {batch_id for batch_id, verdict in verdicts if not verdict}
+        _place(cleaned, passed, failed, BatchTable(spark, f"{folder}/published/{name}"))
+        _place(cleaned, failed, passed, BatchTable(spark, f"{folder}/quarantine/{name}"))
         return report
 
-    spark = next(iter(deliveries.values())).sparkSession
     return union_all(map_concurrently(spark, gate, deliveries))
+
+
+def _place(rows: DataFrame, belonging: set[str], others: set[str], zone: BatchTable) -> None:
+    """Store the batches that belong in a zone, and empty those whose verdict has changed."""
+    if belonging:
+        zone.write_batches(rows.where(F.col("batch_id").isin(belonging)))
+    for batch_id in others.intersection(zone.batch_ids()):
+        zone.write_batch(rows.where(F.lit(False)), batch_id)

@@ -4,6 +4,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.functions.numbers import nan_to_null
+
 SETTINGS_PREFIX = "spark.cartlake.database"
 
 # How each database hashes a text key to a non-negative integer.
@@ -68,7 +70,11 @@ class Database:
 
         A task whose executor dies just after its commit inserts its rows again when it is
         retried. The row count reveals that, and the table is then written afresh.
+        NaN is stored as null, except in PostgreSQL; other databases refuse it.
         """
+        if self._dialect() != "postgresql":
+            floats = [name for name, data_type in rows.dtypes if data_type in ("double", "float")]
+            rows = rows.withColumns({name: nan_to_null(rows[name]) for name in floats})
         expected = rows.count()
         writer = rows.write.option("numPartitions", self.connections)
         for _ in range(attempts):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartlake.runtime import ship_with_tasks
+from cartlake.runtime import ship_with_tasks, spread_over_cores
 from cartlake.sources.feed import REJECT_REASON, Feed, path_matches
 
 ship_with_tasks(__name__)
@@ -53,8 +53,10 @@ _UNREADABLE = (
 def parse_workbooks(files: DataFrame) -> Feed:
     """Every filled row of every sheet, as text. Formulas are never computed."""
     workbooks = files.where(path_matches(WORKBOOK_FILES)).select("file_path", "file_bytes")
-    rows = workbooks.mapInArrow(_unpack, from_arrow_schema(_SHEET_ROWS)).withColumn(
-        "headers", F.expr("transform(headers, header -> lower(replace(header, '_')))")
+    rows = (
+        spread_over_cores(workbooks, "file_path")
+        .mapInArrow(_unpack, from_arrow_schema(_SHEET_ROWS))
+        .withColumn("headers", F.expr("transform(headers, header -> lower(replace(header, '_')))"))
     )
     named = rows.selectExpr(
         "file_path",

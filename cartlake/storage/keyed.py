@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,7 +82,7 @@ class KeyedTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, commits))
 
-    def _key(self):
+    def _key(self) -> Column:
         """The key as a struct, in which null equals null."""
         return F.struct(*self.keys).alias("_key")
 

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.storage.keyed import KeyedTable
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def start(
     stream: DataFrame,
@@ -24,9 +26,16 @@ def start(
     With ``every``, such as ``"1 minute"``, the stream runs until it is stopped. Without, it
     works off what has arrived and ends. Progress is kept in ``<folder>/checkpoint``.
     """
+
+    def run_batch(rows: DataFrame, epoch: int) -> None:
+        # Set on the stream's own copy of the session. A small cached batch would otherwise keep
+        # all shuffle partitions, and write a tiny file for each.
+        rows.sparkSession.conf.set(_COALESCE_CACHED, "true")
+        sink(rows, f"stream_{epoch:010d}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, epoch: sink(rows, f"stream_{epoch:010d}"))
+        stream.writeStream.foreachBatch(run_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)

@@ -117,3 +117,9 @@ def test_the_report_needs_every_silver_table(spark, tiny_dir):
     silver = Silver.from_extracts(spark, tiny_dir).publish(lake.silver, RUN_DATE, "orders")
     with pytest.raises(MissingTableError, match="customers"):
         Study(silver, ParquetSources(spark, tiny_dir)).publish(lake.reports, RUN_DATE)
+
+
+def test_an_empty_table_is_still_described(spark):
+    summary = distributions.describe(spark.range(0), ["id"])
+    assert rows_of(summary) == [("id", 0, 0, *[None] * 7)]
+    assert rows_of(distributions.box_statistics(spark.range(0), "id")) == [(0, *[None] * 5, 0)]

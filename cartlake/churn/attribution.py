@@ -119,7 +119,7 @@ def _contributions(leaves: list[Leaf], vectors: pa.Array) -> pa.Array:
         x = rows[:, leaf.features]
         gain = ((x > leaf.above) & (x <= leaf.up_to)) - leaf.shares
         factors = leaf.shares + known_chance * gain
-        other_factors = factors.prod(axis=2, keepdims=True) / factors
-        contributions[:, leaf.features] += leaf.value * gain * np.tensordot(weights, other_factors, 1)
+        others = factors.prod(axis=2, keepdims=True) / factors
+        contributions[:, leaf.features] += leaf.value * gain * np.tensordot(weights, others, 1)
     offsets = np.arange(0, rows.size + 1, len(FEATURES), dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, contributions.ravel())

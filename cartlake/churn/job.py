@@ -17,16 +17,20 @@ from cartlake.runtime import run_concurrently
 
 
 def train_churn_models(
-    lake: Lake, run_date: date, space: SearchSpace | None = None, all_snapshots: bool = False
+    lake: Lake,
+    run_date: date,
+    space: SearchSpace | None = None,
+    feature_date: date | None = None,
+    all_snapshots: bool = False,
 ) -> DataFrame:
-    """Train on the feature store's latest snapshot, or on all, and compare the two models.
+    """Train on one feature snapshot, by default the latest, or on all, and compare the models.
 
     Test rows influence nothing. They give the boosted model's confusion matrix and feature
     importances, which are kept with its run, and the day's predictions.
     """
-    latest = lake.feature_store.read()
-    rows = prepare_history(lake.feature_store.history(), latest) if all_snapshots else prepare(latest)
-    run_id = run_date.isoformat()
+    store, run_id = lake.feature_store, run_date.isoformat()
+    snapshot = store.read(feature_date)
+    rows = prepare_history(store.history(), snapshot) if all_snapshots else prepare(snapshot)
     baseline, (model, run) = run_concurrently(
         lake.spark,
         lambda: train_baseline(rows, lake.models, run_id),
@@ -35,12 +39,12 @@ def train_churn_models(
 
     test = rows.where(IS_TEST)
     scored = score(model, test)
-    newest = scored.where(F.col("feature_date") == lake.feature_store.days()[-1])
+    current = scored.where(F.col("feature_date") == (feature_date or store.days()[-1]))
     run_concurrently(
         lake.spark,
         lambda: run.write("confusion_matrix", confusion_matrix(as_predictions(scored))),
         lambda: run.write("importances", importances(shapley_values(model, run, test))),
-        lambda: publish_predictions(newest, lake.predictions, run_date),
+        lambda: publish_predictions(current, lake.predictions, run_date),
     )
     return compare(baseline.run, run)
 

@@ -78,7 +78,8 @@ def churn_feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published predictions for the test customers, from the saved and reloaded model."""
     rows, lake = _prepared(spark, data_dir), Lake.scratch(spark)
-    score_with_saved_model(_boosted(rows, lake).run, rows.where(IS_TEST), lake.predictions, RUN_DATE)
+    run = _boosted(rows, lake).run
+    score_with_saved_model(run, rows.where(IS_TEST), lake.predictions, RUN_DATE)
     return lake.predictions.read(RUN_DATE).selectExpr(
         "customer_id", "prediction_date", "* EXCEPT (customer_id, prediction_date)"
     )

@@ -97,12 +97,18 @@ def with_return_rate(
         .groupBy("order_id", "feature_date")
         .agg(F.expr("count(*) AS returned"))
     )
+    # One row per order with its buyer on each date, rather than a row per order and date.
+    buyer_on = ", ".join(
+        f"DATE '{day}', min(customer_id) FILTER (WHERE day <= DATE '{day}')" for day in set(dates)
+    )
     buyers = (
-        _as_of(orders, "order_date", dates)
-        .groupBy("order_id", "feature_date")
-        .agg(F.expr("min(customer_id) AS customer_id"))
+        _dated(orders, "order_date", dates)
+        .groupBy("order_id")
+        .agg(F.expr(f"map({buyer_on}) AS buyer_on"))
+    )
+    traced = anonymous.join(buyers, "order_id").selectExpr(
+        "buyer_on[feature_date] AS customer_id", "feature_date", "returned"
     )
-    traced = anonymous.join(buyers, ["order_id", "feature_date"]).drop("order_id")
     counts = named.unionByName(traced).groupBy(*KEY).agg(F.expr("sum(returned) AS return_count"))
     rate = F.least(ratio_or_zero("return_count", "total_orders"), F.lit(1.0))
     return _join_with_zeros(rows, counts).withColumn("return_rate", rate)
@@ -112,12 +118,13 @@ def with_engagement(rows: DataFrame, events: DataFrame, dates: Sequence[date]) -
     """Add the last week's sessions and all-time cart abandonment, up to midnight UTC."""
     known = events.where(F.col("event_timestamp") <= utc_midnight(F.lit(max(dates))))
     day, time = F.col("feature_date"), F.col("event_timestamp")
+    sessions = F.expr("count(DISTINCT if(recent, session_id, NULL)) AS session_count_7d")
     activity = (
         _on_each_date(known, dates)
         .withColumn("recent", time >= utc_midnight(F.date_sub(day, 7)))
         .where((time <= utc_midnight(day)) & F.expr(f"recent OR {IS_CART_EVENT}"))
         .groupBy(*KEY)
-        .agg(F.expr("count(DISTINCT if(recent, session_id, NULL)) session_count_7d"), *cart_counts())
+        .agg(sessions, *cart_counts())
     )
     return with_abandonment_rate(_join_with_zeros(rows, activity))
 
@@ -153,13 +160,17 @@ def _on_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     return rows.withColumn("feature_date", F.explode(F.lit(sorted(set(dates)))))
 
 
+def _dated(facts: DataFrame, date_column: str, dates: Sequence[date]) -> DataFrame:
+    """The facts up to the last feature date, with their ``day`` if it is a real date."""
+    # ISO dates sort as text, and in that form the condition reaches the scan.
+    possible = facts.where(F.col(date_column) <= max(dates).isoformat())
+    return possible.withColumn("day", iso_date(F.col(date_column)))
+
+
 def _as_of(facts: DataFrame, date_column: str, dates: Sequence[date]) -> DataFrame:
     """Pair facts with the feature dates on which they were known, ``age`` days old."""
-    dated = facts.withColumn("day", iso_date(F.col(date_column)))
-    # ISO dates sort as text, and in that form the condition reaches the scan.
-    possible = dated.where(F.col(date_column) <= max(dates).isoformat())
-    aged = _on_each_date(possible, dates).withColumn("age", F.datediff("feature_date", "day"))
-    return aged.where("age >= 0")
+    paired = _on_each_date(_dated(facts, date_column, dates), dates)
+    return paired.selectExpr("*", "coalesce(datediff(feature_date, day), -1) age").where("age >= 0")
 
 
 def _join_with_zeros(rows: DataFrame, aggregates: DataFrame, **other_defaults: int) -> DataFrame:

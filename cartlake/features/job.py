@@ -61,9 +61,11 @@ def backfill(
 
 def _write_together(silver: Silver, store: DatedTable, dates: list[date]) -> None:
     features = materialize(_stamped_features(silver, dates))
-    map_concurrently(
-        store.spark, lambda day: store.write(features.where(F.col("feature_date") == day), day), dates
-    )
+
+    def write(day: date) -> None:
+        store.write(features.where(F.col("feature_date") == day), day)
+
+    map_concurrently(store.spark, write, dates)
 
 
 def _stamped_features(silver: Silver, dates: Sequence[date]) -> DataFrame:

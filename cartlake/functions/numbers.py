@@ -17,8 +17,9 @@ def parse_decimal(text: Column) -> Column:
 
     A plain cast would also accept ``NaN``, ``Infinity`` and ``12d``.
     """
-    number = F.nullif(F.regexp_extract(text, _PADDED_NUMBER, 1), F.lit("")).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    number = F.regexp_extract(text, _PADDED_NUMBER, 1).try_cast("double")
+    # A number too large for a double is infinite, and infinity times 0 is NaN.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_amount(text: Column, noise: str) -> Column:

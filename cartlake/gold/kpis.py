@@ -7,7 +7,7 @@ tables pair up, each side is aggregated first and the counts are multiplied.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import money_mean, money_share, money_sum
+from cartlake.functions.numbers import money_mean, money_sum
 from cartlake.operators.skew import HotKeys
 from cartlake.runtime import materialize
 from cartlake.silver.cleaners import active_orders
@@ -96,9 +96,8 @@ def inventory_turnover(inventory: DataFrame, products: DataFrame) -> DataFrame:
 
     The names are the business's own: sales play no role, and "dead stock" is any stock of value.
     """
-    stock = inventory.where("product_id IS NOT NULL").groupBy("product_id").agg(
-        F.expr("avg(stock_qty) AS stock")
-    )
+    identified = inventory.where("product_id IS NOT NULL")
+    stock = identified.groupBy("product_id").agg(F.expr("avg(stock_qty) AS stock"))
     prices = products.groupBy("product_id").agg(money_mean(F.col("price")).alias("price"))
     return stock.join(prices, "product_id", "left").selectExpr(
         "product_id",

@@ -35,7 +35,9 @@ def kpi_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns per order for each product category, flagged above 15 percent."""
     silver = Silver.from_extracts(spark, data_dir)
-    return kpis.return_rate_by_category(silver["order_items"], silver["products"], silver["returns"])
+    return kpis.return_rate_by_category(
+        silver["order_items"], silver["products"], silver["returns"]
+    )
 
 
 def kpi_inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

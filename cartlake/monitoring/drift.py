@@ -65,14 +65,14 @@ def distances(windows: DriftWindows, features: Sequence[str] = FEATURES) -> Data
         # Summed by parts, the area between the curves needs no row's successor.
         F.expr("abs(sum(value * (gap_below - gap))) AS area"),
         F.expr(f"sum({relative_entropy.format('p')} + {relative_entropy.format('q')}) / 2 AS js"),
-        F.expr("count(*) AS distinct_values"),
+        F.expr("count(*) AS levels"),
     )
     spread = values.where("is_reference").groupBy("measure").agg(F.expr("stddev_pop(value) sigma"))
     return summed.join(spread, "measure").selectExpr(
         "measure AS feature",
         "bround(ks, 4) AS ks_distance",
         f"bround(area / greatest(sigma, {_SMALLEST_DEVIATION}), 4) AS wasserstein_scaled",
-        f"if(distinct_values <= {_FEW_DISTINCT_VALUES}, bround(sqrt(abs(js)), 4), NULL) js_distance",
+        f"if(levels <= {_FEW_DISTINCT_VALUES}, bround(sqrt(abs(js)), 4), NULL) AS js_distance",
     )
 
 

@@ -61,7 +61,7 @@ def monitor(
 
     alert = drift.alert(scores).first()
     level = logging.WARNING if alert.should_retrain else logging.INFO
-    log.log(level, "Drifted features: %s; retrain: %s", alert.drifted_features, alert.should_retrain)
+    log.log(level, "Drifted: %s; retrain: %s", alert.drifted_features, alert.should_retrain)
     return alert
 
 

@@ -28,7 +28,8 @@ def histogram(
     """
     spans = _spans(values if span_of is None else span_of, bins)
     # Division can land one bin off beside an edge, so the guess is checked against the edges.
-    guess = "if(value BETWEEN low AND high, least(int((value - low) / width), bins - 1), NULL)"
+    guess = """if(value BETWEEN low AND high,
+                  least(try_cast(try_divide(value - low, width) AS int), bins - 1), NULL)"""
     checked = """CASE WHEN value < low + guess * width THEN guess
                       WHEN value < low + (guess + 1) * width OR guess + 1 = bins THEN guess + 1
                       ELSE guess + 2 END"""

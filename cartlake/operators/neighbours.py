@@ -50,18 +50,23 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 4096) -> Data
 
     at_home = _route(everyone.withColumn("radius", F.lit(0.0)), levels)
     found = _search(at_home, cells, k)
-    if levels:
-        found = materialize(found)
-        kth = found.where(F.col("rank") == k).selectExpr("point.id", "distance")
-        bounded = at_home.join(kth, F.col("point.id") == F.col("id"), "left").select(
-            "point",
-            F.col("cell").alias("home"),
-            (F.coalesce("distance", "reach") * _RADIUS_SLACK).alias("radius"),
-        )
-        away = materialize(_route(bounded, levels).where("cell != home"))
-        found = found.unionByName(_search(away, cells, k))
+    if not levels:
+        return found
+
+    found = materialize(found)
+    kth = found.where(F.col("rank") == k).selectExpr("point.id", "distance")
+    bounded = at_home.join(kth, F.col("point.id") == F.col("id"), "left").select(
+        "point",
+        F.col("cell").alias("home"),
+        (F.coalesce("distance", "reach") * _RADIUS_SLACK).alias("radius"),
+    )
+    away = materialize(_route(bounded, levels).where("cell != home"))
     closest_first = Window.partitionBy("point.id").orderBy("distance", "neighbour.id")
-    return found.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= k)
+    return (
+        found.unionByName(_search(away, cells, k))
+        .withColumn("rank", F.row_number().over(closest_first))
+        .where(F.col("rank") <= k)
+    )
 
 
 def _divide(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFrame]]:
@@ -138,7 +143,7 @@ def _search(queries: DataFrame, cells: DataFrame, k: int) -> DataFrame:
         .add("point", queries.schema["point"].dataType)
         .add("neighbour", cells.schema["point"].dataType)
         .add("distance", "double")
-        .add("rank", "long")
+        .add("rank", "integer")
     )
     return visitors.cogroup(residents).applyInArrow(partial(_closest, k=k), matches)
 
@@ -167,7 +172,7 @@ def _closest(visitors: pa.Table, residents: pa.Table, *, k: int) -> pa.Table:
             "point": visitors["point"].take(query),
             "neighbour": residents["neighbour"].take(best[query, place]),
             "distance": distances[query, place],
-            "rank": place + 1,
+            "rank": pa.array(place + 1, pa.int32()),
         }
     )
 

@@ -32,7 +32,8 @@ class HotKeys:
             .first()
         )
         slice_rows = max(total / (2 * partitions), _SMALLEST_SLICE)
-        return cls(key, {value: math.ceil(n / slice_rows) for value, n in frequent if n > slice_rows})
+        slices = {value: math.ceil(n / slice_rows) for value, n in frequent if n > slice_rows}
+        return cls(key, slices)
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Put each row in one slice of its key.

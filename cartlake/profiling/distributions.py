@@ -13,9 +13,12 @@ from cartlake.runtime import materialize, union_all
 
 
 def stack_columns(columns: Mapping[str, DataFrame], data_type: str = "double") -> DataFrame:
-    """The non-null values of the named column of each table, as ``measure`` and ``value``."""
+    """The non-null values of the named column of each table, as ``measure`` and ``value``.
+
+    Filters stay above an ``unpivot``, so a column that is parsed on the fly is parsed only once.
+    """
     return union_all(
-        rows.select(F.lit(name).alias("measure"), F.col(name).cast(data_type).alias("value"))
+        rows.select(F.col(name).cast(data_type)).unpivot([], name, "measure", "value")
         for name, rows in columns.items()
     ).where("value IS NOT NULL")
 

@@ -22,8 +22,8 @@ def script_mix(review_files: DataFrame) -> DataFrame:
     """Reviews per language, guessed from Devanagari and accented Latin characters."""
     text = F.col("file_text")
     language = (
-        F.when(text.rlike(r"[ऀ-ॿ]"), "Hindi")
-        .when(text.rlike(r"[\u0080-ÿ]"), "French/Latin")
+        F.when(text.rlike(r"[\u0900-\u097f]"), "Hindi")
+        .when(text.rlike(r"[\u0080-\u00ff]"), "French/Latin")
         .otherwise("English")
     )
     reviews = review_files.where(path_matches(REVIEW_FILES))

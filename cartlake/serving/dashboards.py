@@ -90,7 +90,9 @@ def panels(months: DataFrame, ltv: DataFrame, health: DataFrame, rates: DataFram
     """The points of the four charts: one per month, tier or category, in drawing order."""
 
     def points(rows: DataFrame, panel: str, label: str, value: str, *more: str) -> DataFrame:
-        return rows.selectExpr(f"'{panel}' panel", f"{label} label", f"double({value}) value", *more)
+        return rows.selectExpr(
+            f"'{panel}' AS panel", f"{label} AS label", f"double({value}) AS value", *more
+        )
 
     percentages = return_rate_percentages(rates)
     stacked = union_all(

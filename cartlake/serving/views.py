@@ -54,7 +54,9 @@ def register_views(lake: Lake) -> list[str]:
 
     def load(view: str) -> DataFrame | None:
         try:
-            return lake.gold.read(KPI_VIEWS[view]) if view in KPI_VIEWS else silver[SILVER_VIEWS[view]]
+            if view in KPI_VIEWS:
+                return lake.gold.read(KPI_VIEWS[view])
+            return silver[SILVER_VIEWS[view]]
         except MissingTableError:
             return None
 

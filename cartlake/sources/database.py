@@ -52,7 +52,8 @@ class Database:
         """
         if self.split_column:
             column = self._quoted(self.split_column)
-            low, high = self._one_row(spark, f"SELECT MIN({column}) lo, MAX({column}) hi FROM {table}")
+            extremes = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
+            low, high = self._one_row(spark, extremes)
             bounds = (self.split_column, low or 0, (high or 0) + 1, self.connections)
             return spark.read.jdbc(self.url, table, *bounds, properties=self._properties())
         slices = self.key_slices(key) if key else None

@@ -46,7 +46,7 @@ def parse_catalogues(files: DataFrame) -> Feed:
 
 
 def read_promotions(spark: SparkSession, path: str) -> DataFrame:
-    """The promotions file, matched by its header. All stays text, so ``15%`` and ``007`` survive."""
+    """The promotions file, by its header and all as text, so ``15%`` and ``007`` survive."""
     as_text = spark.read.options(**CSV_OPTIONS).csv(path)
     columns = StructType.fromDDL(SOURCE_SCHEMAS["promotions"]).names
     return as_text.select([null_if_marker(F.col(name)).alias(name) for name in columns])

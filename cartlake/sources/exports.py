@@ -32,7 +32,8 @@ class FileExport:
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The exported rows, as a consumer with this schema sees them."""
-        return spark.read.load(self.path, self.file_format, schema, **FILE_FORMATS[self.file_format])
+        options = FILE_FORMATS[self.file_format]
+        return spark.read.load(self.path, self.file_format, schema, **options)
 
     @property
     def path(self) -> str:

@@ -16,6 +16,7 @@ def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     def export(file_format: str) -> DataFrame:
         files = FileExport(folder, "order_returns", file_format)
         files.write(returns)
-        return files.read(spark, returns.schema).select(F.lit(file_format).alias("file_format"), "*")
+        exported = files.read(spark, returns.schema)
+        return exported.select(F.lit(file_format).alias("file_format"), "*")
 
     return union_all(map_concurrently(spark, export, FILE_FORMATS))

@@ -1,5 +1,7 @@
 """Landing dropped files in bronze as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,9 +39,8 @@ class FeedLanding:
         handled = self._logged([logged for logged in self._log.batch_ids() if logged < batch_id])
         once_each = arrived.groupBy("file_path").agg(F.expr("min(file_bytes) AS file_bytes"))
         with cached(once_each.join(handled, "file_path", "anti")) as files:
-            outcomes = map_concurrently(
-                files.sparkSession, lambda feed: self._land_feed(feed, files, batch_id), STREAMED_FEEDS
-            )
+            land = partial(self._land_feed, files, batch_id)
+            outcomes = map_concurrently(files.sparkSession, land, STREAMED_FEEDS)
             table = F.coalesce(*[F.when(path_matches(f.glob), f.table) for f in STREAMED_FEEDS])
             per_file = union_all([files.select("file_path", table.alias("table_name")), *outcomes])
             log = per_file.groupBy("file_path").agg(
@@ -52,7 +53,7 @@ class FeedLanding:
             )
             self._log.write_batch(log, batch_id)
 
-    def _land_feed(self, feed: FileFeed, files: DataFrame, batch_id: str) -> DataFrame:
+    def _land_feed(self, files: DataFrame, batch_id: str, feed: FileFeed) -> DataFrame:
         """Land one feed, and return a row for each row stored and each file refused."""
         feed.land(files, self._bronze, batch_id, clock=F.current_timestamp())
         rows = self._bronze.table(feed.table).read_batch(batch_id, f"{FILE_NAME} string")

@@ -10,6 +10,8 @@ _AMOUNTS = [
     *["0.1", "0.2", "999.7", "1000", "2,500.00", "2500", "1e2", "-49.0", "+7.", ".5", "100.005"],
     *["\t12.5\xa0", "Rs.40", "Rs. 1,150.00", "rs.3", "12d", "NaN", "Infinity", "", None],
 ]
+_DESCRIPTIONS = ["<b>A.</b> <br/> B.", "a < b", "<>x<y\n>", "<<p>>", " <p> ", "&amp;", None]
+_REASONS = ['said "no", twice', "a\nb", "a\r\nb\rc", " pad ", "back\\", "#1", "é", "", None]
 _TIMES = [
     *[f"{day}T10:00:00" for day in _DAYS],
     *["2024-12-01T00:00:00", "2024-12-01 00:00:00.000001", "2024-12-01T05:30:00+05:30"],
@@ -66,7 +68,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             45,
             product_id=products[3:],
             product_name=["lamp", " lamp\t", "\xa0kettle\u2003", "", None],
-            description=["<b>A.</b> <br/> B.", "a < b", "<>x<y\n>", "<<p>>", " <p> ", "&amp;", None],
+            description=_DESCRIPTIONS,
             category_id=[1, 2, 2**60, None],
             category_name=[*"ABCDEFGHIJKL", "a", "", None],
             price=prices,
@@ -88,7 +90,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             customer_id=[*customers, *[None] * 40],
             return_date=_DATES,
             refund_amount=_AMOUNTS,
-            reason=['said "no", twice', "a\nb", "a\r\nb\rc", " pad ", "back\\", "#1", "é", "", None],
+            reason=_REASONS,
             batch_id=_BATCHES,
         ),
         "clickstream_events": 2

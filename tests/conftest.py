@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cartlake.session import build_session
+from tests.helpers import LIKE_A_CLUSTER
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny queries never repay the optimising compiler or their history.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -44,13 +48,9 @@ def tiny_dir(data_root):
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep small data in several partitions and join it by shuffle, as large data would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
+    """Plan the test's queries as if their data were large."""
+    for key, value in LIKE_A_CLUSTER.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in LIKE_A_CLUSTER:
         spark.conf.unset(key)

@@ -18,6 +18,11 @@ from cartlake.silver.cleaners import CLEANERS
 from cartlake.silver.tables import Silver
 
 BATCH = "20240201_020000"
+# Keep small data in several partitions and join it by shuffle, as large data would be.
+LIKE_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def raw_table(name: str, rows: list[dict]) -> pa.Table:

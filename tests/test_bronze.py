@@ -76,8 +76,9 @@ def test_rows_carry_their_lineage(lake):
 
 
 def test_rejects_are_kept_apart(spark, lake, shop):
+    incomplete = "not one complete JSON array of objects"
     expected = {
-        "clickstream_events": ("clickstream/cut.json", "not one complete JSON array of objects", None),
+        "clickstream_events": ("clickstream/cut.json", incomplete, None),
         "product_catalogue": ("product_catalogue/a.csv", "too many fields", "1,2,3,4,5,6"),
     }
     for table, reject in expected.items():
@@ -102,7 +103,8 @@ def test_workbooks_and_images_read_back_as_parsed(spark, shop):
     sales = queries.bronze_weekly_workbooks(spark, shop)
     assert rows_of(sales, "row_number", "units_sold") == [(2, "3"), (3, "4.0")]
     images = queries.bronze_image_metadata(spark, shop)
-    assert rows_of(images, "product_id", "width", "is_truncated") == [("P1", 2, False), ("P2", 2, True)]
+    landed = rows_of(images, "product_id", "width", "is_truncated")
+    assert landed == [("P1", 2, False), ("P2", 2, True)]
 
 
 def test_coverage_brings_the_feeds_together_per_known_product(spark, shop):

@@ -25,7 +25,8 @@ from cartlake.monitoring.queries import drift_triggered_retraining
 from cartlake.runtime import small_frame
 from tests.helpers import rows_of, run_sql
 
-SNAPSHOT = f"customer_id string, feature_date date, {' double, '.join(FEATURES)} double, {LABEL} int"
+FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
+SNAPSHOT = f"customer_id string, feature_date date, {FEATURE_COLUMNS}, {LABEL} int"
 SMALL_TREES = BoostingParams(n_estimators=4, max_depth=4, subsample=0.8, colsample=0.8)
 FORWARD_ROWS = f"""
     SELECT customer_id, {", ".join(FEATURES)}, (NOT EXISTS (
@@ -141,7 +142,8 @@ def test_odds_ratios_are_those_of_the_optimum(spark, data_dir):
     table = np.array([row[1:] for row in run_sql(data_dir, with_dependencies(FORWARD_ROWS))[1]])
     _, beta = balanced_logistic_optimum(table[:, :-1], table[:, -1])
     expected = dict(zip([*FEATURES, "intercept"], np.exp(beta)))
-    assert dict(rows_of(queries.churn_driver_odds(spark, data_dir))) == pytest.approx(expected, rel=2e-3)
+    odds = dict(rows_of(queries.churn_driver_odds(spark, data_dir)))
+    assert odds == pytest.approx(expected, rel=2e-3)
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -192,7 +194,8 @@ def test_attributions_are_shapley_values_by_their_definition(spark, rows, booste
         return np.average([expectation(tree, child, known) for child in children], weights=weights)
 
     def margin(known):
-        return 2 * sum(w * expectation(t, 0, known) for t, w in enumerate(model.stages[1].treeWeights))
+        trees = enumerate(model.stages[1].treeWeights)
+        return 2 * sum(weight * expectation(tree, 0, known) for tree, weight in trees)
 
     test = rows.where(IS_TEST)
     explained = rows_of(attribution.shapley_values(model, run, test))
@@ -221,9 +224,10 @@ def test_search_candidates_are_distinct_repeatable_and_in_range():
 
 
 @pytest.mark.parametrize(
-    ("scores", "tried", "best"), [([0.5, 0.9, 0.9, 0.2, 0.1], 5, 2), ([0.5, 0.7, 1.0, 1.0, 1.0], 3, 3)]
+    ("scores", "tried", "best"),
+    [([0.5, 0.9, 0.9, 0.2, 0.1], 5, 2), ([0.5, 0.7, 1.0, 1.0, 1.0], 3, 3)],
 )
-def test_the_search_ends_early_only_on_a_perfect_score(spark, rows, monkeypatch, scores, tried, best):
+def test_only_a_perfect_score_ends_the_search(spark, rows, monkeypatch, scores, tried, best):
     space = SearchSpace(trials=5)
     monkeypatch.setattr(search, "fit_boosted_trees", lambda train, params, seed: params)
     monkeypatch.setattr(search, "score", lambda params, val: params)

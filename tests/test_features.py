@@ -48,7 +48,9 @@ def test_facts_after_midnight_change_nothing(spark):
     past = {
         "orders": [order("a", 3, total_amount="10")],
         "returns": [],
-        "clickstream_events": [{"customer_id": "a", "session_id": "s", "raw_timestamp": days_ago(0)}],
+        "clickstream_events": [
+            {"customer_id": "a", "session_id": "s", "raw_timestamp": days_ago(0)}
+        ],
     }
     future = {
         "orders": [order("a", -1, total_amount="9000", promo_id="M")],

@@ -34,7 +34,7 @@ def assert_maps(spark, function, cases):
 
 
 @few_examples
-@given(names=texts("abZÉéñßǆ中3 '-_\t́😊"))
+@given(names=texts("abZÉéñßǆ中3 '-_\t\u0301😊"))
 def test_title_case_agrees_with_python(spark, names):
     assert applied(spark, text.title_case, names) == [name.title() for name in names]
 
@@ -51,7 +51,7 @@ def test_strip_tags_is_quick_on_many_unclosed_tags(spark):
 
 
 @few_examples
-@given(padded=texts(text.WHITE_SPACE + "ab​"))
+@given(padded=texts(text.WHITE_SPACE + "ab\u200b"))
 def test_strip_space_agrees_with_python(spark, padded):
     assert applied(spark, text.strip_space, padded) == [value.strip() for value in padded]
 
@@ -65,7 +65,7 @@ def test_mask_hashes_the_text_as_it_is(spark):
 def test_invalid_utf8_is_replaced_rather_than_fatal(spark):
     # Deliberately corrupted bytes, made up for the test.
     content = b"\xef\xbb\xbfa\xffb"
-    assert applied(spark, text.utf8_text, [content], "binary") == ["a�b"]
+    assert applied(spark, text.utf8_text, [content], "binary") == ["a\ufffdb"]
 
 
 def test_amounts_must_be_decimal_numbers(spark):

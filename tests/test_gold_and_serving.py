@@ -46,7 +46,7 @@ def test_a_return_counts_in_every_category_and_fifteen_percent_is_no_risk(spark)
         + [{"order_id": "0", "product_id": "B"}],
         returns=[{"return_id": str(n), "order_id": str(n)} for n in range(3)] * 2,
     )
-    rates = kpis.return_rate_by_category(silver["order_items"], silver["products"], silver["returns"])
+    rates = kpis.return_rate_by_category(*silver.require("order_items", "products", "returns"))
     assert rows_of(rates) == [("A", 20, 3, 0.15, False), ("B", 1, 1, 1.0, True)]
 
 
@@ -55,7 +55,7 @@ def test_value_tiers_use_the_exact_sum(spark):
     silver = silver_of(
         spark,
         customers=[{"customer_id": key} for key in amounts],
-        orders=[{"customer_id": k, "total_amount": a} for k, values in amounts.items() for a in values],
+        orders=[{"customer_id": k, "total_amount": a} for k in amounts for a in amounts[k]],
     )
     ltv = dashboards.customer_ltv(silver["customers"], silver["orders"])
     assert rows_of(ltv, "lifetime_value", "ltv_tier") == [
@@ -126,7 +126,8 @@ def test_views_over_missing_tables_are_skipped_with_a_warning(spark, caplog):
 
 def test_the_dashboard_rebuilds_its_views_only_when_needed(spark, monkeypatch):
     lake = Lake.scratch(spark)
-    publish_kpis(one_sale(spark, 5.0).publish(lake.silver, RUN_DATE, *KPI_INPUTS), lake.gold, RUN_DATE)
+    silver = one_sale(spark, 5.0).publish(lake.silver, RUN_DATE, *KPI_INPUTS)
+    publish_kpis(silver, lake.gold, RUN_DATE)
     register, rebuilds = views.register_views, []
     monkeypatch.setattr(views, "register_views", lambda lake: rebuilds.append(register(lake)))
     views.refresh_dashboard(lake)

@@ -44,7 +44,8 @@ def test_windows_cut_at_seventy_percent_with_null_ids_last(spark, may, june):
         for day, size in ((MAY, may), (JUNE, june))
         for n in range(size)
     ]
-    windows = DriftWindows.by_share(small_frame(spark, rows[::-1], "feature_date date, customer_id string"))
+    table = small_frame(spark, rows[::-1], "feature_date date, customer_id string")
+    windows = DriftWindows.by_share(table)
     cut = len(rows) * 7 // 10
     expected = [
         (*row, name, part[0][0], part[-1][0])

@@ -74,8 +74,9 @@ def test_quantiles_agree_with_numpy(spark):
 
 
 def test_top_k_breaks_ties_by_label(spark):
-    table = small_frame(spark, [("b", 2), (None, 2), ("a", 2), ("c", 9), ("d", None)], "l string, s int")
-    assert rows_of(ranking.top_k(table, 3, "s", "l"), "position", "l") == [(1, "c"), (2, "a"), (3, "b")]
+    rows = [("b", 2), (None, 2), ("a", 2), ("c", 9), ("d", None)]
+    best = ranking.top_k(small_frame(spark, rows, "label string, score int"), 3, "score", "label")
+    assert rows_of(best, "position", "label") == [(1, "c"), (2, "a"), (3, "b")]
 
 
 def test_histograms_agree_with_numpy_even_on_the_edges(spark):

@@ -55,7 +55,8 @@ def test_core_queries_stay_in_the_jvm_with_few_shuffles(spark, tiny_dir, plan, q
 
 
 def test_gmv_reads_only_the_columns_it_needs(spark, tiny_dir, plan):
-    assert set(re.findall("ReadSchema: struct<(.*)>", plan(gold.kpi_daily_gmv(spark, tiny_dir)))) == {
+    text = plan(gold.kpi_daily_gmv(spark, tiny_dir))
+    assert set(re.findall("ReadSchema: struct<(.*)>", text)) == {
         "order_id:string,order_date:string,status:string",
         "order_id:string,quantity:int,unit_price:double",
     }
@@ -64,7 +65,8 @@ def test_gmv_reads_only_the_columns_it_needs(spark, tiny_dir, plan):
 def test_the_feature_cutoff_reaches_every_fact_scan(spark, tiny_dir, plan):
     store = Lake.scratch(spark).silver
     stored = Silver.from_extracts(spark, tiny_dir).publish(store, RUN_DATE, *FEATURE_INPUTS)
-    pushed = " ".join(re.findall("PushedFilters: .*", plan(customer_features(stored, [FEATURE_DATE]))))
+    text = plan(customer_features(stored, [FEATURE_DATE]))
+    pushed = " ".join(re.findall("PushedFilters: .*", text))
     for column in ("order_date", "return_date", "event_timestamp"):
         assert f"LessThanOrEqual({column}," in pushed
 
@@ -92,4 +94,7 @@ def test_kpis_salt_a_key_with_a_third_of_the_rows_and_stay_exact(spark, plan):
     products = table("string(id) product_id", "if(id = 0, 'hit', 'rest') category_name")
     rates = kpis.return_rate_by_category(items, products, table("id return_id", f"{hot} order_id"))
     assert "_salt" in plan(kpis.order_categories(items, products)) and "_salt" in plan(rates)
-    assert rows_of(rates) == [("hit", 10_000, 10_000, 1.0, True), ("rest", 20_000, 20_000, 1.0, True)]
+    assert rows_of(rates) == [
+        ("hit", 10_000, 10_000, 1.0, True),
+        ("rest", 20_000, 20_000, 1.0, True),
+    ]

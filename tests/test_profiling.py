@@ -35,7 +35,8 @@ def test_column_cardinalities_are_close_and_counts_exact(spark, data_dir):
 
 def test_empty_text_is_a_value_and_null_is_not(spark):
     table = small_frame(spark, [("", None)], "a string, b double")
-    assert rows_of(sketches.column_cardinality({"t": table})) == [("t", "a", 1, 0, 1), ("t", "b", 1, 1, 0)]
+    profile = sketches.column_cardinality({"t": table})
+    assert rows_of(profile) == [("t", "a", 1, 0, 1), ("t", "b", 1, 1, 0)]
 
 
 def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir):
@@ -56,13 +57,15 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir
 
 def test_monthly_activity_is_close_to_the_exact_counts(spark, data_dir):
     sql = """
-        SELECT coalesce(month, 'all'), count(*), count(DISTINCT order_id), count(DISTINCT customer_id)
+        SELECT
+            coalesce(month, 'all'), count(*), count(DISTINCT order_id), count(DISTINCT customer_id)
         FROM (SELECT *, strftime(day, '%Y-%m') AS month FROM dated_orders)
         WHERE status != 'CANCELLED' AND day IS NOT NULL
         GROUP BY ROLLUP (month)
     """
     estimates = rows_of(queries.approx_active_customers(spark, data_dir))
-    for estimate, exact in zip(estimates, run_sql(data_dir, with_dependencies(sql))[1], strict=True):
+    _, counts = run_sql(data_dir, with_dependencies(sql))
+    for estimate, exact in zip(estimates, counts, strict=True):
         assert estimate[:2] == exact[:2] and all(map(is_close, estimate[2:], exact[2:]))
 
 
@@ -71,11 +74,13 @@ def test_months_stored_at_different_times_combine(spark, tmp_path):
     for month in ("01", "02", "04"):
         order = {"order_id": month, "customer_id": "same", "order_date": f"2024-{month}-09"}
         sketches.summarise_months(silver_of(spark, orders=[order])["orders"], store)
-    assert rows_of(sketches.activity_between(store, "Q1", "2024-01", "2024-03")) == [("Q1", 2, 2, 1)]
+    quarter = sketches.activity_between(store, "Q1", "2024-01", "2024-03")
+    assert rows_of(quarter) == [("Q1", 2, 2, 1)]
 
 
 @pytest.mark.parametrize(
-    "orders", [[], [("a", "5")], [("a", "5"), ("b", "6")], [("a", "0.1"), ("a", "0.1"), ("b", "0.1")]]
+    "orders",
+    [[], [("a", "5")], [("a", "5"), ("b", "6")], [("a", "0.1"), ("a", "0.1"), ("b", "0.1")]],
 )
 def test_a_correlation_needs_both_sides_to_vary(spark, orders):
     rows = [{"order_id": "o", "customer_id": key, "total_amount": amount} for key, amount in orders]
@@ -85,13 +90,16 @@ def test_a_correlation_needs_both_sides_to_vary(spark, orders):
 
 def test_a_whisker_never_ends_inside_the_box(spark):
     table = small_frame(spark, [(1,), (100,), (100,), (100,)], "x int")
-    assert rows_of(distributions.box_statistics(table, "x")) == [(4, 75.25, 100, 100, 75.25, 100, 1)]
+    box = distributions.box_statistics(table, "x")
+    assert rows_of(box) == [(4, 75.25, 100, 100, 75.25, 100, 1)]
 
 
 def test_the_image_profile_agrees_with_numpy(spark, data_dir):
-    images = rows_of(parse_images(ParquetSources(spark, data_dir).table("image_files")).rows, "width", "height")
+    files = ParquetSources(spark, data_dir).table("image_files")
+    images = rows_of(parse_images(files).rows, "width", "height")
     valid = [size for size in images if size[0] is not None]
-    expected = [("valid", 0, None, None, len(valid)), ("corrupt", 0, None, None, len(images) - len(valid))]
+    corrupt = len(images) - len(valid)
+    expected = [("valid", 0, None, None, len(valid)), ("corrupt", 0, None, None, corrupt)]
     for measure, sides in zip(("width", "height"), zip(*valid)):
         counts, edges = np.histogram(sides, 20)
         expected += [(measure, i + 1, *edges[i : i + 2], n) for i, n in enumerate(counts)]

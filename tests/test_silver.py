@@ -23,13 +23,15 @@ def lake_with(spark, root, without=(), **tables):
     lake = Lake(spark, str(root))
     for name, entity in ENTITIES.items():
         if name not in without:
-            land_extracts(raw(spark, entity.source, *tables.get(name, [])), entity, lake.bronze, BATCH)
+            extracts = raw(spark, entity.source, *tables.get(name, []))
+            land_extracts(extracts, entity, lake.bronze, BATCH)
     return lake
 
 
 def test_numbers_delivered_as_text_are_coerced(spark):
     rows = [("3.7", " 2.5 "), ("x", "NaN"), ("-1", None), ("1e12", "12d")]
-    cleaned = cleaners.clean_order_items(small_frame(spark, rows, "quantity string, unit_price string"))
+    items = small_frame(spark, rows, "quantity string, unit_price string")
+    cleaned = cleaners.clean_order_items(items)
     assert rows_of(cleaned) == [(-1, 0.0, True), (0, 0.0, True), (0, 0.0, True), (3, 2.5, False)]
     assert rows_of(cleaners.clean_order_items(cleaned)) == rows_of(cleaned)
 
@@ -106,7 +108,10 @@ def test_a_late_first_delivery_replaces_the_stored_customer(spark, tmp_path):
     extracts = raw(
         spark,
         "shop_customers",
-        *[{"customer_id": k, "city": c, "batch_id": b, "email": "x@shop.example"} for k, c, b in rows],
+        *[
+            {"customer_id": key, "city": city, "batch_id": batch, "email": "x@shop.example"}
+            for key, city, batch in rows
+        ],
     )
     incremental.merge_customers(extracts.where("batch_id = '2'"), str(tmp_path))
     table = incremental.merge_customers(extracts, str(tmp_path))
@@ -129,4 +134,5 @@ def test_an_upsert_takes_the_latest_row_whole_and_sets_keyless_rows_aside(spark,
         table = incremental.upsert_orders(delivered, str(tmp_path))
     current = rows_of(table.read(), "order_id", "status", "promo_id")
     assert current == [("a", "CANCELLED", None), ("b", "PLACED", None)]
-    assert rows_of(incremental.orders_without_id(spark, str(tmp_path)).read(), "status") == [("lost",)]
+    set_aside = incremental.orders_without_id(spark, str(tmp_path)).read()
+    assert rows_of(set_aside, "status") == [("lost",)]

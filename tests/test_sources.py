@@ -52,7 +52,7 @@ def database_url(spark):
 
 
 def test_catalogue_lines_are_kept_padded_or_rejected(spark):
-    content = "﻿p;n;1;2;s\r\np,n,N/A,NULL, s\n \t\np,n,1,2,A, B\rp,n,1"
+    content = "\ufeffp;n;1;2;s\r\np,n,N/A,NULL, s\n \t\np,n,1,2,A, B\rp,n,1"
     feed = parse_catalogues(files(spark, {"product_catalogue/a.csv": content, "other/a.csv": "x"}))
     assert rows_of(feed.rows.drop("file_path")) == [
         ("p", "n", "1", "2", "s"),
@@ -78,7 +78,7 @@ def test_only_one_complete_array_of_objects_is_accepted(spark):
     broken += ["[{}]}", "[{'event_id': 1}]", '[{"cart_value": NaN}]', '[{}], "x": 1', '"[]"']
     broken += ['[{}],"complete":true}']
     contents = {f"clickstream/bad{n}.json": text for n, text in enumerate(broken)}
-    good = {"clickstream/none.json": " [ ]\n", "clickstream/one.json": '﻿[{"other": [1]}]'}
+    good = {"clickstream/none.json": " [ ]\n", "clickstream/one.json": '\ufeff[{"other": [1]}]'}
     feed = parse_clickstream(files(spark, contents | good))
     assert rows_of(feed.rows) == [("clickstream/one.json", *[None] * 7)]
     assert [contents[path] for path, *_ in rows_of(feed.rejects)] == [
@@ -274,7 +274,11 @@ def test_live_sources_extract_a_configured_database(spark, database_url, tmp_pat
 
 
 def test_live_sources_read_the_drop_folder_including_empty_files(spark, tmp_path):
-    contents = {"reviews/c_p_d 1+%.txt": "Très\nbien", "reviews/c_p_é +.txt": "", "returns/a.json": "[]"}
+    contents = {
+        "reviews/c_p_d 1+%.txt": "Très\nbien",
+        "reviews/c_p_é +.txt": "",
+        "returns/a.json": "[]",
+    }
     for path, text in contents.items():
         (tmp_path / path).parent.mkdir(exist_ok=True)
         (tmp_path / path).write_text(text, encoding="utf-8")

@@ -44,7 +44,8 @@ def deliver_in_pieces(spark, tmp_path, monkeypatch):
             if piece != 1:
                 job.follow(*map(sources.stream, tables)).awaitTermination()
                 continue
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
+            crash = pytest.raises(StreamingQueryException, match="InterruptedError")
+            with monkeypatch.context() as patch, crash:
                 patch.setattr(runner, "start", start_and_crash)
                 job.follow(*map(sources.stream, tables)).awaitTermination()
 

@@ -13,6 +13,7 @@ from cartlake.plans.daily import STORING_PHASES, DailyRun, stored_row_counts
 from cartlake.profiling.study import Study
 from cartlake.serving.views import refresh_dashboard, register_views
 from cartlake.session import build_session
+from cartlake.silver.gate import QualityGateError
 from cartlake.silver.tables import Silver
 from cartlake.sources.live import LiveSources
 from cartlake.sources.tables import ParquetSources, Sources
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.handler(Lake(build_session(), args.lake), args)
     except MissingTableError as error:
         raise SystemExit(f"cartlake: {error}; run the earlier phases first") from error
+    except QualityGateError as error:
+        raise SystemExit(f"cartlake: quality gate failed for {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -55,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, reads_sources=True)
     run.add_argument("--feature-date", type=date.fromisoformat, help="default: the run's date")
     run.add_argument("--only", choices=STORING_PHASES, help="run just this phase")
+    run.add_argument("--strict", action="store_true", help="stop if a quality gate fails")
     past = command("backfill", _backfill)
     past.add_argument("dates", nargs="+", type=date.fromisoformat)
     past.add_argument("--only-missing", action="store_true", help="skip the dates already stored")
@@ -74,6 +78,7 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
         args.feature_date or args.run_time.date(),
         # Live sources are copied in full on every run.
         drop_redelivered=args.drop_folder is not None,
+        strict=args.strict,
     )
     if args.only:
         getattr(daily, args.only)()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import money_sum, parse_amount, parse_decimal
+from cartlake.functions.numbers import DECIMAL_NUMBER, money_sum, parse_amount, parse_decimal
 from cartlake.functions.times import iso_date, iso_month
 from cartlake.gold.kpis import line_revenue
 from cartlake.operators.dedup import first_delivery
@@ -73,7 +73,7 @@ def source_coverage(
     images: DataFrame,
 ) -> DataFrame:
     """What the four file feeds know about each product, in one shuffle instead of four joins."""
-    price = parse_decimal(F.col("price"))
+    price = F.when(F.col("price").rlike(DECIMAL_NUMBER), parse_decimal(F.col("price")))
     units = F.when(F.col("units_sold").rlike(r"^\d{1,9}\z"), F.col("units_sold").cast("bigint"))
     mentions = union_all(
         [

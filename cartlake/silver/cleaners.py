@@ -99,19 +99,17 @@ def clean_returns(raw: DataFrame) -> DataFrame:
 
 def clean_clickstream(raw: DataFrame) -> DataFrame:
     """Fix misspelt event types, unify epoch and ISO times and flag events without a session."""
-    time = F.col("raw_timestamp")
-    # Filters stop at a generator. Without it, each filter on the time would parse the text again.
-    timed = (
-        raw.withColumn("raw_timestamp", strip_space(time))
-        .withColumn("raw_timestamp", F.explode_outer(F.array(epoch_or_iso_timestamp(time))))
-        .withColumnRenamed("raw_timestamp", "event_timestamp")
+    time = F.col("event_timestamp")
+    stripped = raw.withColumnRenamed("raw_timestamp", "event_timestamp").withColumn(
+        "event_timestamp", strip_space(time)
     )
     cleaned = {
         "event_type": canonical(F.col("event_type"), EVENT_TYPOS, F.col("event_type")),
+        "event_timestamp": epoch_or_iso_timestamp(time),
         "cart_value": _number(raw, "cart_value", "double"),
         "has_null_session": F.isnull("session_id"),
     }
-    return _lineage_last(timed.withColumns(cleaned))
+    return _lineage_last(_evaluated_once(stripped.withColumns(cleaned), "event_timestamp"))
 
 
 CLEANERS = {
@@ -140,6 +138,15 @@ def _number(raw: DataFrame, name: str, data_type: str) -> Column:
     return value.try_cast(data_type)
 
 
+def _evaluated_once(rows: DataFrame, costly: str) -> DataFrame:
+    """The same rows, but later filters use the costly column instead of repeating its formula.
+
+    Filters on an unpivoted column stay above it, while it is still pruned if nothing reads it.
+    """
+    others = [f"`{name}`" for name in rows.columns if name != costly]
+    return rows.unpivot(others, costly, "_name", costly).select([f"`{n}`" for n in rows.columns])
+
+
 def _lineage_last(rows: DataFrame) -> DataFrame:
     ordered = sorted(rows.columns, key=lambda name: (name.startswith("_"), name == "batch_id"))
     return rows.selectExpr(*[f"`{name}`" for name in ordered])

@@ -17,6 +17,10 @@ from cartlake.storage.batches import BatchTable
 MIN_ROW_RATIO = 0.8
 
 
+class QualityGateError(ValueError):
+    """At least one table has failed its gate."""
+
+
 def gate_report(
     table_name: str,
     bronze: DataFrame,
@@ -61,6 +65,13 @@ def gate_report(
     )
 
 
+def require_passed(reports: DataFrame) -> None:
+    """Raise an error that lists the issues, unless every report has passed."""
+    failures = reports.where("NOT passed").collect()
+    if failures:
+        raise QualityGateError("; ".join(f"{f.table_name}: {f.issues}" for f in failures))
+
+
 def file_report(report: DataFrame, folder: str, table_name: str, run_time: datetime) -> DataFrame:
     """Keep a gate report as timestamped JSON, and return it as read from there."""
     run = batch_id_at(run_time)

@@ -54,11 +54,12 @@ class KeyedTable:
             .where(f"_replaces IS NULL OR _batch {beats} _replaces")
             .drop("_key")
         )
-        kind = _DELTA if len(commits) % self.compact_every else _FULL
+        number = int(commits[-1].split("-")[0]) + 1 if commits else 0
+        kind = _DELTA if number % self.compact_every else _FULL
         if commits and kind == _FULL:
             changes = self._live(log.drop(_COMMIT).unionByName(changes))
             changes = changes.withColumn("_replaces", F.lit(None).cast("string"))
-        write_complete(changes, self._folder(f"{len(commits):09d}-{kind}-{batch_id}"))
+        write_complete(changes, self._folder(f"{number:09d}-{kind}-{batch_id}"))
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             # Thousands of tiny queries never repay the optimising compiler or their history.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.ui.retainedExecutions": "20",
+            # Lets side-by-side sessions share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

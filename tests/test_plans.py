@@ -10,6 +10,7 @@ from cartlake.features.customer import FEATURE_INPUTS, customer_features
 from cartlake.gold import kpis
 from cartlake.gold import queries as gold
 from cartlake.lake import Lake
+from cartlake.operators import neighbours
 from cartlake.serving import queries as serving
 from cartlake.silver import queries as silver
 from cartlake.silver.tables import Silver
@@ -79,6 +80,18 @@ def test_costly_parsing_happens_once(spark, tiny_dir, plan):
     assert plan(images, "simple").count("ArrowEvalPython") == 1
 
 
+def test_counting_cleaned_events_reads_no_column(spark, tiny_dir, plan):
+    count = silver.silver_clickstream(spark, tiny_dir).selectExpr("count(*)")
+    assert "ReadSchema: struct<>" in plan(count)
+
+
+def test_copies_of_a_vector_are_thinned_before_the_shuffle(spark, plan, monkeypatch):
+    plans = []
+    monkeypatch.setattr(neighbours, "materialize", lambda df: plans.append(plan(df)) or df)
+    neighbours.nearest_neighbours(spark.range(9).selectExpr("id", "array(id % 2 / 1) vector"), 2)
+    assert any("row_number(), 3, Partial" in text for text in plans)
+
+
 def test_kpis_salt_a_key_with_a_third_of_the_rows_and_stay_exact(spark, plan):
     def table(*columns):
         return spark.range(30_000).selectExpr(*columns)

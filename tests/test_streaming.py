@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartlake.definitions import definition
 from cartlake.lake import Lake
+from cartlake.sources.live import stream_feed_files
 from cartlake.sources.tables import ParquetSources
 from cartlake.streaming import runner
 from cartlake.streaming.clickstream import CartAbandonment, DailyEventCounts, SilverEvents
@@ -97,3 +98,15 @@ def test_the_sample_feed_log_counts_the_rows_of_each_parser(spark, data_dir):
     assert rows_of(log, "file_path") == rows_of(files, "file_path")
     expected = {feed.table: feed.parse(files).rows.count() for feed in STREAMED_FEEDS}
     assert dict(rows_of(log.groupBy("table_name").sum("row_count"))) == expected
+
+
+def test_files_are_landed_from_a_real_drop_folder(spark, tmp_path):
+    landing = FeedLanding(Lake.scratch(spark).bronze)
+    for path, text in (("returns/a +1.json", "[{}]"), ("product_catalogue/b.csv", "p\nq")):
+        (tmp_path / path).parent.mkdir()
+        (tmp_path / path).write_text(text)
+        landing.follow(stream_feed_files(spark, str(tmp_path))).awaitTermination()
+    assert rows_of(landing.log()) == [
+        ("product_catalogue/b.csv", "product_catalogue", "landed", 2),
+        ("returns/a +1.json", "returns", "landed", 1),
+    ]

@@ -36,15 +36,16 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 4096) -> Data
     """
     if cell_size <= k:
         raise ValueError("cell_size must exceed k")
-    everyone = materialize(points.select(F.struct("*").alias("point")))
+    # The root cell is stored with the rows, so that joining on it stays a hash join.
+    everyone = materialize(points.selectExpr("struct(*) AS point", "'' AS root"))
     # Of identical vectors, only the k + 1 lowest ids can be anyone's nearest. Spark applies this
     # rank filter within each task before the shuffle, so a huge group of copies never gathers.
     copies = Window.partitionBy("vector").orderBy("id")
     candidates = (
-        everyone.select("point", "point.vector", "point.id")
+        everyone.select("*", "point.vector", "point.id")
         .withColumn("copy", F.row_number().over(copies))
         .where(F.col("copy") <= k + 1)
-        .select("point")
+        .selectExpr("point", "root AS cell")
     )
     cells, levels = _divide(candidates, cell_size)
 
@@ -57,6 +58,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 4096) -> Data
     kth = found.where(F.col("rank") == k).selectExpr("point.id", "distance")
     bounded = at_home.join(kth, F.col("point.id") == F.col("id"), "left").select(
         "point",
+        "root",
         F.col("cell").alias("home"),
         (F.coalesce("distance", "reach") * _RADIUS_SLACK).alias("radius"),
     )
@@ -74,7 +76,7 @@ def _divide(points: DataFrame, cell_size: int) -> tuple[DataFrame, list[DataFram
 
     Returns the points with their ``cell``, a path of child numbers, and each level's splits.
     """
-    cells, levels = materialize(points.withColumn("cell", F.lit(""))), []
+    cells, levels = materialize(points), []
     while not cells.groupBy("cell").count().where(F.col("count") > cell_size).isEmpty():
         # A level has at most _FAN_OUT ** depth cells. Beyond the limit, cells are so many that
         # a shuffle on them is even.
@@ -107,7 +109,7 @@ def _route(queries: DataFrame, levels: list[DataFrame]) -> DataFrame:
     ``reach`` is the diagonal of the cell's parent, which holds more than k points and so bounds
     the search even when the cell itself is nearly empty.
     """
-    routed = queries.withColumns({"cell": F.lit(""), "reach": F.lit(math.inf)})
+    routed = queries.withColumns({"cell": F.col("root"), "reach": F.lit(math.inf)})
     for splits in levels:
         routed = _descend(routed, splits, F.col("radius"))
         routed = routed.withColumn("reach", F.coalesce("diagonal", "reach")).drop("diagonal")

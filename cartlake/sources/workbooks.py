@@ -87,16 +87,20 @@ def _workbook_rows(content: bytes) -> Iterator[dict]:
 
     def part(target: str) -> ElementTree.Element:
         name = posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
-        return ElementTree.fromstring(archive.read(name))
+        root = ElementTree.fromstring(archive.read(name))
+        # Writers use different namespaces for the same elements.
+        for element in root.iter():
+            element.tag = element.tag.rpartition("}")[2]
+        return root
 
     links = {link.attrib["Id"]: link.attrib for link in part("_rels/workbook.xml.rels")}
     shared = [
         _rich_text(item)
         for link in links.values()
         if link["Type"].endswith("/sharedStrings")
-        for item in part(link["Target"]).iterfind("{*}si")
+        for item in part(link["Target"]).findall("si")
     ]
-    for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet"):
+    for sheet in part("workbook.xml").iterfind("sheets/sheet"):
         [link_id] = [value for name, value in sheet.attrib.items() if name.endswith("}id")]
         rows = _sheet_rows(part(links[link_id]["Target"]), shared)
         header_number, header = next(rows, (1, {}))
@@ -112,9 +116,9 @@ def _workbook_rows(content: bytes) -> Iterator[dict]:
 def _sheet_rows(sheet: ElementTree.Element, shared: list[str]) -> Iterator[tuple[int, dict]]:
     """The rows that hold a value, as their number and their values by column number."""
     number = 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
+    for row in sheet.iterfind("sheetData/row"):
         number, column, cells = int(row.get("r", number + 1)), 0, {}
-        for cell in row.iterfind("{*}c"):
+        for cell in row.findall("c"):
             column = _column_number(cell.get("r", "")) or column + 1
             if value := _cell_text(cell, shared):
                 cells[column] = value
@@ -128,11 +132,11 @@ def _column_number(address: str) -> int:
 
 
 def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str | None:
-    inline, stored = cell.find("{*}is"), cell.findtext("{*}v")
+    inline, stored = cell.find("is"), cell.findtext("v")
     if inline is not None:
         return _rich_text(inline)
     return shared[int(stored)] if stored and cell.get("t") == "s" else stored
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+    return "".join(run.findtext("t", "") for run in [item, *item.findall("r")])

@@ -44,7 +44,9 @@ class SilverEvents:
         return stored.drop("_fingerprint", "_event_date", "batch_id")
 
     def _append(self, raw: DataFrame, batch_id: str) -> None:
-        fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
+        # Each value follows its length, so that no two different rows give the same text.
+        fields = [f"coalesce(octet_length({name}), -1), {name}" for name in raw.columns]
+        fingerprint = F.expr(f"unhex(sha2(concat_ws('|', {', '.join(fields)}), 256))")
         cleaned = clean_clickstream(raw.distinct().withColumn("_fingerprint", fingerprint))
         events = cleaned.withColumn("_event_date", utc_date(F.col("event_timestamp")))
         earlier = [stored for stored in self._table.batch_ids() if stored < batch_id]

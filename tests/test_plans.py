@@ -11,6 +11,7 @@ from cartlake.gold import kpis
 from cartlake.gold import queries as gold
 from cartlake.lake import Lake
 from cartlake.operators import neighbours
+from cartlake.runtime import materialize
 from cartlake.serving import queries as serving
 from cartlake.silver import queries as silver
 from cartlake.silver.tables import Silver
@@ -85,11 +86,18 @@ def test_counting_cleaned_events_reads_no_column(spark, tiny_dir, plan):
     assert "ReadSchema: struct<>" in plan(count)
 
 
-def test_copies_of_a_vector_are_thinned_before_the_shuffle(spark, plan, monkeypatch):
+def test_the_neighbour_search_thins_copies_early_and_joins_on_keys(spark, plan, monkeypatch):
     plans = []
-    monkeypatch.setattr(neighbours, "materialize", lambda df: plans.append(plan(df)) or df)
-    neighbours.nearest_neighbours(spark.range(9).selectExpr("id", "array(id % 2 / 1) vector"), 2)
-    assert any("row_number(), 3, Partial" in text for text in plans)
+
+    def explain_and_materialize(df):
+        plans.append(plan(df))
+        return materialize(df)
+
+    monkeypatch.setattr(neighbours, "materialize", explain_and_materialize)
+    points = spark.range(40).selectExpr("id", "array(double(id % 12)) AS vector")
+    plans.append(plan(neighbours.nearest_neighbours(points, k=2, cell_size=20)))
+    assert "row_number(), 3, Partial" in "".join(plans)
+    assert not re.search("Cartesian|NestedLoop", "".join(plans))
 
 
 def test_kpis_salt_a_key_with_a_third_of_the_rows_and_stay_exact(spark, plan):

@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet, at a cost that follows the batch rather than the table."""
+"""Upserts on plain Parquet that read only the stored keys and write only the changed rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -47,10 +47,16 @@ class KeyedTable:
             return
         log = self._log(_since_last_full(commits))
         best, beats = ("max", ">") if self.latest_wins else ("min", "<")
-        holders = log.groupBy(self._key()).agg(F.expr(f"{best}(_batch) AS _replaces"))
+        incoming = rows.select(*self._columns(), self._key(), F.lit(batch_id).alias("_batch"))
+        # A batch that Spark finds small is broadcast here, and the stored keys are not shuffled.
+        holders = (
+            log.select(self._key(), "_batch")
+            .join(incoming, "_key", "semi")
+            .groupBy("_key")
+            .agg(F.expr(f"{best}(_batch) AS _replaces"))
+        )
         changes = (
-            rows.select(*self._columns(), self._key(), F.lit(batch_id).alias("_batch"))
-            .join(holders, "_key", "left")
+            incoming.join(holders, "_key", "left")
             .where(f"_replaces IS NULL OR _batch {beats} _replaces")
             .drop("_key")
         )

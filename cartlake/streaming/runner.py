@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.runtime import cached
 from cartlake.storage.keyed import KeyedTable
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
@@ -49,10 +50,10 @@ def keep_updated(
     """Upsert the groups of a streaming aggregate into ``table`` as they change."""
 
     def upsert(changed: DataFrame, batch_id: str) -> None:
-        if batch_id in table.merged_batches():
-            # Spark saves the aggregate's state only when the batch is computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.merge(changed, batch_id)
+        with cached(changed):
+            # Counting makes Spark save the aggregate's state even if the merge has nothing to do,
+            # as on a replay, and tells the planner how small the batch is.
+            if changed.count():
+                table.merge(changed, batch_id)
 
     return start(aggregate, upsert, folder, every, "update")

@@ -1,7 +1,8 @@
 """The five business KPIs, computed from silver tables.
 
 Silver keeps repeated rows, and the KPIs count them as delivered. Where that makes rows of two
-tables pair up, each side is aggregated first and the counts are multiplied.
+tables pair up, each side is aggregated first and the counts are multiplied. Where distinct ids
+must survive a join, its hot keys are salted instead.
 """
 
 from pyspark.sql import DataFrame
@@ -70,7 +71,7 @@ def return_rate_by_category(
     """Distinct returns per distinct order. A return counts in every category of its order."""
     categories = materialize(order_categories(items, products))
     returned = HotKeys.of(returns, "order_id").join(
-        returns.select("order_id", "return_id"), categories, spread_by="return_id"
+        returns.select("order_id", "return_id").distinct(), categories, spread_by="return_id"
     )
     order_counts = categories.groupBy("category_name").agg(F.expr("count(order_id) total_orders"))
     return_counts = returned.groupBy("category_name").agg(

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cartlake.storage.folders import remove_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
@@ -56,6 +58,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def as_scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, for bulky rows: compressed, and read only in the columns asked for.
+
+    The table is a new folder of this run, and goes when the application ends.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(folder, compression="zstd")
+    remove_at_exit(spark, folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the actions inside the block. Lost blocks are recomputed from lineage."""

@@ -42,6 +42,12 @@ def touch(spark: SparkSession, marker_path: str) -> None:
     file_system.createNewFile(path)
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run made removed when the application ends."""
+    file_system, path = _resolve(spark, own_folder)
+    file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

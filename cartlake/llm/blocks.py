@@ -155,3 +155,10 @@ def from_binary(values: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
     content = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return content, np.diff(bounds) // content.itemsize
+
+
+def code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of the strings, each between two spaces, and how many that makes for each."""
+    padded = pc.binary_join_element_wise(" ", strings, " ", "")
+    joined = from_binary(padded, "u1")[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(joined, "<u4"), pc.utf8_length(padded).to_numpy()

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from cartlake.runtime import spread_over_cores
 
 FOLDS = 5
+# The fold whose labels no classifier sees, and on which its accuracy can be measured.
+CLASSIFIER_FOLD = 0
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +20,13 @@ def texts(spark: SparkSession, folder: str) -> DataFrame:
     return spread_over_cores(table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``text``, ``quality`` and ``toxic`` of the labelled documents that are not held out."""
+    labels = table(spark, folder, "labels").select("doc_id", "quality", "toxic")
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return documents.join(labels.where(~in_fold(CLASSIFIER_FOLD)), "doc_id").drop("doc_id")
+
+
 def in_fold(fold: int, key: str = "doc_id") -> Column:
     """Whether a row is in the given fifth of the corpus. A row without a key is in none."""
     return (F.crc32(F.col(key).cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)

@@ -30,6 +30,7 @@ from cartlake.llm.vocabularies import ids_per_string
 from cartlake.runtime import as_scratch_table, small_frame
 
 CAPACITY = 1024
+END_ID = 2
 
 _ID_BYTES = 4
 _LANES_PER_PARTITION = 4
@@ -38,7 +39,9 @@ _CHUNKS_PER_CALL = 4096
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def tokenize(docs: DataFrame, tokenizer: str | Path, end_id: int, text: str = "text") -> DataFrame:
+def tokenize(
+    docs: DataFrame, tokenizer: str | Path, end_id: int = END_ID, text: str = "text"
+) -> DataFrame:
     """Add ``ids``: each whole text by a byte-level ``tokenizers`` file, followed by ``end_id``.
 
     A null or empty text is the end id alone. The strings of special tokens are ordinary text.

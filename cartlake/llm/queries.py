@@ -4,14 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import bpe, packing, quality_rules
-from cartlake.llm.corpus import table, texts
+from cartlake.llm.corpus import CLASSIFIER_FOLD, in_fold, table, texts, training_labels
+from cartlake.llm.language_model import train_and_score
 from cartlake.llm.license_rules import BASE_RULES, RULES
 from cartlake.llm.licenses import scan_licenses
+from cartlake.llm.quality_classifier import QUALITY_THRESHOLD, train_quality_classifier
 from cartlake.llm.simhash import near_duplicate_groups
 from cartlake.llm.topk import exact_top_k, quantize
+from cartlake.llm.toxicity import TOXICITY_THRESHOLD, train_toxicity_model
 from cartlake.llm.vocabularies import BYTE_BPE, MULTILINGUAL_RANKS, read_ranks, tokenizer_file
 
-END_ID = 2
+_LANGUAGE_MODEL_FOLD = 1
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a network and a baseline fitted on four fifths."""
+    docs = texts(spark, folder).withColumn("held_out", in_fold(_LANGUAGE_MODEL_FOLD))
+    ranks = read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
+    return train_and_score(docs, ~F.col("held_out"), ranks)[1]
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +45,18 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be good, learned from the labels outside one fifth."""
+    classifier = train_quality_classifier(training_labels(spark, folder))
+    return _predictions(classifier.score(texts(spark, folder)), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels outside one fifth."""
+    model = train_toxicity_model(training_labels(spark, folder))
+    return _predictions(model.score(texts(spark, folder)), TOXICITY_THRESHOLD)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hex and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(texts(spark, folder))
@@ -77,6 +99,11 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in sequences of 1024 tokens, with its checksum."""
-    tokenized = packing.tokenize(texts(spark, folder), tokenizer_file(BYTE_BPE), END_ID)
+    tokenized = packing.tokenize(texts(spark, folder), tokenizer_file(BYTE_BPE))
     pieces = packing.cut_into_pieces(tokenized)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", in_fold(CLASSIFIER_FOLD).alias("held_out"), "score", predicted)

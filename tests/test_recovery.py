@@ -2,6 +2,7 @@
 
 import contextlib
 from collections import Counter
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,7 +13,13 @@ from cartlake.operators.skew import HotKeys
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-def collect_after_a_loss(df):
+@pytest.fixture
+def collect_after_a_loss(spark):
+    """Touches only the shuffles of the test itself, as older ones may have lost output already."""
+    return partial(_collect_after_a_loss, spark.sparkContext._jsc.sc().newShuffleId())
+
+
+def _collect_after_a_loss(first_shuffle, df):
     """Run the frame, forget one task's output of every shuffle, and read the result again.
 
     A partial loss is the hard case, because recomputed rows must fit those that survived.
@@ -20,9 +27,9 @@ def collect_after_a_loss(df):
     df.collect()
     context = df.sparkSession.sparkContext._jsc.sc()
     tracker, here = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
-    newest, lost = context.newShuffleId(), []
-    for shuffle in range(max(newest - 10, 0), newest):
-        # Shuffles of earlier queries may be cleaned up at any moment.
+    lost = []
+    for shuffle in range(first_shuffle, context.newShuffleId()):
+        # The shuffles of finished side jobs may be cleaned up at any moment.
         with contextlib.suppress(Py4JJavaError):
             if available := tracker.getNumAvailableOutputs(shuffle):
                 tracker.unregisterMapOutput(shuffle, 0, here)
@@ -33,7 +40,7 @@ def collect_after_a_loss(df):
     return rows
 
 
-def test_a_salted_join_loses_and_doubles_nothing(spark):
+def test_a_salted_join_loses_and_doubles_nothing(spark, collect_after_a_loss):
     facts = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) k", "id % 7 x")
     hot = HotKeys.of(facts, "k")
     joined = hot.join(facts, spark.range(30_000).toDF("k"), spread_by="x")
@@ -41,6 +48,6 @@ def test_a_salted_join_loses_and_doubles_nothing(spark):
     assert collect_after_a_loss(joined) == Counter(map(tuple, facts.collect()))
 
 
-def test_ranks_keep_their_sampled_ranges(spark):
+def test_ranks_keep_their_sampled_ranges(spark, collect_after_a_loss):
     indexed = with_index(spark.range(20_000, numPartitions=6).selectExpr("-id AS x"), ["x"], "n")
     assert collect_after_a_loss(indexed) == Counter((n - 19_999, n) for n in range(20_000))

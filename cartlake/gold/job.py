@@ -45,6 +45,7 @@ def publish_kpis(silver: Silver, gold: SnapshotStore, run_date: date) -> None:
 
 def published_figures(gold: SnapshotStore, day: date | None = None) -> DataFrame:
     """All figures of one day in a single table of ``kpi, row_key, measure, value``."""
+    day = day or gold.latest_common_day(KPI_TABLES)
 
     def figures(table: str) -> DataFrame:
         stored = gold.read(table, day)

@@ -22,6 +22,8 @@ from cartlake.storage.folders import remove_at_exit
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+# So many keys, with a few numbers each, fit every executor with ease.
+BROADCAST_ROWS = 500_000
 
 _checkpoint_setup = threading.Lock()
 
@@ -65,7 +67,7 @@ def as_scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, purpose)
-    df.write.parquet(folder, compression="zstd")
+    df.write.option("parquet.compression.codec.zstd.level", 1).parquet(folder, compression="zstd")
     remove_at_exit(spark, folder)
     return spark.read.schema(df.schema).parquet(folder)
 

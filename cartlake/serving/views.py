@@ -48,14 +48,16 @@ _SERVED_LAKE = "spark.cartlake.serving.lake"
 def register_views(lake: Lake) -> list[str]:
     """Create or replace the session's views over the latest snapshots, and return their names.
 
-    A table without files is skipped with a warning, as are the dashboard views that need it.
+    The views of a layer all show the same day. A table without files is skipped with a warning,
+    as are the dashboard views that need it.
     """
     spark, silver = lake.spark, Silver.from_store(lake.silver)
+    kpi_day = lake.gold.latest_common_day(KPI_VIEWS.values())
 
     def load(view: str) -> DataFrame | None:
         try:
             if view in KPI_VIEWS:
-                return lake.gold.read(KPI_VIEWS[view])
+                return lake.gold.read(KPI_VIEWS[view], kpi_day)
             return silver[SILVER_VIEWS[view]]
         except MissingTableError:
             return None

@@ -26,7 +26,8 @@ class Silver:
 
     @classmethod
     def from_store(cls, store: SnapshotStore, day: date | None = None) -> "Silver":
-        """The snapshots of one day, by default each table's latest."""
+        """The snapshots of one day, by default the latest that all stored tables have."""
+        day = day or store.latest_common_day(ENTITIES)
         return cls(store.spark, lambda name: without_lineage(store.read(name, day)))
 
     @classmethod

@@ -42,6 +42,12 @@ def touch(spark: SparkSession, marker_path: str) -> None:
     file_system.createNewFile(path)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run made."""
+    file_system, path = _resolve(spark, own_folder)
+    file_system.delete(path, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run made removed when the application ends."""
     file_system, path = _resolve(spark, own_folder)

@@ -1,15 +1,18 @@
 """Dated tables: a rerun replaces its own day, and other days stay."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.storage.folders import MissingTableError, partition_folder, partition_values
+from cartlake.storage.folders import MissingTableError, matching_paths, partition_folder
 
 SNAPSHOT_DATE = "snapshot_date"
 COMPLETE = "_SUCCESS"
 
+_VERSION = "_version"
+
 
 def write_complete(rows: DataFrame, folder: str) -> None:
     """Write one Parquet folder and mark it as complete, whatever the cluster's default."""
@@ -19,7 +22,11 @@ def write_complete(rows: DataFrame, folder: str) -> None:
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A Parquet table with one partition per day. Readers never see a half-written day."""
+    """A Parquet table with one partition per day.
+
+    Each write of a day is a new version beside the earlier ones, and readers take the newest that
+    is complete. So a rerun that fails, or is still running, leaves the day as it was.
+    """
 
     spark: SparkSession
     path: str
@@ -27,31 +34,42 @@ class DatedTable:
 
     def write(self, rows: DataFrame, day: date) -> None:
         """Make ``rows`` the whole content of ``day``, even if there are none."""
-        write_complete(rows.drop(self.date_column), self._folder(day))
+        version = self._versions().get(day, 0) + 1
+        write_complete(rows.drop(self.date_column), self._folder(day, version))
 
     def days(self) -> list[date]:
         """The completely written days, oldest first."""
-        names = partition_values(self.spark, self.path, self.date_column, COMPLETE)
-        return [date.fromisoformat(name) for name in names]
+        return list(self._versions())
 
     def read(self, day: date | None = None) -> DataFrame:
         """One day's rows, by default the latest day's."""
-        days = self.days()
-        if day is not None and day not in days:
+        versions = self._versions()
+        if day is not None and day not in versions:
             raise MissingTableError(f"{self.path} has no snapshot of {day}")
-        return self._read(days[-1:] if day is None else [day])
+        return self._read([(day, versions[day])] if day else list(versions.items())[-1:])
 
     def history(self) -> DataFrame:
         """The rows of all days."""
-        return self._read(self.days())
+        return self._read(list(self._versions().items()))
 
-    def _read(self, days: list[date]) -> DataFrame:
-        if not days:
+    def _read(self, versions: list[tuple[date, int]]) -> DataFrame:
+        if not versions:
             raise MissingTableError(f"{self.path} has no snapshot")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, days))
+        folders = [self._folder(day, version) for day, version in versions]
+        return self.spark.read.option("basePath", self.path).parquet(*folders).drop(_VERSION)
 
-    def _folder(self, day: date) -> str:
-        return partition_folder(self.path, self.date_column, day.isoformat())
+    def _versions(self) -> dict[date, int]:
+        """The newest complete version of each day, oldest day first."""
+        pattern = f"{self.path}/{self.date_column}=*/{_VERSION}=*/{COMPLETE}"
+        found = []
+        for marker in matching_paths(self.spark, pattern):
+            day, version = (name.partition("=")[2] for name in marker.split("/")[-3:-1])
+            found.append((date.fromisoformat(day), int(version)))
+        return dict(sorted(found))
+
+    def _folder(self, day: date, version: int) -> str:
+        folder = partition_folder(self.path, self.date_column, day.isoformat())
+        return partition_folder(folder, _VERSION, version)
 
 
 @dataclass(frozen=True)
@@ -68,3 +86,10 @@ class SnapshotStore:
     def read(self, name: str, day: date | None = None) -> DataFrame:
         """One snapshot of a table as it was written, by default the latest."""
         return self.table(name).read(day).drop(SNAPSHOT_DATE)
+
+    def latest_common_day(self, names: Iterable[str]) -> date | None:
+        """The latest day that all these tables have, leaving out any that was never written."""
+        written = [set(days) for name in names if (days := self.table(name).days())]
+        if written and not set.intersection(*written):
+            raise MissingTableError(f"The tables in {self.folder} have no day in common")
+        return max(set.intersection(*written)) if written else None

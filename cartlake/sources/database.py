@@ -1,13 +1,19 @@
 """Relational databases over JDBC: parallel full extracts and table replacement."""
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import nan_to_null
+from cartlake.functions.numbers import is_finite
+
+log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.cartlake.database"
 
+# Ends the name of the column that holds the NaNs and infinities of a column of numbers.
+_NON_FINITE = "__non_finite"
 # How each database hashes a text key to a non-negative integer.
 _KEY_HASHES = {
     "mysql": "CRC32(COALESCE({key}, ''))",
@@ -48,8 +54,17 @@ class Database:
         """A whole table, divided among the connections.
 
         Ranges of ``split_column`` are preferred, because an index can serve them; otherwise rows
-        are divided by a hash of ``key``. With neither, one connection reads everything.
+        are divided by a hash of ``key``. With neither, one connection reads everything, and a
+        warning says so. Numbers that ``replace_table`` had to set aside are put back.
         """
+        rows = self._scan(spark, table, key)
+        for marker in [name for name in rows.columns if name.endswith(_NON_FINITE)]:
+            number = rows.schema[marker.removesuffix(_NON_FINITE)]
+            restored = F.coalesce(rows[marker].cast(number.dataType), rows[number.name])
+            rows = rows.withColumn(number.name, restored).drop(marker)
+        return rows
+
+    def _scan(self, spark: SparkSession, table: str, key: str | None) -> DataFrame:
         if self.split_column:
             column = self._quoted(self.split_column)
             extremes = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
@@ -57,6 +72,8 @@ class Database:
             bounds = (self.split_column, low or 0, (high or 0) + 1, self.connections)
             return spark.read.jdbc(self.url, table, *bounds, properties=self._properties())
         slices = self.key_slices(key) if key else None
+        if not slices:
+            log.warning("One task reads all of %s; set splitColumn to divide it", table)
         return spark.read.jdbc(self.url, table, predicates=slices, properties=self._properties())
 
     def key_slices(self, key: str) -> list[str] | None:
@@ -71,12 +88,17 @@ class Database:
 
         A task whose executor dies just after its commit inserts its rows again when it is
         retried. The row count reveals that, and the table is then written afresh.
-        NaN is stored as null, except in PostgreSQL; other databases refuse it.
+        Only PostgreSQL stores NaN and the infinities. Elsewhere a column that has any gets a
+        companion, ``<name>__non_finite``, which holds them as text.
         """
-        if self._dialect() != "postgresql":
-            floats = [name for name, data_type in rows.dtypes if data_type in ("double", "float")]
-            rows = rows.withColumns({name: nan_to_null(rows[name]) for name in floats})
-        expected = rows.count()
+        floats = [name for name, data_type in rows.dtypes if data_type in ("double", "float")]
+        odd = [F.count_if(~is_finite(rows[name])) for name in floats]
+        expected, *odd_counts = rows.agg(F.count("*"), *odd).first()
+        for name, odd_count in zip(floats, odd_counts, strict=True):
+            if odd_count and self._dialect() != "postgresql":
+                number, finite = rows[name], is_finite(rows[name])
+                aside = F.when(~finite, number.cast("string"))
+                rows = rows.withColumns({name + _NON_FINITE: aside, name: F.when(finite, number)})
         writer = rows.write.option("numPartitions", self.connections)
         for _ in range(attempts):
             writer.jdbc(self.url, table, "overwrite", self._properties())

@@ -41,4 +41,6 @@ class Feed:
 def path_matches(glob: str) -> Column:
     """Whether ``file_path`` fits a pattern, where ``*`` stays in a folder and ``**`` does not."""
     pattern = re.escape(glob).replace(r"\*\*", ".*").replace(r"\*", "[^/]*")
-    return F.col("file_path").rlike(rf"(?s)^{pattern}\z")
+    path = F.col("file_path")
+    # Unlike the pattern, its fixed start reaches the scan, which then skips other folders' content.
+    return path.startswith(glob.partition("*")[0]) & path.rlike(rf"(?s)^{pattern}\z")

@@ -65,16 +65,21 @@ def _arrays(files: DataFrame, fields: str) -> DataFrame:
     """One row per file with its ``records``, or the reason why they cannot be trusted.
 
     On its own, ``from_json`` takes a bare object for an array and ignores what follows the first
-    value. As the first element of a list that must end in a null, both become errors.
+    value. As the first element of a list that must end in a null, both become errors. A file could
+    close that list itself, so it must also leave room for a second element that it cannot supply:
+    its own hash.
     """
-    envelope = F.concat(F.lit('{"parts":['), utf8_text(F.col("file_bytes")), F.lit(",null]}"))
+    text, seal = utf8_text(F.col("file_bytes")), F.md5("file_bytes")
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    one_value = (F.get_json_object(sealed, "$[1]") == seal).alias("one_value")
+    envelope = F.concat(F.lit('{"parts":['), text, F.lit(",null]}"))
     schema = f"parts array<array<struct<{fields}>>>, damage string"
     # Passing through a generator keeps the optimizer from parsing once for each use.
     parsed = F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
-    return files.select("file_path", parsed).selectExpr(
+    return files.select("file_path", one_value, parsed).selectExpr(
         "file_path",
         "get(parts, 0) AS records",
-        f"""if(damage IS NULL AND size(parts) = 2 AND get(parts, 1) IS NULL
+        f"""if(one_value AND damage IS NULL AND size(parts) = 2 AND get(parts, 1) IS NULL
                   AND forall(get(parts, 0), record -> record IS NOT NULL),
                NULL, 'not one complete JSON array of objects') AS {REJECT_REASON}""",
     )

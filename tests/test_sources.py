@@ -2,6 +2,7 @@
 
 import io
 import json
+import math
 import os
 import re
 import uuid
@@ -76,7 +77,8 @@ def test_promotions_are_read_by_header_and_stay_text(spark, tmp_path):
 def test_only_one_complete_array_of_objects_is_accepted(spark):
     broken = ["", "null", "{}", "[1]", "[null]", "[[{}]]", "[{}", "[{},]", "[{}] x", "[{}][]"]
     broken += ["[{}]}", "[{'event_id': 1}]", '[{"cart_value": NaN}]', '[{}], "x": 1', '"[]"']
-    broken += ['[{}],"complete":true}']
+    broken += ['[{}],"complete":true}', '[{"event_id":"a"}],null]} junk', '[{}],null],"x":[0']
+    broken += ['[],0],"parts":[[{}]']
     contents = {f"clickstream/bad{n}.json": text for n, text in enumerate(broken)}
     good = {"clickstream/none.json": " [ ]\n", "clickstream/one.json": '\ufeff[{"other": [1]}]'}
     feed = parse_clickstream(files(spark, contents | good))
@@ -250,6 +252,16 @@ def test_a_database_table_is_replaced_and_read_back_whole_in_slices(spark, datab
     assert_same_rows(rows_of(stored), rows)
 
 
+def test_numbers_that_a_database_cannot_hold_survive_it(spark, database_url, caplog):
+    rows = [(x, 1.5) for x in (math.nan, math.inf, -math.inf, None, 2.0)]
+    database = Database(database_url)
+    database.replace_table(small_frame(spark, rows, "x double, y double"), "things")
+    stored = database.read_table(spark, "things")
+    assert stored.dtypes == [("x", "double"), ("y", "double")]
+    assert_same_rows(rows_of(stored), rows)
+    assert "One task reads all of things" in caplog.text
+
+
 def test_text_keys_are_sliced_in_each_dialect():
     mysql = Database("jdbc:mysql://db.example/shop", password="made-up", connections=2)
     assert mysql.key_slices("id") == [f"MOD(CRC32(COALESCE(`id`, '')), 2) = {n}" for n in (0, 1)]

@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from cartlake.functions.numbers import money_sum, running_money_sum
 from cartlake.runtime import materialize, union_all
 from cartlake.silver.cleaners import active_orders
-from cartlake.storage.batches import BatchTable
+from cartlake.storage.batches import BatchTable, sorted_into_batches
 from cartlake.storage.keyed import KeyedTable
+from cartlake.storage.log import SortedLog
+
+_ENTRIES = "order_id string, order_date string, copies bigint, revenue double"
 
 
 def gmv_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ class DailyGmvLedger:
     """A stored daily GMV table, and the per-order entries that late arrivals are matched with."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._entries = BatchTable(spark, f"{folder}/entries")
+        self._entries = SortedLog(spark, f"{folder}/entries", _ENTRIES, ["order_id"])
         self._days = KeyedTable(
             spark,
             f"{folder}/daily_gmv",
@@ -35,7 +38,8 @@ class DailyGmvLedger:
     def apply(self, facts: DataFrame) -> None:
         """Apply, in ascending order, the batches of ``gmv_facts`` that are not applied yet.
 
-        Each batch changes its days in one commit, so after a stop no batch counts twice.
+        Each batch changes its days in one commit, so after a stop no batch counts twice. Of the
+        earlier entries, only those near the new order ids are read.
         """
         applied = [_batch_of(step) for step in self._days.merged_batches()]
         entries = (
@@ -46,16 +50,25 @@ class DailyGmvLedger:
                 money_sum(F.col("unit_price"), F.col("quantity")).alias("revenue"),
             )
         )
-        self._entries.write_batches(entries)
-        pending = sorted(set(self._entries.batch_ids()) - set(applied))
-        if not pending:
-            return
-        relevant = self._entries.read_batches(pending, entries.schema)
+        # A batch that was stopped between its two writes is finished before any other.
+        begun = self._entries.batch_ids()[len(applied) :]
+        with sorted_into_batches(entries) as backlog:
+            pending = backlog.batch_ids()
+            if begun and begun[0] not in pending:
+                raise ValueError(f"The stopped batch {begun[0]} must be applied first")
+            for batch_ids in (begun, [batch for batch in pending if batch not in begun]):
+                if batch_ids:
+                    self._apply_batches(backlog, batch_ids)
+
+    def _apply_batches(self, backlog: BatchTable, batch_ids: list[str]) -> None:
+        applied = len(self._days.merged_batches())
+        relevant = backlog.read_batches(batch_ids, f"{_ENTRIES}, batch_id string")
         if applied:
-            earlier = self._entries.read_batches(applied, entries.schema).drop("batch_id")
+            earlier = self._entries.read_near(relevant, first_batches=applied)
             relevant = union_all([relevant, earlier.join(relevant, "order_id", "semi")])
         changes = materialize(self._restated(_newly_known(relevant)))
-        for step, batch_id in enumerate(pending, start=len(applied)):
+        for step, batch_id in enumerate(batch_ids, start=applied):
+            self._entries.append(backlog.read_batch(batch_id, _ENTRIES).drop("batch_id"), batch_id)
             self._days.merge(changes.where(F.col("batch_id") == batch_id), f"{step:09d}_{batch_id}")
 
     def daily_gmv(self) -> DataFrame:

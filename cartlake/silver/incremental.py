@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.operators.dedup import first_delivery
-from cartlake.runtime import scratch_folder
 from cartlake.silver.cleaners import clean_orders, tidy_customers
-from cartlake.storage.batches import BatchTable
+from cartlake.storage.batches import BatchTable, sorted_into_batches
 from cartlake.storage.keyed import KeyedTable
 
 CUSTOMER_COLUMNS = (
@@ -59,7 +58,6 @@ def _not_merged(extracts: DataFrame, table: KeyedTable) -> DataFrame:
 
 def _merge_each_batch(rows: DataFrame, table: KeyedTable) -> None:
     """One pass sorts the backlog into batches, so that each merge reads only its own."""
-    backlog = BatchTable(table.spark, scratch_folder(table.spark, "backlog"))
-    backlog.write_batches(rows)
-    for batch_id in backlog.batch_ids():
-        table.merge(backlog.read_batch(batch_id, rows.schema), batch_id)
+    with sorted_into_batches(rows) as backlog:
+        for batch_id in backlog.batch_ids():
+            table.merge(backlog.read_batch(batch_id, rows.schema), batch_id)

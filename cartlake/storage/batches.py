@@ -1,16 +1,25 @@
 """Append-only tables with one partition per delivered batch."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from cartlake.storage.folders import MissingTableError, partition_folder, partition_values
+from cartlake.runtime import map_concurrently, scratch_folder, union_all
+from cartlake.storage.folders import MissingTableError, partition_folder, partition_values, remove
 
 _NO_FILES = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+# The types that hold each of these without loss. Any other mix is read as text.
+_WIDER_TYPES = {
+    "bigint": {"tinyint", "smallint", "int", "bigint"},
+    "double": {"tinyint", "smallint", "int", "float", "double"},
+}
 
 
 @dataclass(frozen=True)
@@ -37,9 +46,15 @@ class BatchTable:
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """All batches as one table.
 
-        Without a ``schema``, the columns are those of all stored batches, matched by name.
+        Without a ``schema``, the columns are those of all stored batches, matched by name. One
+        whose type changed between batches gets a type that loses no value, if need be text.
         """
-        return self._read(self.path, schema).fillna("", [self.batch_column])
+        try:
+            return self._read(self.path, schema).fillna("", [self.batch_column])
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in str(error):
+                raise
+            return self._read_mixed_types()
 
     def read_batch(self, batch_id: str, schema: StructType | str | None = None) -> DataFrame:
         """One batch, without listing or opening the others."""
@@ -59,6 +74,20 @@ class BatchTable:
                 raise
             raise MissingTableError(f"{folder} has no files") from error
 
+    def _read_mixed_types(self) -> DataFrame:
+        """One scan for each layout that occurs, however many batches have it."""
+        batch_ids, layouts, types = self.batch_ids(), defaultdict(list), defaultdict(set)
+        schemas = map_concurrently(self.spark, self._stored_schema, map(self._folder, batch_ids))
+        for batch_id, schema in zip(batch_ids, schemas, strict=True):
+            layouts[schema.toDDL()].append(batch_id)
+            for field in schema:
+                types[field.name].add(field.dataType.simpleString())
+        scans = [self.read_batches(batches, layout) for layout, batches in layouts.items()]
+        return union_all(
+            scan.withColumns({c: scan[f"`{c}`"].cast(_common_type(types[c])) for c in scan.columns})
+            for scan in scans
+        )
+
     def _stored_schema(self, folder: str) -> StructType:
         """The batch column is declared as text, because ids like ``007`` would read as numbers."""
         stored = self.spark.read.option("mergeSchema", "true").parquet(folder)
@@ -66,3 +95,20 @@ class BatchTable:
 
     def _folder(self, batch_id: str) -> str:
         return partition_folder(self.path, self.batch_column, batch_id)
+
+
+@contextmanager
+def sorted_into_batches(rows: DataFrame) -> Iterator[BatchTable]:
+    """For the time of the block, a scratch copy of a backlog in which each batch reads alone."""
+    backlog = BatchTable(rows.sparkSession, scratch_folder(rows.sparkSession, "backlog"))
+    try:
+        backlog.write_batches(rows)
+        yield backlog
+    finally:
+        remove(backlog.spark, backlog.path)
+
+
+def _common_type(types: set[str]) -> str:
+    if len(types) == 1:
+        return min(types)
+    return next((wide for wide, narrow in _WIDER_TYPES.items() if types <= narrow), "string")

@@ -1,28 +1,22 @@
-"""Upserts on plain Parquet that read only the stored keys and write only the changed rows."""
+"""Upserts on plain Parquet that cost as much as their batch, however large the table is."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.runtime import small_frame
-from cartlake.storage.folders import partition_folder, partition_values
-from cartlake.storage.snapshots import COMPLETE, write_complete
-
-_COMMIT = "_commit"
-_FULL, _DELTA = "full", "delta"
+from cartlake.storage.log import SortedLog
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one live row per key, into which batches are merged.
 
-    A merge adds one folder with the rows that it inserts or replaces; each replacement names the
-    batch of the row it displaces. Nothing is rewritten in place, so a stop leaves the previous
-    state readable. Every ``compact_every``-th merge stores the whole state, and readers start
-    from there. A table has one writer at a time.
+    A merge appends its rows to a ``SortedLog`` and reads nothing. Rows that have lost to another
+    are dropped when the table is read, and for good whenever ``compact_every`` folders of the log
+    are combined. A stop leaves the previous state readable. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -30,11 +24,11 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     latest_wins: bool = True
-    compact_every: int = 32
+    compact_every: int = 8
 
     def merged_batches(self) -> list[str]:
         """The ids of the merged batches, in the order in which they were merged."""
-        return [_batch_of(commit) for commit in self._commits()]
+        return self._log().batch_ids()
 
     def merge(self, rows: DataFrame, batch_id: str) -> None:
         """Merge a batch that has at most one row per key. Merging it again does nothing.
@@ -42,71 +36,24 @@ class KeyedTable:
         Between a stored and a new row, the higher batch id wins, or the lower one if
         ``latest_wins`` is off. So the order of the merges does not matter.
         """
-        commits = self._commits()
-        if batch_id in map(_batch_of, commits):
-            return
-        log = self._log(_since_last_full(commits))
-        best, beats = ("max", ">") if self.latest_wins else ("min", "<")
-        incoming = rows.select(*self._columns(), self._key(), F.lit(batch_id).alias("_batch"))
-        # A batch that Spark finds small is broadcast here, and the stored keys are not shuffled.
-        holders = (
-            log.select(self._key(), "_batch")
-            .join(incoming, "_key", "semi")
-            .groupBy("_key")
-            .agg(F.expr(f"{best}(_batch) AS _replaces"))
-        )
-        changes = (
-            incoming.join(holders, "_key", "left")
-            .where(f"_replaces IS NULL OR _batch {beats} _replaces")
-            .drop("_key")
-        )
-        number = int(commits[-1].split("-")[0]) + 1 if commits else 0
-        kind = _DELTA if number % self.compact_every else _FULL
-        if commits and kind == _FULL:
-            changes = self._live(log.drop(_COMMIT).unionByName(changes))
-            changes = changes.withColumn("_replaces", F.lit(None).cast("string"))
-        write_complete(changes, self._folder(f"{number:09d}-{kind}-{batch_id}"))
+        self._log().append(rows.select(*self._columns(), F.lit(batch_id).alias("_batch")), batch_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._live(self._log(_since_last_full(self._commits()))).select(*self._columns())
+        return self._winners(self._log().read()).drop("_batch")
 
     def changes(self) -> DataFrame:
-        """Every row that a merge inserted or replaced, with that merge's batch as ``_batch``."""
-        own_rows = self._log(self._commits()).where(f"split({_COMMIT}, '-', 3)[2] = _batch")
-        return own_rows.select("_batch", *self._columns())
-
-    def _live(self, log: DataFrame) -> DataFrame:
-        displaced = log.where("_replaces IS NOT NULL").select(
-            self._key(), F.col("_replaces").alias("_batch")
-        )
-        return log.select("*", self._key()).join(displaced, ["_key", "_batch"], "anti").drop("_key")
+        """Every row that was merged, with its batch as ``_batch``."""
+        return self._log().read_as_appended().select("_batch", *self._columns())
 
-    def _log(self, commits: list[str]) -> DataFrame:
-        schema = f"{self.schema}, _batch string, _replaces string, {_COMMIT} string"
-        if not commits:
-            return small_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, commits))
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        pick = F.max_by if self.latest_wins else F.min_by
+        winner = pick(F.struct(*rows.columns), "_batch").alias("_winner")
+        return rows.groupBy(*self.keys).agg(winner).select("_winner.*")
 
-    def _key(self) -> Column:
-        """The key as a struct, in which null equals null."""
-        return F.struct(*self.keys).alias("_key")
+    def _log(self) -> SortedLog:
+        schema = f"{self.schema}, _batch string"
+        return SortedLog(self.spark, self.path, schema, self.keys, self._winners, self.compact_every)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
-
-    def _commits(self) -> list[str]:
-        return partition_values(self.spark, self.path, _COMMIT, COMPLETE)
-
-    def _folder(self, commit: str) -> str:
-        return partition_folder(self.path, _COMMIT, commit)
-
-
-def _batch_of(commit: str) -> str:
-    return commit.split("-", 2)[2]
-
-
-def _since_last_full(commits: list[str]) -> list[str]:
-    starts = [index for index, commit in enumerate(commits) if commit.split("-")[1] == _FULL]
-    return commits[max(starts, default=0) :]

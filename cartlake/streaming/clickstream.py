@@ -13,12 +13,14 @@ from cartlake.runtime import cached, small_frame
 from cartlake.silver.cleaners import clean_clickstream
 from cartlake.storage.batches import BatchTable
 from cartlake.storage.keyed import KeyedTable
+from cartlake.storage.log import SortedLog
 from cartlake.streaming import runner
 
+_FINGERPRINTS = "_event_date date, _fingerprint binary"
 _STORED_EVENTS = (
     "event_id string, customer_id string, product_id string, event_type string, "
     "session_id string, event_timestamp timestamp, cart_value double, has_null_session boolean, "
-    "_fingerprint binary, _event_date date, batch_id string"
+    f"{_FINGERPRINTS}, batch_id string"
 )
 
 
@@ -27,8 +29,8 @@ class SilverEvents:
     """Cleaned click events, each stored once however often it is delivered.
 
     Remembering every event in the state store would grow it without end. A repeat has the same
-    time as its original, so new events are instead checked against the stored fingerprints of
-    just their own days.
+    time as its original, so new events are instead checked against a log of fingerprints that is
+    sorted by day, of which only their own days are read.
     """
 
     spark: SparkSession
@@ -44,26 +46,21 @@ class SilverEvents:
         return stored.drop("_fingerprint", "_event_date", "batch_id")
 
     def _append(self, raw: DataFrame, batch_id: str) -> None:
+        earlier = self._seen.batch_ids()
+        if batch_id in earlier:
+            return
         # Each value follows its length, so that no two different rows give the same text.
         fields = [f"coalesce(octet_length({name}), -1), {name}" for name in raw.columns]
         fingerprint = F.expr(f"unhex(sha2(concat_ws('|', {', '.join(fields)}), 256))")
         cleaned = clean_clickstream(raw.distinct().withColumn("_fingerprint", fingerprint))
         events = cleaned.withColumn("_event_date", utc_date(F.col("event_timestamp")))
-        earlier = [stored for stored in self._table.batch_ids() if stored < batch_id]
-        if not earlier:
-            self._write(events, batch_id)
-            return
         with cached(events):
-            days = [day for [day] in events.select("_event_date").distinct().collect()]
-            same_days = F.col("_event_date").isin([day for day in days if day])
-            if None in days:
-                same_days |= F.isnull("_event_date")
-            seen = self._stored(earlier).where(same_days)
-            self._write(events.join(seen, "_fingerprint", "anti"), batch_id)
-
-    def _write(self, events: DataFrame, batch_id: str) -> None:
-        """Sorted files let later batches skip the row groups of other days."""
-        self._table.write_batch(events.sortWithinPartitions("_event_date"), batch_id)
+            if earlier:
+                events = events.join(self._seen.read_near(events), "_fingerprint", "anti")
+            self._table.write_batch(events, batch_id)
+        # Written last, so that a stop before it lets the batch replace its events.
+        stored = self._table.read_batch(batch_id, _FINGERPRINTS)
+        self._seen.append(stored.drop("batch_id"), batch_id)
 
     def _stored(self, batch_ids: list[str]) -> DataFrame:
         if not batch_ids:
@@ -74,6 +71,11 @@ class SilverEvents:
     def _table(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/events")
 
+    @property
+    def _seen(self) -> SortedLog:
+        keys = ["_event_date", "_fingerprint"]
+        return SortedLog(self.spark, f"{self.folder}/fingerprints", _FINGERPRINTS, keys)
+
 
 class DailyEventCounts:
     """Events and cart value per UTC day and event type. The state has one entry for each."""

@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.bronze.feeds import CATALOGUE, CLICKSTREAM, RETURNS, WEEKLY_SALES, FileFeed
 from cartlake.bronze.store import FILE_NAME, Bronze
-from cartlake.runtime import cached, map_concurrently, small_frame, union_all
+from cartlake.runtime import BROADCAST_ROWS, cached, map_concurrently, materialize, union_all
 from cartlake.sources.feed import REJECTED_LINE, path_matches
-from cartlake.storage.batches import BatchTable
+from cartlake.sources.live import empty_feed_files, stream_feed_files
+from cartlake.storage.log import SortedLog
 from cartlake.streaming import runner
 
 STREAMED_FEEDS = (CATALOGUE, CLICKSTREAM, RETURNS, WEEKLY_SALES)
 
-_LOG = "file_path string, table_name string, status string, row_count bigint, batch_id string"
+_LOG = "file_path string, table_name string, status string, row_count bigint"
 
 
 class FeedLanding:
@@ -24,21 +25,31 @@ class FeedLanding:
     def __init__(self, bronze: Bronze):
         self._bronze = bronze
         self._folder = f"{bronze.folder}/feed_stream"
-        self._log = BatchTable(bronze.spark, f"{self._folder}/log")
+        self._log = SortedLog(bronze.spark, f"{self._folder}/log", _LOG, ["file_path"])
 
     def follow(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume landing a stream of ``file_path`` and ``file_bytes``."""
         return runner.start(files, self._land, self._folder, every)
 
+    def follow_folder(self, drop_folder: str, every: str | None = None) -> StreamingQuery:
+        """The same for a real folder, whose files of zero bytes no stream delivers."""
+        spark = self._bronze.spark
+
+        def land(arrived: DataFrame, batch_id: str) -> None:
+            self._land(arrived.unionByName(empty_feed_files(spark, drop_folder)), batch_id)
+
+        return runner.start(stream_feed_files(spark, drop_folder), land, self._folder, every)
+
     def log(self) -> DataFrame:
         """One row per handled file, with the number of its rows in bronze."""
-        return self._logged(self._log.batch_ids()).drop("batch_id")
+        return self._log.read()
 
     def _land(self, arrived: DataFrame, batch_id: str) -> None:
         """The log is written last, so a stop before it leaves the files to be landed again."""
-        handled = self._logged([logged for logged in self._log.batch_ids() if logged < batch_id])
-        once_each = arrived.groupBy("file_path").agg(F.expr("min(file_bytes) AS file_bytes"))
-        with cached(once_each.join(handled, "file_path", "anti")) as files:
+        if batch_id in self._log.batch_ids():
+            return
+        with cached(arrived.withColumn("_copy", F.monotonically_increasing_id())) as copies:
+            files = self._not_handled(copies).drop("_copy")
             land = partial(self._land_feed, files, batch_id)
             outcomes = map_concurrently(files.sparkSession, land, STREAMED_FEEDS)
             table = F.coalesce(*[F.when(path_matches(f.glob), f.table) for f in STREAMED_FEEDS])
@@ -51,7 +62,7 @@ class FeedLanding:
                 ),
                 F.expr("count(stored) AS row_count"),
             )
-            self._log.write_batch(log, batch_id)
+            self._log.append(log, batch_id)
 
     def _land_feed(self, files: DataFrame, batch_id: str, feed: FileFeed) -> DataFrame:
         """Land one feed, and return a row for each row stored and each file refused."""
@@ -67,7 +78,16 @@ class FeedLanding:
             ]
         )
 
-    def _logged(self, batch_ids: list[str]) -> DataFrame:
-        if not batch_ids:
-            return small_frame(self._bronze.spark, [], _LOG)
-        return self._log.read_batches(batch_ids, _LOG)
+    def _not_handled(self, copies: DataFrame) -> DataFrame:
+        """One copy of each new path. The choice shuffles only paths and hashes, never content."""
+        paths = copies.select("file_path", F.xxhash64("file_bytes").alias("hash"), "_copy")
+        chosen = paths.groupBy("file_path").agg(
+            F.expr("if(count(*) > 1, min(struct(hash, _copy))._copy, NULL) AS _chosen_copy")
+        )
+        if self._log.batch_ids():
+            chosen = chosen.join(self._log.read_near(paths), "file_path", "anti")
+        chosen = materialize(chosen.withColumnRenamed("file_path", "_new_path"))
+        if chosen.count() <= BROADCAST_ROWS:
+            chosen = F.broadcast(chosen)
+        is_chosen = F.expr("file_path = _new_path AND nvl(_chosen_copy = _copy, true)")
+        return copies.join(chosen, is_chosen, "semi")

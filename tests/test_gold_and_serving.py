@@ -12,6 +12,7 @@ from cartlake.lake import Lake
 from cartlake.serving import dashboards, views
 from cartlake.silver.tables import Silver
 from cartlake.storage.keyed import KeyedTable
+from cartlake.storage.log import SortedLog
 from tests.helpers import rows_of, silver_of
 
 
@@ -114,6 +115,29 @@ def test_the_ledger_takes_a_batch_that_is_older_than_those_applied(spark, tmp_pa
     assert rows_of(ledger.daily_gmv()) == [("d", 30.0)]
 
 
+def test_a_ledger_batch_opens_few_files_however_many_came_before(spark, tmp_path, monkeypatch):
+    read_near, opened = SortedLog.read_near, []
+
+    def counting(*arguments, **options):
+        rows = read_near(*arguments, **options)
+        opened.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(SortedLog, "read_near", counting)
+    line = {"order_id": "a", "quantity": 1, "unit_price": 2.0}
+    silver = silver_of(
+        spark,
+        orders=[{"order_id": "a", "order_date": "d", "batch_id": "00"}],
+        order_items=[{**line, "batch_id": f"{n:02d}"} for n in range(26)],
+    )
+    facts = gmv_facts(silver["orders"], silver["order_items"])
+    ledger = DailyGmvLedger(spark, str(tmp_path))
+    for last in ("23", "24", "25"):
+        ledger.apply(facts.where(f"batch_id <= '{last}'"))
+    assert opened == [3, 4]
+    assert rows_of(ledger.daily_gmv()) == [("d", 52.0)]
+
+
 def test_views_over_missing_tables_are_skipped_with_a_warning(spark, caplog):
     lake = Lake.scratch(spark)
     one_sale(spark, 5.0).publish(lake.silver, RUN_DATE, "orders")

@@ -8,10 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cartlake.runtime import small_frame
+from cartlake.silver.tables import Silver
 from cartlake.storage.batches import BatchTable
 from cartlake.storage.folders import MissingTableError
 from cartlake.storage.keyed import KeyedTable
-from cartlake.storage.snapshots import DatedTable
+from cartlake.storage.log import SortedLog
+from cartlake.storage.snapshots import DatedTable, SnapshotStore
 from tests.helpers import rows_of
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -37,12 +39,33 @@ def test_a_rerun_replaces_only_its_own_day(spark, tmp_path):
 def test_a_half_written_day_is_invisible(spark, tmp_path):
     table = DatedTable(spark, str(tmp_path))
     table.write(spark.range(1), MONDAY)
-    leave_half_written(spark.range(5), f"{tmp_path}/snapshot_date={TUESDAY}")
+    leave_half_written(spark.range(5), f"{tmp_path}/snapshot_date={TUESDAY}/_version=1")
     assert rows_of(table.read()) == [(0, MONDAY)]
     with pytest.raises(MissingTableError, match="2024-01-02"):
         table.read(TUESDAY)
 
 
+def test_a_failed_rerun_leaves_the_day_as_it_was(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path))
+    table.write(spark.range(1), MONDAY)
+    with pytest.raises(PySparkException):
+        table.write(spark.range(5, 9).where(F.assert_true(F.col("id") < 8).isNull()), MONDAY)
+    assert rows_of(table.read()) == [(0, MONDAY)]
+    table.write(spark.range(7, 8), MONDAY)
+    assert rows_of(table.history()) == [(7, MONDAY)]
+
+
+def test_all_silver_tables_come_from_one_day(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    for name, day in [("orders", MONDAY), ("order_items", MONDAY), ("order_items", TUESDAY)]:
+        store.table(name).write(spark.range(day.day, day.day + 1), day)
+    silver = Silver.from_store(store)
+    assert rows_of(silver["orders"]) == rows_of(silver["order_items"]) == [(MONDAY.day,)]
+    store.table("products").write(spark.range(1), TUESDAY)
+    with pytest.raises(MissingTableError, match="no day in common"):
+        Silver.from_store(store)
+
+
 def test_a_table_without_files_is_an_error_that_names_it(spark, tmp_path):
     (tmp_path / "hollow").mkdir()
     for name, kind in itertools.product(["hollow", "absent"], [BatchTable, DatedTable]):
@@ -111,3 +134,17 @@ def test_a_failed_merge_leaves_the_last_state_and_can_be_repeated(spark, tmp_pat
     assert rows_of(table.read()) == [("0", 1)]
     table.merge(update, "2")
     assert rows_of(table.read()) == [("0", 2), ("1", 2)]
+
+
+def test_a_long_log_is_read_from_few_files_and_only_near_the_wanted_keys(spark, tmp_path):
+    log = SortedLog(spark, str(tmp_path), PAIRS, ["k"], fan_in=3)
+    rows = [(f"{n:02d}" if n else None, n) for n in range(27)]
+    for row in rows:
+        log.append(small_frame(spark, [row], PAIRS), f"b-{row[1]}")
+        assert len(log.read().inputFiles()) <= 6
+    assert len(log.read().inputFiles()) == 1
+    assert rows_of(log.read()) == rows_of(log.read_as_appended()) == [*rows[1:], rows[0]]
+    assert rows_of(log.read(first_batches=11), "v") == [(n,) for n in range(11)]
+    near = log.read_near(small_frame(spark, [rows[0], rows[3], rows[25]], PAIRS))
+    assert rows_of(near) == [rows[3], rows[25], rows[0]]
+    assert "PushedFilters: [Or(" in near._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,6 @@ from pyspark.errors import StreamingQueryException
 
 from cartlake.definitions import definition
 from cartlake.lake import Lake
-from cartlake.sources.live import stream_feed_files
 from cartlake.sources.tables import ParquetSources
 from cartlake.streaming import runner
 from cartlake.streaming.clickstream import CartAbandonment, DailyEventCounts, SilverEvents
@@ -102,11 +101,13 @@ def test_the_sample_feed_log_counts_the_rows_of_each_parser(spark, data_dir):
 
 def test_files_are_landed_from_a_real_drop_folder(spark, tmp_path):
     landing = FeedLanding(Lake.scratch(spark).bronze)
-    for path, text in (("returns/a +1.json", "[{}]"), ("product_catalogue/b.csv", "p\nq")):
+    files = {"returns/a +1.json": "[{}]", "clickstream/0.json": "", "product_catalogue/b.csv": "p\nq"}
+    for path, text in files.items():
         (tmp_path / path).parent.mkdir()
         (tmp_path / path).write_text(text)
-        landing.follow(stream_feed_files(spark, str(tmp_path))).awaitTermination()
+        landing.follow_folder(str(tmp_path)).awaitTermination()
     assert rows_of(landing.log()) == [
+        ("clickstream/0.json", "clickstream_events", "rejected", 0),
         ("product_catalogue/b.csv", "product_catalogue", "landed", 2),
         ("returns/a +1.json", "returns", "landed", 1),
     ]

@@ -1,7 +1,8 @@
 """Exact running totals, ranks and quantiles over groups of any size.
 
-A window over a whole group sorts that group in one task. Here rows are range-partitioned
-instead, every range is summed on its own, and only the ranges' totals are chained together.
+A window over a whole group sorts that group in one task. Here sampled cut points divide the
+rows into ranges, every range is summed on its own, and only the ranges' totals are chained
+together. The rows themselves are shuffled once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.runtime import materialize
+from cartlake.runtime import BROADCAST_ROWS, materialize
+
+_SAMPLES_PER_RANGE = 20
 
 
 def with_running_totals(
@@ -19,12 +22,10 @@ def with_running_totals(
 
     ``order`` should identify a row within its group; count repeated values first.
     """
-    # Range bounds are sampled, so both readers below must see one and the same execution.
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumns(
-            {"_group": F.struct(F.lit(0), *groups), "_range": F.spark_partition_id()}
-        )
-    )
+    stored = materialize(rows.withColumn("_group", F.struct(F.lit(0), *groups)))
+    size, n_groups = stored.agg(F.count("*"), F.approx_count_distinct(F.hash("_group"))).first()
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = stored.withColumn("_range", _range_number(stored, [*groups, *order], size, ranges))
     range_sums = ranged.groupBy("_group", "_range").agg(*[F.sum(w).alias(w) for w in weights])
     offsets = range_sums.selectExpr(
         "_group",
@@ -37,10 +38,13 @@ def with_running_totals(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    before = {
-        f"{w}_before": F.col(f"{w}_before") + F.sum(w).over(in_range) - F.col(w) for w in weights
-    }
-    return ranged.join(offsets, ["_group", "_range"]).withColumns(before).drop("_group", "_range")
+    # Ranges follow the groups' order, so there is one offset per group plus one per cut point.
+    if n_groups + ranges <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
+    local = {f"_{w}_local": F.sum(w).over(in_range) - F.col(w) for w in weights}
+    before = {f"{w}_before": F.col(f"{w}_before") + F.col(f"_{w}_local") for w in weights}
+    chained = ranged.withColumns(local).join(offsets, ["_group", "_range"]).withColumns(before)
+    return chained.drop("_group", "_range", *local)
 
 
 def with_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -77,3 +81,24 @@ def top_k(rows: DataFrame, k: int, score: str, label: str) -> DataFrame:
     order = [F.desc_nulls_last(score), F.asc_nulls_last(label)]
     best = rows.orderBy(*order).limit(k)
     return best.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def _range_number(rows: DataFrame, columns: Sequence[str], size: int, ranges: int) -> Column:
+    """A number that never falls along ``columns`` and divides the rows about evenly.
+
+    The cut points come from a sample of fixed size and are part of the plan, so a retried task
+    sends every row where it went before. Any cut points would give the same totals.
+    """
+    key = F.struct(*columns)
+    share = min(ranges * _SAMPLES_PER_RANGE / max(size, 1), 1.0)
+    sampled = F.sort_array(F.collect_list(key))
+    chosen = F.filter(sampled, lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0)
+    as_json, count = rows.sample(share, seed=0).agg(F.to_json(chosen), F.size(chosen)).first()
+    key_type = f"array<struct<{rows.select(*columns).schema.toNullable().toDDL()}>>"
+    cuts = F.sort_array(F.from_json(F.lit(as_json), key_type))
+    steps = [2**n for n in reversed(range(max(count, 1).bit_length()))]
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < key, passed + step).otherwise(passed)
+
+    return F.aggregate(F.lit(steps), F.lit(0), bisect)

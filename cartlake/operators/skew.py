@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 SALT = "_salt"
 
-_TRACKED_KEYS = 500
+# The limits of the sketch: how many keys it can report, and how many it can watch.
+_MOST_KEYS, _FEWEST_WATCHED, _MOST_WATCHED = 100_000, 10_000, 1_000_000
 _SMALLEST_SLICE = 2_000
 
 
@@ -26,9 +27,12 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Find the keys that fill over half a shuffle partition, with one pass of a sketch."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # No more keys than this can each fill half a partition.
+        keys = min(2 * partitions, _MOST_KEYS)
+        watched = min(max(10 * keys, _FEWEST_WATCHED), _MOST_WATCHED)
         total, frequent = (
             rows.where(F.col(key).isNotNull())
-            .selectExpr("count(*)", f"approx_top_k(`{key}`, {_TRACKED_KEYS})")
+            .selectExpr("count(*)", f"approx_top_k(`{key}`, {keys}, {watched})")
             .first()
         )
         slice_rows = max(total / (2 * partitions), _SMALLEST_SLICE)
@@ -59,4 +63,6 @@ class HotKeys:
         if not self.slices:
             return F.lit(1)
         by_key = F.create_map(*[F.lit(part) for pair in self.slices.items() for part in pair])
-        return F.coalesce(F.try_element_at(by_key, F.col(self.key)), F.lit(1))
+        # A map is searched from its start, while the list of an ``IN`` becomes a hash set.
+        key = F.col(self.key)
+        return F.when(key.isin(list(self.slices)), by_key[key]).otherwise(1)

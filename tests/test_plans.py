@@ -11,6 +11,7 @@ from cartlake.gold import kpis
 from cartlake.gold import queries as gold
 from cartlake.lake import Lake
 from cartlake.operators import neighbours
+from cartlake.operators.ranking import with_index
 from cartlake.runtime import materialize
 from cartlake.serving import queries as serving
 from cartlake.silver import queries as silver
@@ -18,6 +19,7 @@ from cartlake.silver.tables import Silver
 from cartlake.sources.images import parse_images
 from cartlake.sources.json_arrays import parse_returns
 from cartlake.sources.tables import ParquetSources
+from cartlake.streaming.feeds import STREAMED_FEEDS
 from tests.helpers import rows_of
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -81,6 +83,20 @@ def test_costly_parsing_happens_once(spark, tiny_dir, plan):
     assert plan(images, "simple").count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("feed", STREAMED_FEEDS, ids=lambda feed: feed.table)
+def test_a_feeds_folder_reaches_the_scan(spark, tiny_dir, plan, feed):
+    text = plan(feed.parse(ParquetSources(spark, tiny_dir).table(feed.source)).records)
+    [pushed] = re.findall("PushedFilters: .*", text)
+    assert f"StringStartsWith(file_path,{feed.glob.split('*')[0]})" in pushed
+
+
+def test_ranking_shuffles_its_rows_once(spark, plan):
+    text = plan(with_index(spark.range(1000).selectExpr("id", "id payload"), ["id"], "n"))
+    exchanges = re.findall(r"\) Exchange\nInput .*", text)
+    assert sum("payload" in exchange for exchange in exchanges) == 1
+    assert "SortMergeJoin" not in text
+
+
 def test_counting_cleaned_events_reads_no_column(spark, tiny_dir, plan):
     count = silver.silver_clickstream(spark, tiny_dir).selectExpr("count(*)")
     assert "ReadSchema: struct<>" in plan(count)

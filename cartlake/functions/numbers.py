@@ -22,6 +22,17 @@ def parse_decimal(text: Column) -> Column:
     return F.nanvl(number + number * 0, F.lit(None))
 
 
+def parse_exact(text: Column) -> Column:
+    """Like ``parse_decimal``, but keeping every digit of an integer too large for a double."""
+    return F.regexp_extract(text, _PADDED_NUMBER, 1).try_cast("decimal(38,18)")
+
+
+def parse_float(text: Column) -> Column:
+    """Like ``parse_decimal``, but also reading an infinity that was written out as text."""
+    infinity = F.when(text.rlike(r"(?i)^[+-]?inf(inity)?\z"), text.try_cast("double"))
+    return F.coalesce(parse_decimal(text), infinity)
+
+
 def parse_amount(text: Column, noise: str) -> Column:
     """Read a decimal number after deleting ``noise``, such as ``,`` or ``Rs.``."""
     return parse_decimal(F.replace(text, F.lit(noise)))

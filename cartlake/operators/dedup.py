@@ -14,9 +14,21 @@ def first_delivery(rows: DataFrame, keys: Sequence[str], count_as: str | None =
     every task reduces its own copies first, and a hot key shuffles one row per task.
     ``count_as`` names an extra column for the number of rows that had the key.
     """
-    values = [name for name in rows.columns if name not in keys]
-    precedence = sorted(values, key=lambda name: name != "batch_id")
-    fields = ", ".join(f"`{name}` IS NULL, `{name}`" for name in precedence)
+    return _one_per_key(rows, keys, ["batch_id"] if "batch_id" in rows.columns else [], count_as)
+
+
+def latest_delivery(rows: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """Like ``first_delivery``, but for the highest ``batch_id``; ties still go to the lowest."""
+    # Inverting every digit, and ending above them all, reverses the order of any texts.
+    reversed_id = "translate(hex(batch_id), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'"
+    return _one_per_key(rows, keys, [reversed_id], count_as)
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], first_by: list[str], count_as: str | None
+) -> DataFrame:
+    values = first_by + [f"`{name}`" for name in rows.columns if name not in (*keys, *first_by)]
+    fields = ", ".join(f"({value}) IS NULL, {value}" for value in values)
     kept = rows.groupBy(*keys).agg(
         F.expr(f"min(struct({fields})) AS _first"), F.expr("count(*) AS _copies")
     )

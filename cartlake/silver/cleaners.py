@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.numbers import nan_to_null, parse_amount, parse_decimal
+from cartlake.functions.numbers import nan_to_null, parse_amount, parse_exact, parse_float
 from cartlake.functions.text import canonical, mask, strip_space, strip_tags, title_case
 from cartlake.functions.times import epoch_or_iso_timestamp, mixed_date
 from cartlake.operators.dedup import first_delivery
@@ -132,7 +132,7 @@ def _number(raw: DataFrame, name: str, data_type: str) -> Column:
     """A numeric column that may have been delivered as text. Junk and NaN become null."""
     delivered_as, value = dict(raw.dtypes)[name], F.col(name)
     if delivered_as == "string":
-        value = parse_decimal(value)
+        value = parse_float(value) if data_type == "double" else parse_exact(value)
     elif delivered_as in ("double", "float"):
         value = nan_to_null(value)
     return value.try_cast(data_type)

@@ -1,14 +1,15 @@
 """The cleaning job: turn everything in bronze into one dated, gated silver snapshot."""
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.bronze.store import BATCH_ID, Bronze
-from cartlake.operators.dedup import first_delivery
+from cartlake.bronze.store import BATCH_ID, DELIVERIES, Bronze, without_lineage
+from cartlake.operators.dedup import first_delivery, latest_delivery
 from cartlake.runtime import map_concurrently, union_all
 from cartlake.schemas import ENTITIES, SOURCE_SCHEMAS, Entity
 from cartlake.silver.cleaners import CLEANERS
@@ -21,30 +22,29 @@ REPORTS = "gate_reports"
 
 
 def transform(
-    bronze: Bronze, silver: SnapshotStore, run_time: datetime, drop_redelivered: bool = False
+    bronze: Bronze,
+    silver: SnapshotStore,
+    run_time: datetime,
+    full_extracts: bool = False,
+    tables: Iterable[str] = ENTITIES,
 ) -> DataFrame:
     """Clean, write and gate the seven tables, and return one gate report for each.
 
     A table that fails its gate is still written: the report lets the caller decide. A table that
     is missing from bronze is an error, raised once the other tables are done.
 
-    Turn on ``drop_redelivered`` when every batch is a full extract. Each key then counts once,
-    both in silver and as the gate's input.
+    Turn on ``full_extracts`` when every batch repeats the whole table. Silver and the gate then
+    see only the ``current_rows``, and each report also tells its ``dropped_rows``.
     """
 
-    def clean_and_gate(entity: Entity) -> DataFrame:
+    def clean_and_gate(name: str) -> DataFrame:
+        entity = ENTITIES[name]
         raw = deliveries(bronze, entity)
-        if drop_redelivered:
-            raw = first_delivery(raw, [entity.key])
-        silver.table(entity.name).write(CLEANERS[entity.name](raw), run_time.date())
-        stored = silver.read(entity.name, run_time.date())
-        report = gate_report(entity.name, raw, stored, entity.key)
-        return file_report(report, f"{silver.folder}/{REPORTS}", entity.name, run_time)
-
-    reports = union_all(map_concurrently(bronze.spark, clean_and_gate, ENTITIES.values()))
-    for failure in reports.where("NOT passed").collect():
-        log.warning("Quality gate failed for %s: %s", failure.table_name, "; ".join(failure.issues))
-    return reports
+        if full_extracts:
+            raw = current_rows(raw, entity)
+        return write_and_gate(name, raw, CLEANERS[name](raw), entity.key, silver, run_time)
+
+    return warn_of_failures(union_all(map_concurrently(bronze.spark, clean_and_gate, tables)))
 
 
 def deliveries(bronze: Bronze, entity: Entity) -> DataFrame:
@@ -54,3 +54,39 @@ def deliveries(bronze: Bronze, entity: Entity) -> DataFrame:
     never_sent = [field for field in declared if field.name not in stored.columns]
     complete = stored.withColumns({f.name: F.lit(None).cast(f.dataType) for f in never_sent})
     return complete.select(*dict.fromkeys([*declared.names, *stored.columns]))
+
+
+def current_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+    """One row per key, with the number of deliveries that it stands for.
+
+    The latest delivery wins, so that cancellations and recounts take effect; only customers keep
+    their first. Rows without a key are one row only if they agree in everything but the batch.
+    """
+    if entity.name == "customers":
+        return first_delivery(raw, [entity.key], DELIVERIES)
+    content = F.struct(*without_lineage(raw).drop("batch_id").columns)
+    identified = raw.withColumn("_content", F.when(F.isnull(entity.key), content))
+    return latest_delivery(identified, [entity.key, "_content"], DELIVERIES).drop("_content")
+
+
+def write_and_gate(
+    name: str, raw: DataFrame, cleaned: DataFrame, key: str, silver: SnapshotStore, time: datetime
+) -> DataFrame:
+    """Store a table's snapshot of the day, then judge what was stored and file the report."""
+    silver.table(name).write(cleaned, time.date())
+    stored = silver.read(name, time.date())
+    report = gate_report(name, raw, stored, key)
+    if DELIVERIES in stored.columns:
+        report = report.withColumn("dropped_rows", _dropped_rows(stored))
+    return file_report(report, f"{silver.folder}/{REPORTS}", name, time)
+
+
+def warn_of_failures(reports: DataFrame) -> DataFrame:
+    """Log each failed gate, and pass the reports on."""
+    for failure in reports.where("NOT passed").collect():
+        log.warning("Quality gate failed for %s: %s", failure.table_name, "; ".join(failure.issues))
+    return reports
+
+
+def _dropped_rows(stored: DataFrame) -> Column:
+    return stored.selectExpr(f"coalesce(sum({DELIVERIES} - 1), 0)").scalar()

@@ -1,17 +1,21 @@
 """Named queries of the silver layer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartlake.bronze.job import land_extracts
-from cartlake.bronze.store import batch_id_at
+from cartlake.bronze.feeds import FEEDS
+from cartlake.bronze.job import land_extracts, land_promotions
+from cartlake.bronze.store import DELIVERIES, batch_id_at
 from cartlake.defaults import RUN_DATE, RUN_TIME
 from cartlake.lake import Lake
 from cartlake.operators.dedup import first_delivery
 from cartlake.runtime import map_concurrently, scratch_folder, union_all
 from cartlake.schemas import ENTITIES, Entity
 from cartlake.silver.audit import count_known_issues
+from cartlake.silver.feeds import TEXT_FEEDS, cleaned_values, transform_feeds
 from cartlake.silver.gate import gate_batches
 from cartlake.silver.incremental import merge_customers, upsert_orders
+from cartlake.silver.integrity import audit_references
 from cartlake.silver.job import transform
 from cartlake.silver.tables import Silver
 from cartlake.sources.tables import ParquetSources
@@ -55,13 +59,45 @@ def silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the seven extracts, clean them into a silver snapshot and show the gate reports."""
+    lake = _lake_with_extracts(spark, data_dir)
+    return transform(lake.bronze, lake.silver, RUN_TIME)
+
+
+def silver_full_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the extracts as full copies of their tables, and show each key's current row."""
+    lake = _lake_with_extracts(spark, data_dir)
+    reports = transform(lake.bronze, lake.silver, RUN_TIME, full_extracts=True)
+    stored = union_all(
+        lake.silver.read(name).selectExpr("*", f"'{name}' table_name", f"{entity.key} row_key")
+        for name, entity in ENTITIES.items()
+    )
+    # One report per table.
+    return stored.join(F.broadcast(reports), "table_name").selectExpr(
+        "table_name",
+        "row_key",
+        "batch_id",
+        f"{DELIVERIES} AS deliveries",
+        "status",
+        "stock_qty",
+        "bronze_count",
+        "pk_nulls",
+        "passed",
+    )
+
+
+def silver_feeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the four text feeds, clean them into silver and show every cleaned value."""
     sources, lake = ParquetSources(spark, data_dir), Lake.scratch(spark)
 
-    def land(entity: Entity) -> None:
-        land_extracts(sources.table(entity.source), entity, lake.bronze, batch_id_at(RUN_TIME))
+    def land(table: str) -> None:
+        if feed := FEEDS.get(table):
+            feed.land(sources.table(feed.source), lake.bronze, batch_id_at(RUN_TIME))
+        else:
+            land_promotions(sources.table(table), lake.bronze, batch_id_at(RUN_TIME))
 
-    map_concurrently(spark, land, ENTITIES.values())
-    return transform(lake.bronze, lake.silver, RUN_TIME)
+    map_concurrently(spark, land, TEXT_FEEDS)
+    transform_feeds(lake.bronze, lake.silver, RUN_TIME)
+    return cleaned_values(lake.silver, RUN_DATE)
 
 
 def quality_gate_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +137,19 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows have each of the ten known data problems."""
     return count_known_issues(ParquetSources(spark, data_dir))
+
+
+def referential_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows whose customer, order, product or promotion is unknown, and count them."""
+    orphans = Lake.scratch(spark).reports.table("orphans")
+    return audit_references(ParquetSources(spark, data_dir), orphans, RUN_DATE)
+
+
+def _lake_with_extracts(spark: SparkSession, data_dir: str) -> Lake:
+    sources, lake = ParquetSources(spark, data_dir), Lake.scratch(spark)
+
+    def land(entity: Entity) -> None:
+        land_extracts(sources.table(entity.source), entity, lake.bronze, batch_id_at(RUN_TIME))
+
+    map_concurrently(spark, land, ENTITIES.values())
+    return lake

@@ -1,7 +1,8 @@
 """The cleaning job, its gate and the incremental tables. Email addresses are made up."""
 
 import json
-from datetime import timedelta
+import math
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,11 +13,13 @@ from cartlake.defaults import RUN_DATE, RUN_TIME
 from cartlake.lake import Lake
 from cartlake.runtime import small_frame
 from cartlake.schemas import ENTITIES
-from cartlake.silver import cleaners, incremental
+from cartlake.silver import cleaners, incremental, integrity, queries
 from cartlake.silver.gate import gate_batches, gate_report
 from cartlake.silver.job import transform
+from cartlake.sources.tables import ParquetSources
 from cartlake.storage.folders import MissingTableError
-from tests.helpers import BATCH, raw, rows_of
+from tests.files import text_row, workbook
+from tests.helpers import BATCH, raw, rows_of, write_sources
 
 
 def lake_with(spark, root, without=(), **tables):
@@ -86,9 +89,94 @@ def test_a_missing_table_is_an_error_but_the_others_are_written(spark, tmp_path)
 def test_full_extracts_can_be_counted_once(spark, tmp_path):
     extracts = [{"order_id": key, "batch_id": batch} for key in "ab" for batch in "123"]
     lake = lake_with(spark, tmp_path, orders=extracts)
-    reports = transform(lake.bronze, lake.silver, RUN_TIME, drop_redelivered=True)
-    assert rows_of(lake.silver.read("orders"), "order_id", "batch_id") == [("a", "1"), ("b", "1")]
-    assert rows_of(reports.where("passed"), "table_name") == [("orders",)]
+    reports = transform(lake.bronze, lake.silver, RUN_TIME, full_extracts=True)
+    assert rows_of(lake.silver.read("orders"), "order_id", "batch_id") == [("a", "3"), ("b", "3")]
+    assert rows_of(reports.where("passed"), "table_name", "dropped_rows") == [("orders", 4)]
+
+
+def test_full_extracts_take_up_changes_and_keep_different_keyless_rows_apart(spark, tmp_path):
+    def versions(key, column, old, new):
+        return [{key: "a", column: old, "batch_id": "1"}, {key: "a", column: new, "batch_id": "10"}]
+
+    keyless = [{"session_id": str(n), "batch_id": batch} for n in range(6) for batch in "12"]
+    lake = lake_with(
+        spark,
+        tmp_path,
+        customers=versions("customer_id", "city", "Pune", "Goa"),
+        orders=versions("order_id", "status", "placed", "void"),
+        inventory=versions("inventory_id", "stock_qty", 500, 0),
+        clickstream_events=keyless,
+    )
+    reports = transform(lake.bronze, lake.silver, RUN_TIME, full_extracts=True)
+    assert rows_of(lake.silver.read("customers"), "city") == [("Pune",)]
+    assert rows_of(lake.silver.read("orders"), "status") == [("CANCELLED",)]
+    assert rows_of(lake.silver.read("inventory"), "stock_qty") == [(0,)]
+    events = reports.where("table_name = 'clickstream_events'")
+    assert rows_of(events, "bronze_count", "pk_nulls", "dropped_rows") == [(6, 6, 6)]
+
+
+def test_a_column_that_changes_type_between_batches_reaches_silver(spark, tmp_path):
+    lake, exact = Lake(spark, str(tmp_path)), 2**53 + 1
+    batches = {
+        "bigint, price double": [("a", exact, 1.5)],
+        "double, price int": [("b", 3.0, 2)],
+        "string, price string": [("c", f"{exact}.0", "-Infinity"), ("d", "n/a", "n/a")],
+    }
+    for number, (types, rows) in enumerate(batches.items()):
+        batch = small_frame(spark, rows, f"product_id string, category_id {types}")
+        lake.bronze.table("products").write_batch(batch, str(number))
+    transform(lake.bronze, lake.silver, RUN_TIME, tables=["products"])
+    assert rows_of(lake.silver.read("products"), "product_id", "category_id", "price") == [
+        ("a", exact, 1.5),
+        ("b", 3, 2.0),
+        ("c", exact, -math.inf),
+        ("d", -1, None),
+    ]
+
+
+def test_the_text_feeds_are_typed_and_lose_only_their_subtotals(spark, tmp_path):
+    sheet = text_row("ProductName", "UnitsSold", "ProductID")
+    sheet += text_row("Pen", " 7 ", "w") + text_row("SUBTOTAL", "7")
+    promotion = {"start_date": "2024-02-30", "end_date": "2024-03-01", "discount_pct": " 15%"}
+    folder = write_sources(
+        tmp_path,
+        promotions=[{"promo_id": "o", **promotion}],
+        review_files=[{"file_path": "reviews/c_r_2024-1-1.txt", "file_text": "&amp;lt; &gt; &no;"}],
+        feed_files=[
+            {"file_path": "product_catalogue/a.csv", "file_bytes": b"p,Pen,1e2,NaN,x\n" * 2},
+            {"file_path": "weekly_sales/a.xlsx", "file_bytes": workbook({"Week_1": sheet})},
+        ],
+    )
+    assert rows_of(queries.silver_feeds_job(spark, folder)) == [
+        *[("product_catalogue", "p", "price", 100.0, None, None)] * 2,
+        *[("product_catalogue", "p", "stock", None, None, None)] * 2,
+        ("promotions", "o", "discount_pct", 15.0, None, None),
+        ("promotions", "o", "end_date", None, date(2024, 3, 1), None),
+        ("promotions", "o", "start_date", None, None, None),
+        ("reviews", "r", "review_date", None, None, None),
+        ("reviews", "r", "review_text", None, None, "&lt; > &no;"),
+        ("weekly_sales_summary", "w", "returned_units", None, None, None),
+        ("weekly_sales_summary", "w", "revenue", None, None, None),
+        ("weekly_sales_summary", "w", "units_sold", 7.0, None, None),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_every_orphan_is_stored_and_counted(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(integrity, "BROADCAST_ROWS", broadcast_rows)
+    stock = [{"inventory_id": str(n), "product_id": p} for n, p in enumerate(["p", "", "", None])]
+    folder = write_sources(tmp_path / "in", inventory=stock, products=[{"product_id": "p"}] * 2)
+    orphans = Lake(spark, str(tmp_path)).reports.table("orphans")
+    summary = integrity.audit_references(ParquetSources(spark, folder), orphans, RUN_DATE)
+    assert rows_of(summary.where("total_rows > 0")) == [
+        ("inventory", "product_id", "products", 4, 1, 2, 1)
+    ]
+    assert rows_of(orphans.read(), "row_key", "unmatched_value") == [("1", ""), ("2", "")]
+
+
+def test_a_merge_leaves_no_copy_of_its_backlog(spark, tmp_path):
+    incremental.upsert_orders(raw(spark, "shop_orders", {"order_id": "a"}), str(tmp_path))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("backlog-*"))
 
 
 def test_a_failing_batch_is_quarantined_whole(spark, tmp_path):

@@ -7,11 +7,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from cartlake.churn.dataset import IS_TRAIN, for_fitting
+from cartlake.churn.dataset import IS_TRAIN, Fitting, for_fitting
 from cartlake.churn.oversampling import balance_classes
 from cartlake.defaults import SEED
 from cartlake.features.customer import FEATURES, LABEL
-from cartlake.runtime import materialize
 
 # Enough candidate thresholds to tell any two days of recency apart.
 _BINS = 512
@@ -31,10 +30,12 @@ class BoostingParams:
     min_child_weight: int = 1
 
 
-def balanced_training_rows(rows: DataFrame, seed: int = SEED) -> DataFrame:
+def balanced_training_rows(
+    rows: DataFrame, fitting: Fitting = Fitting(), seed: int = SEED
+) -> DataFrame:
     """The oversampled training split of prepared rows, laid out for any number of fits."""
-    balanced = materialize(balance_classes(rows.where(IS_TRAIN), seed=seed))
-    return for_fitting(balanced, [*FEATURES, LABEL])
+    balanced = balance_classes(rows.where(IS_TRAIN), seed=seed)
+    return for_fitting(balanced, [*FEATURES, LABEL], fitting)
 
 
 def fit_boosted_trees(train: DataFrame, params: BoostingParams, seed: int = SEED) -> PipelineModel:

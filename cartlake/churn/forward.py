@@ -4,6 +4,7 @@ The stored label ``churned`` is a function of recency, which is a feature, so mo
 near perfectly and predict nothing. This is the model to use for outreach.
 """
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -11,7 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from cartlake.churn.dataset import IS_TRAIN, for_fitting
+from cartlake.churn.dataset import IS_TRAIN, Fitting, for_fitting
 from cartlake.churn.registry import ModelRegistry
 from cartlake.churn.training import Trained, record
 from cartlake.defaults import SEED
@@ -29,13 +30,16 @@ def forward_labelled_features(silver: Silver, feature_date: date) -> DataFrame:
     return with_forward_label(features, silver["orders"], feature_date)
 
 
-def train_forward_model(rows: DataFrame, registry: ModelRegistry, run_id: str) -> Trained:
+def train_forward_model(
+    rows: DataFrame, registry: ModelRegistry, run_id: str, fitting: Fitting = Fitting()
+) -> Trained:
     """A random forest on the training split of rows that were prepared for ``will_churn``."""
-    train = for_fitting(rows.where(IS_TRAIN), [*FEATURES, FORWARD_LABEL])
+    train = for_fitting(rows.where(IS_TRAIN), [*FEATURES, FORWARD_LABEL], fitting)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     # Declaring both classes keeps a probability for churn even if no training row has it.
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     examples = assembler.transform(train).withMetadata(FORWARD_LABEL, two_classes)
     forest = RandomForestClassifier(labelCol=FORWARD_LABEL, seed=SEED, **FOREST_PARAMS)
     model = PipelineModel([assembler, forest.fit(examples)])
-    return record(model, registry.run(FORWARD, run_id), FOREST_PARAMS, rows, FORWARD_LABEL)
+    params = FOREST_PARAMS | asdict(fitting)
+    return record(model, registry.run(FORWARD, run_id), params, rows, FORWARD_LABEL)

@@ -1,52 +1,73 @@
 """The training job: fit, tune and compare both churn models, and publish the predictions."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.churn.attribution import importances, shapley_values
-from cartlake.churn.dataset import IS_TEST, prepare, prepare_history
+from cartlake.churn.dataset import IS_TEST, Fitting, prepare, prepare_history, split_sizes
 from cartlake.churn.registry import ModelRun
 from cartlake.churn.scoring import as_predictions, publish_predictions, score
 from cartlake.churn.search import SearchSpace
-from cartlake.churn.training import BOOSTED, train_baseline, train_boosted_trees
+from cartlake.churn.training import BOOSTED, Trained, train_baseline, train_boosted_trees
+from cartlake.features.customer import KEY
 from cartlake.lake import Lake
 from cartlake.monitoring.predictions import METRICS, confusion_matrix
 from cartlake.runtime import run_concurrently
 
 
+class TrainedModels(NamedTuple):
+    """Both models of a training job, and the rows, with their ``split``, that it was given."""
+
+    rows: DataFrame
+    baseline: Trained
+    boosted: Trained
+
+    def comparison(self) -> DataFrame:
+        """The recorded metrics of both models side by side."""
+        return self.boosted.run.read("comparison")
+
+    def scores(self) -> DataFrame:
+        """Every row with the ``baseline_probability``, and as scored by the boosted trees."""
+        first = score(self.baseline.model, self.rows).drop("predicted_value")
+        renamed = first.withColumnRenamed("churn_probability", "baseline_probability")
+        return score(self.boosted.model, renamed)
+
+
 def train_churn_models(
     lake: Lake,
     run_date: date,
-    space: SearchSpace | None = None,
+    space: SearchSpace = SearchSpace(),
     feature_date: date | None = None,
     all_snapshots: bool = False,
-) -> DataFrame:
+    fitting: Fitting = Fitting(),
+) -> TrainedModels:
     """Train on one feature snapshot, by default the latest, or on all, and compare the models.
 
-    Test rows influence nothing. They give the boosted model's confusion matrix and feature
-    importances, which are kept with its run, and the day's predictions.
+    Test rows influence nothing. They give the day's predictions, and the confusion matrix and
+    feature importances that are kept with the boosted model's run, as are the sizes of the splits.
     """
     store, run_id = lake.feature_store, run_date.isoformat()
-    snapshot = store.read(feature_date)
-    rows = prepare_history(store.history(), snapshot) if all_snapshots else prepare(snapshot)
-    baseline, (model, run) = run_concurrently(
+    rows = prepare_history(store.history()) if all_snapshots else prepare(store.read(feature_date))
+    baseline, boosted = run_concurrently(
         lake.spark,
-        lambda: train_baseline(rows, lake.models, run_id),
-        lambda: train_boosted_trees(rows, lake.models, run_id, space or SearchSpace()),
+        lambda: train_baseline(rows, lake.models, run_id, fitting),
+        lambda: train_boosted_trees(rows, lake.models, run_id, space, fitting),
     )
 
-    test = rows.where(IS_TEST)
-    scored = score(model, test)
-    current = scored.where(F.col("feature_date") == (feature_date or store.days()[-1]))
+    (model, run), test = boosted, rows.where(IS_TEST)
+    scored, keys = score(model, test), KEY if all_snapshots else ["customer_id"]
     run_concurrently(
         lake.spark,
+        lambda: run.write("splits", split_sizes(rows)),
+        lambda: run.write("comparison", compare(baseline.run, run)),
         lambda: run.write("confusion_matrix", confusion_matrix(as_predictions(scored))),
         lambda: run.write("importances", importances(shapley_values(model, run, test))),
-        lambda: publish_predictions(current, lake.predictions, run_date),
+        lambda: publish_predictions(scored, lake.predictions, run_date, keys=keys),
     )
-    return compare(baseline.run, run)
+    return TrainedModels(rows, baseline, boosted)
 
 
 def compare(baseline: ModelRun, boosted: ModelRun) -> DataFrame:

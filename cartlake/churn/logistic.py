@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.churn.dataset import for_fitting
+from cartlake.churn.dataset import Fitting, for_fitting
 from cartlake.churn.scaling import SCALED, Scaling
 from cartlake.features.customer import FEATURES, LABEL
 from cartlake.runtime import small_frame
@@ -16,12 +16,14 @@ from cartlake.runtime import small_frame
 LOGISTIC_PARAMS = {"class_weight": "balanced", "l2_penalty": 1.0, "max_iterations": 1000}
 
 
-def fit_logistic(train: DataFrame, label: str = LABEL) -> PipelineModel:
+def fit_logistic(
+    train: DataFrame, label: str = LABEL, fitting: Fitting = Fitting()
+) -> PipelineModel:
     """Minimise the weighted log losses plus half the squared coefficients.
 
     Both classes weigh the same in total. The returned pipeline includes the scaling.
     """
-    rows = for_fitting(train, [*FEATURES, label])
+    rows = for_fitting(train, [*FEATURES, label], fitting)
     size, positives = rows.selectExpr("count(*)", f"sum({label})").first()
     class_size = F.when(F.col(label) == 1, positives).otherwise(size - positives)
     stages = [Scaling.fit(rows).stage(), VectorAssembler(inputCols=SCALED, outputCol="features")]

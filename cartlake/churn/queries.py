@@ -15,9 +15,9 @@ from cartlake.churn.oversampling import balance_classes
 from cartlake.churn.scaling import Scaling
 from cartlake.churn.scoring import score, score_with_saved_model
 from cartlake.churn.search import SearchSpace
-from cartlake.defaults import FEATURE_DATE, RUN_DATE
-from cartlake.features.customer import LABEL, customer_features
-from cartlake.features.job import build_snapshot
+from cartlake.defaults import BACKFILL_DATES, FEATURE_DATE, RUN_DATE
+from cartlake.features.customer import KEY, LABEL, customer_features
+from cartlake.features.job import backfill, build_snapshot
 from cartlake.lake import Lake
 from cartlake.runtime import materialize
 from cartlake.silver.tables import Silver
@@ -89,7 +89,17 @@ def churn_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune and publish both models from a stored snapshot, and compare their metrics."""
     lake = Lake.scratch(spark)
     build_snapshot(Silver.from_extracts(spark, data_dir), lake.feature_store, FEATURE_DATE)
-    return train_churn_models(lake, RUN_DATE)
+    return train_churn_models(lake, RUN_DATE).comparison()
+
+
+def churn_training_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models on four stored snapshots, split by customer, and score all their rows."""
+    lake = Lake.scratch(spark)
+    backfill(Silver.from_extracts(spark, data_dir), lake.feature_store, BACKFILL_DATES)
+    scores = train_churn_models(lake, RUN_DATE, all_snapshots=True).scores()
+    return scores.select(
+        *KEY, "split", LABEL, "baseline_probability", "churn_probability", "predicted_value"
+    )
 
 
 def churn_forward_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,13 +24,12 @@ class Scaling:
     @classmethod
     def fit(cls, train: DataFrame) -> "Scaling":
         """Measure the training rows, and only them."""
-        means, deviations = train.selectExpr(
-            *[
-                f"array({', '.join(f'{statistic}({name})' for name in FEATURES)})"
-                for statistic in ("avg", "stddev_pop")
-            ]
-        ).first()
-        return cls(tuple(mean or 0.0 for mean in means), tuple(d or 1.0 for d in deviations))
+        # Rounding leaves the deviation of equal values a little above 0, and their mean off too.
+        statistics = [
+            f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(nvl(min({x}), 0), 1d))"
+            for x in FEATURES
+        ]
+        return cls(*zip(*train.selectExpr(*statistics).first(), strict=True))
 
     def stage(self) -> SQLTransformer:
         """A pipeline stage that adds the ``SCALED`` columns and is saved along with a model."""

@@ -1,5 +1,6 @@
 """Applying a churn model, and publishing what it predicts."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import PipelineModel
@@ -28,11 +29,15 @@ def as_predictions(scored: DataFrame, label: str = LABEL) -> DataFrame:
 
 
 def publish_predictions(
-    scored: DataFrame, store: DatedTable, day: date, model_version: str = MODEL_VERSION
+    scored: DataFrame,
+    store: DatedTable,
+    day: date,
+    model_version: str = MODEL_VERSION,
+    keys: Sequence[str] = ("customer_id",),
 ) -> None:
     """Make scored rows the predictions of ``day``. The score is always that of churning."""
     predictions = as_predictions(scored).select(
-        "customer_id",
+        *keys,
         "predicted_value",
         F.bround("confidence_score", 4).alias("confidence_score"),
         F.lit(model_version).alias("model_version"),

@@ -1,5 +1,6 @@
 """A seeded random search for the boosting parameters with the best validation F1."""
 
+import hashlib
 import logging
 import math
 import random
@@ -11,7 +12,8 @@ from cartlake.churn.boosting import BoostingParams, fit_boosted_trees
 from cartlake.churn.scoring import as_predictions, score
 from cartlake.defaults import SEED
 from cartlake.monitoring.predictions import f1_score
-from cartlake.runtime import CONCURRENT_JOBS, map_concurrently, small_frame
+from cartlake.runtime import map_concurrently, small_frame
+from cartlake.storage.folders import partition_folder, partition_values, touch
 
 log = logging.getLogger(__name__)
 
@@ -87,21 +89,41 @@ class SearchResult:
 
 
 def search_parameters(
-    train: DataFrame, val: DataFrame, space: SearchSpace, seed: int = SEED
+    train: DataFrame,
+    val: DataFrame,
+    space: SearchSpace,
+    seed: int = SEED,
+    progress_folder: str | None = None,
 ) -> SearchResult:
-    """Fit each candidate to ``train`` and judge it on ``val``, until one is perfect.
+    """Fit each candidate to ``train`` and judge it on ``val``, up to the first that is perfect.
 
     Spark's own tuners re-split their input, which would put synthetic rows into validation.
-    Trials run side by side in waves that double, so an early perfect score wastes little.
+    The cheapest trial runs alone, in case it is perfect; the others share a pool, in which one
+    starts whenever another ends. Each score is noted in ``progress_folder`` at once, and a search
+    over the same rows and candidates takes it from there.
     """
-
-    def validate(params: BoostingParams) -> float:
-        f1 = f1_score(as_predictions(score(fit_boosted_trees(train, params, seed), val)))
-        log.info("Validation F1 %.4f with %s", f1, params)
-        return f1
-
-    candidates, scores = space.candidates(seed), []
-    while len(scores) < len(candidates) and 1.0 not in scores:
-        wave = candidates[len(scores) :][: min(len(scores) + 1, CONCURRENT_JOBS)]
-        scores += map_concurrently(train.sparkSession, validate, wave)
-    return SearchResult(candidates[: len(scores)], scores)
+    spark, candidates = train.sparkSession, space.candidates(seed)
+    folder = progress_folder and f"{progress_folder}/{_search_id(train, val, candidates, seed)}"
+    noted = partition_values(spark, folder, "trial") if folder else []
+    scores = {int(trial): float(f1) for trial, f1 in (name.split("_") for name in noted)}
+
+    def validate(trial: int) -> None:
+        if trial in scores or any(scores.get(earlier) == 1 for earlier in range(trial)):
+            return
+        model = fit_boosted_trees(train, candidates[trial], seed)
+        scores[trial] = f1 = f1_score(as_predictions(score(model, val)))
+        log.info("Validation F1 %.4f with %s", f1, candidates[trial])
+        if folder:
+            touch(spark, partition_folder(folder, "trial", f"{trial}_{f1!r}"))
+
+    validate(0)
+    map_concurrently(spark, validate, range(1, len(candidates)))
+    tried = min((trial + 1 for trial, f1 in scores.items() if f1 == 1), default=len(candidates))
+    return SearchResult(candidates[:tried], [scores[trial] for trial in range(tried)])
+
+
+def _search_id(train: DataFrame, val: DataFrame, candidates: list, seed: int) -> str:
+    """A digest of everything that a score depends on, so that no stale one is taken up."""
+    checksums = [rows.selectExpr("sum(decimal(hash(*)))").first()[0] for rows in (train, val)]
+    inputs = (checksums, train.rdd.getNumPartitions(), candidates, seed)
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.churn.boosting import BoostingParams, balanced_training_rows, fit_boosted_trees
-from cartlake.churn.dataset import IS_TRAIN, IS_VAL
+from cartlake.churn.dataset import IS_TRAIN, IS_VAL, Fitting
 from cartlake.churn.logistic import LOGISTIC_PARAMS, fit_logistic
 from cartlake.churn.registry import ModelRegistry, ModelRun
 from cartlake.churn.scoring import as_predictions, score
@@ -28,25 +28,34 @@ class Trained(NamedTuple):
     run: ModelRun
 
 
-def train_baseline(rows: DataFrame, registry: ModelRegistry, run_id: str) -> Trained:
+def train_baseline(
+    rows: DataFrame, registry: ModelRegistry, run_id: str, fitting: Fitting = Fitting()
+) -> Trained:
     """Logistic regression on the training split as it is; class weights do the balancing."""
-    model = fit_logistic(rows.where(IS_TRAIN))
-    return record(model, registry.run(BASELINE, run_id), LOGISTIC_PARAMS, rows)
+    model = fit_logistic(rows.where(IS_TRAIN), fitting=fitting)
+    return record(model, registry.run(BASELINE, run_id), LOGISTIC_PARAMS | asdict(fitting), rows)
 
 
 def train_boosted_trees(
-    rows: DataFrame, registry: ModelRegistry, run_id: str, params: BoostingParams | SearchSpace
+    rows: DataFrame,
+    registry: ModelRegistry,
+    run_id: str,
+    params: BoostingParams | SearchSpace,
+    fitting: Fitting = Fitting(),
 ) -> Trained:
     """Boosted trees on the oversampled training split. A search space is tuned over first."""
-    run, train = registry.run(BOOSTED, run_id), balanced_training_rows(rows)
+    run, train = registry.run(BOOSTED, run_id), balanced_training_rows(rows, fitting)
     if isinstance(params, SearchSpace):
         params = tune(train, rows.where(IS_VAL), run, params)
-    return record(fit_boosted_trees(train, params), run, asdict(params), rows)
+    return record(fit_boosted_trees(train, params), run, asdict(params) | asdict(fitting), rows)
 
 
 def tune(train: DataFrame, val: DataFrame, run: ModelRun, space: SearchSpace) -> BoostingParams:
-    """Search the space, keep the ``trials`` and ``best_parameters``, and return the latter."""
-    result = search_parameters(train, val, space)
+    """Search the space, keep the ``trials`` and ``best_parameters``, and return the latter.
+
+    A search of this run that was stopped goes on with the trials that it had not finished.
+    """
+    result = search_parameters(train, val, space, progress_folder=f"{run.folder}/progress")
     trials = result.as_table(run.spark)
     run.write("trials", trials)
     run.write("best_parameters", trials.where("is_best").drop("is_best"))

@@ -8,21 +8,35 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from cartlake.churn import attribution, queries, search, training
 from cartlake.churn.boosting import BoostingParams
-from cartlake.churn.dataset import IS_TEST, IS_TRAIN, prepare, prepare_history, stratified_split
+from cartlake.churn.dataset import (
+    IS_TEST,
+    IS_TRAIN,
+    Fitting,
+    for_fitting,
+    prepare,
+    prepare_history,
+    stratified_split,
+)
+from cartlake.churn.forward import FORWARD_LABEL, train_forward_model
+from cartlake.churn.job import train_churn_models
 from cartlake.churn.logistic import fit_logistic, odds_ratios
 from cartlake.churn.oversampling import balance_classes
+from cartlake.churn.scaling import Scaling
 from cartlake.churn.scoring import score, score_with_saved_model
 from cartlake.churn.search import SearchSpace
-from cartlake.defaults import FEATURE_DATE, RUN_DATE
+from cartlake.defaults import BACKFILL_DATES, FEATURE_DATE, RUN_DATE
 from cartlake.definitions import with_dependencies
 from cartlake.features.customer import FEATURES, LABEL
+from cartlake.features.job import backfill
 from cartlake.lake import Lake
 from cartlake.monitoring.queries import drift_triggered_retraining
 from cartlake.runtime import small_frame
+from cartlake.silver.tables import Silver
 from tests.helpers import rows_of, run_sql
 
 FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
@@ -96,7 +110,7 @@ def test_incomplete_rows_are_skipped_and_no_customer_is_in_two_splits(spark):
             "return_rate": F.expr("if(customer_id = 'c1', NULL, return_rate)"),
         }
     )
-    splits = rows_of(prepare_history(earlier.union(latest), latest), "customer_id", "split")
+    splits = rows_of(prepare_history(earlier.union(latest)), "customer_id", "split")
     assert (len(splits), len(set(splits))) == (199, 100)
 
 
@@ -160,10 +174,55 @@ def test_held_out_rows_do_not_affect_the_trees(spark, rows, boosted):
     assert rows_of(score(again.model, rows)) == rows_of(score(boosted.model, rows))
 
 
+def test_sampling_learners_give_one_model_on_any_number_of_cores(spark, monkeypatch):
+    table = prepare(snapshot(spark, 12_000)).withColumn(FORWARD_LABEL, F.col(LABEL))
+
+    def scores_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        laid_out, registry = table.repartition(cores), Lake.scratch(spark).models
+        forest = train_forward_model(laid_out, registry, "run")
+        trees = training.train_boosted_trees(laid_out, registry, "run", SMALL_TREES)
+        return [rows_of(score(fit.model, table.where(IS_TEST))) for fit in (forest, trees)]
+
+    assert scores_on(2) == scores_on(4)
+
+
+def test_the_bound_on_fitted_rows_chooses_the_same_rows_from_any_layout(spark):
+    few, many = (
+        for_fitting(spark.range(5000, numPartitions=n), ["id"], Fitting(3, 1000)) for n in (2, 7)
+    )
+    assert few.rdd.getNumPartitions() == 3
+    assert few.collect() == many.collect() and 900 < few.count() < 1100
+
+
+def test_a_constant_feature_in_several_partitions_is_divided_by_one(spark):
+    train = spark.range(196, numPartitions=4).withColumns(dict.fromkeys(FEATURES, F.lit(1)))
+    assert Scaling.fit(train) == Scaling((1.0,) * 12, (1.0,) * 12)
+
+
+def test_training_on_all_snapshots_keeps_each_customer_in_one_split(spark, data_dir):
+    lake, space = Lake.scratch(spark), SearchSpace(trials=1, n_estimators=(3, 3))
+    backfill(Silver.from_extracts(spark, data_dir), lake.feature_store, BACKFILL_DATES)
+    scores = train_churn_models(lake, RUN_DATE, space, all_snapshots=True).scores()
+    table = scores.toPandas()
+    assert len(table) == 4000
+    assert table.groupby("customer_id", dropna=False).split.nunique().max() == 1
+    for _, one_class in table.groupby(LABEL):
+        for split, share in {"train": 0.7, "val": 0.15, "test": 0.15}.items():
+            assert abs(sum(one_class.split == split) - share * len(one_class)) <= 10
+    test = table[table.split == "test"]
+    assert auc(test[LABEL], test.baseline_probability) >= 0.95
+    assert auc(test[LABEL], test.churn_probability) >= 0.95
+    assert rows_of(lake.predictions.read(), "customer_id", "feature_date", "actual_value") == (
+        rows_of(scores.where(IS_TEST), "customer_id", "feature_date", LABEL)
+    )
+
+
 def test_a_run_records_its_parameters_and_held_out_metrics(boosted):
     records = boosted.run.read("metrics").collect()
     assert sorted(record.split for record in records) == ["test", "val"]
-    assert records[0].parameters == {name: str(v) for name, v in asdict(SMALL_TREES).items()}
+    settings = asdict(SMALL_TREES) | asdict(Fitting())
+    assert records[0].parameters == {name: str(value) for name, value in settings.items()}
     assert min(record.auc_roc for record in records) > 0.75
 
 
@@ -238,6 +297,28 @@ def test_only_a_perfect_score_ends_the_search(spark, rows, monkeypatch, scores,
     assert rows_of(trials, "trial", "val_f1", "is_best") == expected
 
 
+def test_a_stopped_search_repeats_only_unfinished_trials(spark, tmp_path, monkeypatch):
+    space, fitted = SearchSpace(trials=4), []
+    candidates = space.candidates()
+    scores = dict(zip(candidates[:3], [0.1, 1 / 3, 0.2], strict=True))
+    monkeypatch.setattr(search, "fit_boosted_trees", lambda train, params, seed: params)
+    monkeypatch.setattr(search, "score", lambda params, val: fitted.append(params) or params)
+    monkeypatch.setattr(search, "as_predictions", lambda params: params)
+    monkeypatch.setattr(search, "f1_score", scores.__getitem__)
+
+    def run(train):
+        fitted.clear()
+        return search.search_parameters(train, spark.range(3), space, progress_folder=str(tmp_path))
+
+    with pytest.raises(KeyError):
+        run(spark.range(9))
+    scores[candidates[3]] = 0.3
+    assert run(spark.range(9)).scores == [0.1, 1 / 3, 0.2, 0.3]
+    assert fitted == candidates[3:]
+    run(spark.range(10))
+    assert set(fitted) == set(candidates)
+
+
 def test_the_refit_reproduces_the_best_trial(spark, rows):
     space = SearchSpace(trials=3, n_estimators=(2, 4), max_depth=(1, 4))
     run = training.train_boosted_trees(rows, Lake.scratch(spark).models, "run", space).run

@@ -6,14 +6,18 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from cartlake.bronze.store import batch_id_at
+from cartlake.churn.dataset import Fitting
 from cartlake.features.job import backfill
 from cartlake.lake import Lake
+from cartlake.monitoring.drift import METHODS
 from cartlake.monitoring.job import retrain_on_drift
 from cartlake.plans.daily import STORING_PHASES, DailyRun, stored_row_counts
 from cartlake.profiling.study import Study
 from cartlake.serving.views import refresh_dashboard, register_views
 from cartlake.session import build_session
+from cartlake.silver.feeds import transform_feeds
 from cartlake.silver.gate import QualityGateError
+from cartlake.silver.integrity import audit_references
 from cartlake.silver.tables import Silver
 from cartlake.sources.live import LiveSources
 from cartlake.sources.tables import ParquetSources, Sources
@@ -59,10 +63,23 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--feature-date", type=date.fromisoformat, help="default: the run's date")
     run.add_argument("--only", choices=STORING_PHASES, help="run just this phase")
     run.add_argument("--strict", action="store_true", help="stop if a quality gate fails")
+    run.add_argument(
+        "--full-extracts",
+        action=argparse.BooleanOptionalAction,
+        help="every batch repeats its whole table, so keep each key's current row "
+        "(default: only with --drop-folder, which copies the databases in full)",
+    )
+    run.add_argument("--all-snapshots", action="store_true", help="train on every feature date")
+    retrain = command("retrain", _retrain)
+    for options in (run, retrain):
+        options.add_argument("--drift-method", choices=METHODS, default=METHODS[0])
+        options.add_argument("--fit-partitions", type=int, default=Fitting.fit_partitions)
+        options.add_argument("--max-fit-rows", type=int, default=Fitting.max_fit_rows)
     past = command("backfill", _backfill)
     past.add_argument("dates", nargs="+", type=date.fromisoformat)
     past.add_argument("--only-missing", action="store_true", help="skip the dates already stored")
-    command("retrain", _retrain)
+    command("feeds", _feeds)
+    command("orphans", _orphans, reads_sources=True)
     command("explore", _explore, reads_sources=True)
     command("dashboard", _dashboard)
     command("sql", _sql).add_argument("statement")
@@ -76,9 +93,11 @@ def _run(lake: Lake, args: argparse.Namespace) -> None:
         lake,
         args.run_time,
         args.feature_date or args.run_time.date(),
-        # Live sources are copied in full on every run.
-        drop_redelivered=args.drop_folder is not None,
+        full_extracts=bool(args.drop_folder) if args.full_extracts is None else args.full_extracts,
         strict=args.strict,
+        all_snapshots=args.all_snapshots,
+        fitting=Fitting(args.fit_partitions, args.max_fit_rows),
+        drift_method=args.drift_method,
     )
     if args.only:
         getattr(daily, args.only)()
@@ -94,7 +113,19 @@ def _backfill(lake: Lake, args: argparse.Namespace) -> None:
 
 def _retrain(lake: Lake, args: argparse.Namespace) -> None:
     """Retrain the churn model if the features have drifted."""
-    retrain_on_drift(lake, args.run_time.date()).show()
+    fitting = Fitting(args.fit_partitions, args.max_fit_rows)
+    retrain_on_drift(lake, args.run_time.date(), method=args.drift_method, fitting=fitting).show()
+
+
+def _feeds(lake: Lake, args: argparse.Namespace) -> None:
+    """Clean the catalogue, promotions, weekly sales and reviews into silver."""
+    transform_feeds(lake.bronze, lake.silver, args.run_time).show(truncate=False)
+
+
+def _orphans(lake: Lake, args: argparse.Namespace) -> None:
+    """Store and count the rows that refer to something that was never delivered."""
+    orphans = lake.reports.table("orphans")
+    audit_references(_sources(lake, args), orphans, args.run_time.date()).show(truncate=False)
 
 
 def _explore(lake: Lake, args: argparse.Namespace) -> None:

@@ -12,6 +12,7 @@ from cartlake.operators.ranking import with_running_totals
 
 DRIFT_THRESHOLD = 0.2
 RETRAIN_SHARE = 0.3
+METHODS = ("psi", "distance")
 
 _TOO_FEW_VALUES = 10
 _EMPTY_BIN_SHARE = 1e-6
@@ -76,15 +77,32 @@ def distances(windows: DriftWindows, features: Sequence[str] = FEATURES) -> Data
     )
 
 
+def drift_scores(windows: DriftWindows, method: str = "psi") -> DataFrame:
+    """One ``score`` per feature by one of the ``METHODS``, and the ``drift_method`` behind it.
+
+    A ``distance`` is Jensen-Shannon's for a feature with few values, and otherwise Wasserstein's.
+    """
+    if method not in METHODS:
+        raise ValueError(f"Expected a drift method among {METHODS}")
+    if method == "psi":
+        return population_stability(windows).selectExpr("feature", "psi score", "'psi' drift_method")
+    return distances(windows).selectExpr(
+        "feature",
+        "coalesce(js_distance, wasserstein_scaled) AS score",
+        "nvl2(js_distance, 'js_distance', 'wasserstein_scaled') AS drift_method",
+    )
+
+
 def alert(
     scores: DataFrame,
+    score: str = "psi",
     feature_count: int = len(FEATURES),
     threshold: float = DRIFT_THRESHOLD,
     retrain_share: float = RETRAIN_SHARE,
 ) -> DataFrame:
-    """One row: the features whose ``psi`` is too high, worst first, and whether to retrain."""
-    worst_first = "sort_array(collect_list(struct(-psi, feature))).feature"
-    drifted = scores.where(F.col("psi") > threshold).selectExpr(
+    """One row: the features whose ``score`` is too high, worst first, and whether to retrain."""
+    worst_first = f"sort_array(collect_list(struct(-{score}, feature))).feature"
+    drifted = scores.where(F.col(score) > threshold).selectExpr(
         f"{worst_first} AS drifted_features",
         "int(count(*)) AS drifted_count",
         f"count(*) / {feature_count} AS drift_share",

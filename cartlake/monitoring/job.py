@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlake.churn.boosting import BoostingParams
-from cartlake.churn.dataset import prepare
+from cartlake.churn.dataset import Fitting, prepare
 from cartlake.churn.training import train_boosted_trees
 from cartlake.defaults import MODEL_VERSION
 from cartlake.features.job import CREATED
@@ -31,16 +31,18 @@ def monitor(
     evaluation_date: date,
     earlier_predictions: DataFrame | None = None,
     model_version: str = MODEL_VERSION,
+    method: str = "psi",
 ) -> Row:
     """Write the day's drift scores and model metrics to the metric store, and return the alert.
 
-    Features are required. Predictions, stored or from ``earlier_predictions``, are optional.
+    ``method`` chooses the ``drift.drift_scores``. Features are required. Predictions, stored or
+    from ``earlier_predictions``, are optional.
     """
     history = lake.feature_store.history()
 
     def measure_drift() -> tuple[DriftWindows, DataFrame]:
         windows = DriftWindows.by_share(history)
-        return windows, materialize(drift.population_stability(windows))
+        return windows, materialize(drift.drift_scores(windows, method))
 
     def measure_model() -> DataFrame:
         return classification_metrics(_all_predictions(lake, earlier_predictions))
@@ -49,7 +51,9 @@ def monitor(
     model_rows = long_form(quality, MODEL_METRICS).selectExpr(
         "measure AS metric_name", "value AS metric_value", "double(NULL) AS feature_drift_score"
     )
-    drift_rows = scores.selectExpr("'drift_' || feature metric_name", "psi feature_drift_score")
+    drift_rows = scores.selectExpr(
+        "'drift_' || feature AS metric_name", "score AS feature_drift_score", "drift_method"
+    )
     metrics = union_all(
         [
             model_rows.withColumns(_window_columns(windows.current)),
@@ -59,25 +63,31 @@ def monitor(
     stamps = {"model_version": F.lit(model_version), CREATED: F.current_timestamp()}
     lake.metric_store.write(metrics.withColumns(stamps), evaluation_date)
 
-    alert = drift.alert(scores).first()
+    alert = drift.alert(scores, "score").first()
     level = logging.WARNING if alert.should_retrain else logging.INFO
     log.log(level, "Drifted: %s; retrain: %s", alert.drifted_features, alert.should_retrain)
     return alert
 
 
-def retrain_on_drift(lake: Lake, evaluation_date: date, alert: Row | None = None) -> DataFrame:
+def retrain_on_drift(
+    lake: Lake,
+    evaluation_date: date,
+    alert: Row | None = None,
+    method: str = "psi",
+    fitting: Fitting = Fitting(),
+) -> DataFrame:
     """Fit a new model on the latest features if the alert asks for one, and record the decision.
 
     Without the ``alert`` of a monitoring run, drift is measured first. Earlier models are kept.
     """
     if alert is None:
         windows = DriftWindows.by_share(lake.feature_store.history())
-        alert = drift.alert(drift.population_stability(windows)).first()
+        alert = drift.alert(drift.drift_scores(windows, method), "score").first()
     snapshot_rows = test_auc = None
     if alert.should_retrain:
         snapshot = lake.feature_store.read()
-        run_id = f"{evaluation_date}-drift"
-        run = train_boosted_trees(prepare(snapshot), lake.models, run_id, BoostingParams()).run
+        rows, run_id = prepare(snapshot), f"{evaluation_date}-drift"
+        run = train_boosted_trees(rows, lake.models, run_id, BoostingParams(), fitting).run
         test = run.read("metrics").where("split = 'test'").first()
         snapshot_rows, test_auc = snapshot.count(), test and test.auc_roc
     decision = (alert.drifted_count, alert.should_retrain, snapshot_rows, test_auc)

@@ -1,9 +1,10 @@
 """Named queries about feature drift and prediction quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.defaults import BACKFILL_DATES, RUN_DATE
-from cartlake.features.customer import customer_features, customer_profile
+from cartlake.features.customer import customer_features
 from cartlake.features.job import backfill
 from cartlake.lake import Lake
 from cartlake.monitoring import drift, predictions
@@ -16,9 +17,7 @@ from cartlake.sources.tables import ParquetSources
 
 def drift_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which feature rows form the older 70 percent, and which the recent rest."""
-    customers = Silver.from_extracts(spark, data_dir)["customers"]
-    keys = customer_profile(customers, BACKFILL_DATES).select("customer_id", "feature_date")
-    return DriftWindows.by_share(materialize(keys)).assignments()
+    return _windows(spark, data_dir).assignments()
 
 
 def drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +58,24 @@ def drift_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift_distance_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with distances as drift scores, and with what the alert makes of them."""
+    lake = _backfilled_lake(spark, data_dir)
+    alert = monitor(lake, RUN_DATE, _prediction_log(spark, data_dir), method="distance")
+    return lake.metric_store.read(RUN_DATE).select(
+        "metric_name",
+        "model_version",
+        "evaluation_date",
+        "metric_value",
+        "feature_drift_score",
+        "drift_method",
+        "data_window_start",
+        "data_window_end",
+        (F.col("feature_drift_score") > drift.DRIFT_THRESHOLD).alias("is_drifted"),
+        F.lit(alert.should_retrain).alias("should_retrain"),
+    )
+
+
 def drift_triggered_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain the churn model if the features have drifted, and show the recorded decision."""
     return retrain_on_drift(_backfilled_lake(spark, data_dir), RUN_DATE)

@@ -17,7 +17,7 @@ from cartlake.monitoring.predictions import classification_metrics
 from cartlake.monitoring.windows import DriftWindows
 from cartlake.runtime import small_frame
 from cartlake.storage.folders import MissingTableError, matching_paths
-from tests.helpers import rows_of, silver_of
+from tests.helpers import rows_of, silver_of, write_sources
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 PREDICTIONS = "g string, actual_value int, predicted_value int, confidence_score double"
@@ -119,3 +119,22 @@ def test_recent_drift_is_zero_for_a_feature_that_never_changes(spark, tiny_dir):
     scores = dict(rows_of(queries.drift_since_previous_snapshot(spark, tiny_dir)))
     assert len(scores) == 12
     assert scores["customer_segment_encoded"] == 0 < scores["days_since_signup"]
+
+
+def test_recent_drift_runs_from_the_previous_snapshot_to_the_latest(spark, tmp_path):
+    customers = [{"customer_id": str(n)} for n in range(20)]
+    orders = [
+        {**customer, "order_id": "o", "order_date": day, "total_amount": "6000"}
+        for day, buyers in (("2024-08-01", customers[:5]), ("2024-11-01", customers[5:10]))
+        for customer in buyers
+    ]
+    folder = write_sources(tmp_path, shop_customers=customers, shop_orders=orders)
+    scores = dict(rows_of(queries.drift_since_previous_snapshot(spark, folder)))
+    # The share of high-value customers is 0 until June, a quarter in September, a half in December.
+    assert scores["is_high_value"] == round(0.25 * math.log(2) + 0.25 * math.log(1.5), 4)
+
+
+def test_equal_windows_are_no_distance_apart(steady_lake):
+    assert not monitor(steady_lake, RUN_DATE, method="distance").should_retrain
+    stored = rows_of(steady_lake.metric_store.read(), "drift_method", "feature_drift_score")
+    assert stored == [("js_distance", 0.0)] * 12

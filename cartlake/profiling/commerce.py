@@ -56,7 +56,9 @@ def amount_and_repeat_correlation(orders: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(amounts), 0) AS pair_count"),
         ((repeat_mean - single_mean) * F.sqrt(share * (1 - share))).alias("spread"),
     )
-    deviation = orders.agg(F.stddev_pop("total_amount")).scalar()
+    # Rounding leaves the deviation of equal amounts a little above 0.
+    varies = F.min("total_amount") < F.max("total_amount")
+    deviation = orders.agg(F.when(varies, F.stddev_pop("total_amount"))).scalar()
     return totals.select("pair_count", F.try_divide("spread", deviation).alias("correlation"))
 
 

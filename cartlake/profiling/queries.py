@@ -125,7 +125,7 @@ def approx_amount_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated orders and active customers per month and overall, from stored sketches."""
-    store = BatchTable(spark, scratch_folder(spark, "activity"), "month")
+    store = BatchTable(spark, scratch_folder(spark, "activity"))
     sketches.summarise_months(Silver.from_extracts(spark, data_dir)["orders"], store)
     return sketches.monthly_activity(store).unionByName(sketches.activity_between(store, "all"))
 

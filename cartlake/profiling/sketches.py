@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import iso_month
@@ -14,7 +14,7 @@ from cartlake.storage.batches import BatchTable
 # HyperLogLog with 2^14 registers errs by about 0.8%. Values are hashed first, because the sketch
 # accepts few types and would ignore empty text.
 _SKETCH = "hll_sketch_agg(if({0} IS NULL, NULL, xxhash64({0})), 14)"
-_MONTHLY_SUMMARY = "order_rows bigint, orders binary, customers binary, month string"
+_SUMMARY = "month string, order_rows bigint, orders binary, customers binary, batch_id string"
 
 
 def column_cardinality(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,42 +39,38 @@ def percentiles(
 
 
 def summarise_months(orders: DataFrame, store: BatchTable) -> None:
-    """Store, for each month in ``orders``, sketches of its sales' order and customer ids."""
+    """Store sketches of the sales' order and customer ids for each delivered batch and month.
+
+    A late batch so adds to its months, while a batch that is summarised again replaces itself.
+    """
     summaries = (
         active_orders(orders)
-        .groupBy(iso_month(F.col("order_date")).alias(store.batch_column))
+        .groupBy(iso_month(F.col("order_date")).alias("month"), "batch_id")
         .agg(
             F.expr("count(*) AS order_rows"),
             F.expr(_SKETCH.format("order_id")).alias("orders"),
             F.expr(_SKETCH.format("customer_id")).alias("customers"),
         )
     )
-    store.write_batches(summaries.dropna(subset=[store.batch_column]))
+    store.write_batches(summaries.dropna(subset=["month"]))
 
 
 def monthly_activity(store: BatchTable) -> DataFrame:
     """Estimated orders and active customers of each stored month."""
-    return _estimate(store.read(_MONTHLY_SUMMARY).withColumnRenamed("month", "period"))
+    return _estimate(store.read(_SUMMARY).groupBy(F.col("month").alias("period")))
 
 
 def activity_between(
     store: BatchTable, period: str, first_month: str = "0001-01", last_month: str = "9999-12"
 ) -> DataFrame:
     """The same for a range of months, from their summaries alone; an id counts once."""
-    months = store.read(_MONTHLY_SUMMARY).where(F.col("month").between(first_month, last_month))
-    merged = months.select(
-        F.lit(period).alias("period"),
-        F.expr("coalesce(sum(order_rows), 0) AS order_rows"),
-        F.hll_union_agg("orders").alias("orders"),
-        F.hll_union_agg("customers").alias("customers"),
-    )
-    return _estimate(merged)
+    months = store.read(_SUMMARY).where(F.col("month").between(first_month, last_month))
+    return _estimate(months.groupBy()).select(F.lit(period).alias("period"), "*")
 
 
-def _estimate(summaries: DataFrame) -> DataFrame:
-    return summaries.selectExpr(
-        "period",
-        "order_rows",
-        "hll_sketch_estimate(orders) AS approx_orders",
-        "hll_sketch_estimate(customers) AS approx_customers",
+def _estimate(summaries: GroupedData) -> DataFrame:
+    return summaries.agg(
+        F.expr("coalesce(sum(order_rows), 0) AS order_rows"),
+        F.expr("hll_sketch_estimate(hll_union_agg(orders)) AS approx_orders"),
+        F.expr("hll_sketch_estimate(hll_union_agg(customers)) AS approx_customers"),
     )

@@ -70,14 +70,31 @@ def test_monthly_activity_is_close_to_the_exact_counts(spark, data_dir):
 
 
 def test_months_stored_at_different_times_combine(spark, tmp_path):
-    store = BatchTable(spark, str(tmp_path), "month")
+    store = BatchTable(spark, str(tmp_path))
     for month in ("01", "02", "04"):
         order = {"order_id": month, "customer_id": "same", "order_date": f"2024-{month}-09"}
-        sketches.summarise_months(silver_of(spark, orders=[order])["orders"], store)
+        delivered = {**order, "batch_id": month}
+        sketches.summarise_months(silver_of(spark, orders=[delivered])["orders"], store)
     quarter = sketches.activity_between(store, "Q1", "2024-01", "2024-03")
     assert rows_of(quarter) == [("Q1", 2, 2, 1)]
 
 
+def test_a_late_extract_adds_to_its_month_and_a_repeated_one_does_not(spark, tmp_path):
+    store = BatchTable(spark, str(tmp_path))
+    for batch in ("november", "december", "december"):
+        order = {"order_id": batch, "customer_id": "c", "order_date": "2024-11-09"}
+        delivered = {**order, "batch_id": batch}
+        sketches.summarise_months(silver_of(spark, orders=[delivered])["orders"], store)
+    assert rows_of(sketches.monthly_activity(store)) == [("2024-11", 2, 2, 1)]
+
+
+def test_equal_amounts_in_several_partitions_have_no_correlation(spark):
+    orders = spark.range(44, numPartitions=4).selectExpr(
+        "string(id) AS order_id", "string(least(id, 5)) AS customer_id", "0.1d AS total_amount"
+    )
+    assert rows_of(commerce.amount_and_repeat_correlation(orders)) == [(44, None)]
+
+
 @pytest.mark.parametrize(
     "orders",
     [[], [("a", "5")], [("a", "5"), ("b", "6")], [("a", "0.1"), ("a", "0.1"), ("b", "0.1")]],

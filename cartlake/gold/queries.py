@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.bronze import feeds
 from cartlake.defaults import RUN_DATE
 from cartlake.gold import crosschecks, kpis
+from cartlake.gold.funnel import conversion_funnel
 from cartlake.gold.incremental import DailyGmvLedger, gmv_facts
 from cartlake.gold.job import KPI_INPUTS, publish_kpis, published_figures
 from cartlake.lake import Lake
@@ -77,6 +78,11 @@ def gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosschecks.reconcile_gmv(silver["orders"], silver["order_items"])
 
 
+def session_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many sessions get from a view through click, cart and checkout to a purchase."""
+    return conversion_funnel(Silver.from_extracts(spark, data_dir)["clickstream_events"])
+
+
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per promotion, and its use outside its dates."""
     promotions = ParquetSources(spark, data_dir).table("promotions")

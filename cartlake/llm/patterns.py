@@ -21,19 +21,16 @@ def plan_packing(histogram: np.ndarray) -> Plan:
     """How many sequences to fill with each pattern of lengths, so that all pieces have a place.
 
     ``histogram[n]`` counts the pieces of length n, up to the capacity. Repeat counts of the
-    patterns that fill a sequence exactly are fitted to it and rounded, never using more pieces
-    than there are. What is left over is packed by best fit, longest first.
+    patterns that fill a sequence exactly are fitted to it and rounded down, never using more
+    pieces than there are. What is left over is packed by best fit, longest first.
+
+    Errors are counted once in pieces and once in tokens, which does better where short pieces
+    are scarce, and the plan with fewer sequences is taken.
     """
-    patterns = exact_patterns(histogram)
-    repeats = fit_repeats(patterns, histogram)
-    plan, left = Counter(), histogram.astype(np.int64)
-    for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats >= 0.5)]:
-        lengths = tuple(int(length) for length in patterns[index] if length)
-        available = min(left[length] // n for length, n in Counter(lengths).items())
-        if used := int(min(round(repeats[index]), available)):
-            plan[lengths] = used
-            np.subtract.at(left, list(lengths), used)
-    return plan + best_fit(left)
+    patterns, lengths = exact_patterns(histogram), np.arange(len(histogram))
+    weightings = (np.sign(lengths), lengths / lengths[-1])
+    plans = [_round(patterns, fit_repeats(patterns, histogram, w), histogram) for w in weightings]
+    return min(plans, key=Counter.total)
 
 
 def exact_patterns(histogram: np.ndarray) -> np.ndarray:
@@ -49,22 +46,24 @@ def exact_patterns(histogram: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Non-negative least squares: the repeats whose pieces come closest to the histogram.
 
-    The problem is solved on a small working set of patterns, which then loses those at zero and
-    gains the most promising one for each longest length, until no pattern would lower the error.
-    This keeps the solution sparse, so that rounding changes little.
+    ``weights`` gives each length's share in the squared error, and must be 0 for length 0. The
+    problem is solved on a small working set of patterns, which then loses those at zero and gains
+    the most promising one for each longest length, until no pattern would lower the error. This
+    keeps the solution sparse, so that rounding changes little.
     """
     repeats, working = np.zeros(len(patterns)), np.zeros(0, np.int64)
     for _ in range(_MAX_EXTENSIONS):
-        gains = _unplaced(patterns[working], repeats[working], histogram)[patterns].sum(axis=1)
+        unplaced = _unplaced(patterns[working], repeats[working], histogram)
+        gains = (weights * unplaced)[patterns].sum(axis=1)
         useful = np.flatnonzero(gains > _TOLERANCE)
         if not len(useful):
             break
         useful = useful[np.lexsort((-gains[useful], patterns[useful, 0]))]
         working = np.union1d(working, useful[run_starts(patterns[useful, 0])])
-        repeats[working] = _descend(patterns[working], repeats[working], histogram)
+        repeats[working] = _descend(patterns[working], repeats[working], histogram, weights)
         working = working[repeats[working] > 0]
     return repeats
 
@@ -91,20 +90,29 @@ def best_fit(histogram: np.ndarray) -> Plan:
     return plan
 
 
+def _round(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> Plan:
+    plan, left = Counter(), histogram.astype(np.int64)
+    whole = np.floor(repeats + 2 * _TOLERANCE)
+    for index in np.lexsort((-whole, -patterns[:, 0], whole == 0))[: np.count_nonzero(whole)]:
+        lengths = tuple(int(length) for length in patterns[index] if length)
+        available = min(left[length] // n for length, n in Counter(lengths).items())
+        plan[lengths] = used = int(min(whole[index], available))
+        np.subtract.at(left, list(lengths), used)
+    return plan + best_fit(left)
+
+
 def _unplaced(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
-    residual = histogram - np.bincount(patterns.ravel(), np.repeat(repeats, 3), len(histogram))
-    residual[0] = 0
-    return residual
+    return histogram - np.bincount(patterns.ravel(), np.repeat(repeats, 3), len(histogram))
 
 
-def _descend(patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+def _descend(
+    patterns: np.ndarray, repeats: np.ndarray, histogram: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
     """Accelerated projected gradient steps, each pattern's scaled by how much it is contested."""
-    uses = np.bincount(patterns.ravel())
-    uses[0] = 0
-    steps = 1 / uses[patterns].sum(axis=1)
+    steps = 1 / (weights * np.bincount(patterns.ravel(), minlength=len(weights)))[patterns].sum(1)
     ahead = repeats
     for n in range(_STEPS_PER_EXTENSION):
-        gains = _unplaced(patterns, ahead, histogram)[patterns.T].sum(axis=0)
+        gains = (weights * _unplaced(patterns, ahead, histogram))[patterns.T].sum(axis=0)
         previous, repeats = repeats, np.maximum(ahead + steps * gains, 0)
         ahead = repeats + n / (n + 3) * (repeats - previous)
     return repeats

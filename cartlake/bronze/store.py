@@ -11,9 +11,9 @@ from cartlake.storage.batches import BatchTable
 
 BATCH_ID = "_batch_id"
 FILE_NAME = "_file_name"
+LINEAGE = ("_source_system", "_ingest_ts", "_ingest_date", BATCH_ID, FILE_NAME)
 # In silver, the number of bronze rows that a row of full extracts stands for.
 DELIVERIES = "_deliveries"
-LINEAGE = ("_source_system", "_ingest_ts", "_ingest_date", BATCH_ID, FILE_NAME, DELIVERIES)
 
 
 def batch_id_at(run_time: datetime) -> str:
@@ -41,7 +41,7 @@ def extract_with_lineage(extract: DataFrame, source_system: str) -> DataFrame:
 
 def without_lineage(rows: DataFrame) -> DataFrame:
     """Only the business columns."""
-    return rows.drop(*LINEAGE)
+    return rows.drop(*LINEAGE, DELIVERIES)
 
 
 @dataclass(frozen=True)

@@ -26,7 +26,8 @@ class Scaling:
         """Measure the training rows, and only them."""
         # Rounding leaves the deviation of equal values a little above 0, and their mean off too.
         statistics = [
-            f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(nvl(min({x}), 0), 1d))"
+            f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), "
+            f"array(nvl(min({x}), 0), 1d))"
             for x in FEATURES
         ]
         return cls(*zip(*train.selectExpr(*statistics).first(), strict=True))

@@ -34,7 +34,8 @@ def conversion_funnel(events: DataFrame, steps: Sequence[str] = STEPS) -> DataFr
     reached = sessions.where("since IS NOT NULL").select("session_id", "session_date", "since")
     tallies = [sessions.selectExpr("*", "1 AS reached_0", "has_1 AS reached_1")]
     for n in numbers[1:]:
-        later = hot.join(used.where(f"step = {n}"), reached, spread_by="time").where("time >= since")
+        paired = hot.join(used.where(f"step = {n}"), reached, spread_by="time")
+        later = paired.where("time >= since")
         reached = materialize(
             later.groupBy("session_id", "session_date").agg(F.min("time").alias("since"))
         )

@@ -85,7 +85,8 @@ def drift_scores(windows: DriftWindows, method: str = "psi") -> DataFrame:
     if method not in METHODS:
         raise ValueError(f"Expected a drift method among {METHODS}")
     if method == "psi":
-        return population_stability(windows).selectExpr("feature", "psi score", "'psi' drift_method")
+        scores = population_stability(windows)
+        return scores.selectExpr("feature", "psi AS score", "'psi' AS drift_method")
     return distances(windows).selectExpr(
         "feature",
         "coalesce(js_distance, wasserstein_scaled) AS score",

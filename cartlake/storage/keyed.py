@@ -52,8 +52,8 @@ class KeyedTable:
         return rows.groupBy(*self.keys).agg(winner).select("_winner.*")
 
     def _log(self) -> SortedLog:
-        schema = f"{self.schema}, _batch string"
-        return SortedLog(self.spark, self.path, schema, self.keys, self._winners, self.compact_every)
+        schema, fan_in = f"{self.schema}, _batch string", self.compact_every
+        return SortedLog(self.spark, self.path, schema, self.keys, self._winners, fan_in)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

@@ -101,7 +101,11 @@ def test_the_sample_feed_log_counts_the_rows_of_each_parser(spark, data_dir):
 
 def test_files_are_landed_from_a_real_drop_folder(spark, tmp_path):
     landing = FeedLanding(Lake.scratch(spark).bronze)
-    files = {"returns/a +1.json": "[{}]", "clickstream/0.json": "", "product_catalogue/b.csv": "p\nq"}
+    files = {
+        "returns/a +1.json": "[{}]",
+        "product_catalogue/b.csv": "p\nq",
+        "clickstream/0.json": "",
+    }
     for path, text in files.items():
         (tmp_path / path).parent.mkdir()
         (tmp_path / path).write_text(text)

@@ -122,7 +122,8 @@ def test_gmv_reconciliation(run):
         ("c", "soon", None, "new"),
     )
     items = table(
-        "order_id quantity unit_price", ("a", 2, 3.0), ("a", None, 8.0), ("b", 1, 1.0), (None, 1, 1.0)
+        "order_id quantity unit_price",
+        *[("a", 2, 3.0), ("a", None, 8.0), ("b", 1, 1.0), (None, 1, 1.0)],
     )
     assert run(gold.gmv_reconciliation, shop_orders=orders, order_items=items) == [
         ("2024-05", 24.0, 12.0, 2.0, 1),
@@ -171,9 +172,9 @@ def test_prediction_bias_by_segment(run):
         *[("a", 1, None, 0.8), ("a", 2, 0, 0.8), ("a", 1, 0, math.nan)],
         *[("b", 0, 1, 0.2), ("unknown", 1, 1, 0.7), (None, 0, 1, 0.3)],
     )
-    stamped = [{**row, "model_version": "v", "prediction_date": date(2024, 5, 15)} for row in logged]
+    log = [{**row, "model_version": "v", "prediction_date": date(2024, 5, 15)} for row in logged]
     assert_same_rows(
-        run(monitoring.prediction_bias_by_segment, shop_customers=customers, prediction_log=stamped),
+        run(monitoring.prediction_bias_by_segment, shop_customers=customers, prediction_log=log),
         [("v", "premium", 4, 3 / 4, 1 / 4, 2 / 3), ("v", None, 3, 1 / 3, 1.0, None)],
     )
 

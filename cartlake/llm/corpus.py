@@ -20,11 +20,10 @@ def texts(spark: SparkSession, folder: str) -> DataFrame:
     return spread_over_cores(table(spark, folder, "documents").select("doc_id", "text"), "doc_id")
 
 
-def training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``text``, ``quality`` and ``toxic`` of the labelled documents that are not held out."""
-    labels = table(spark, folder, "labels").select("doc_id", "quality", "toxic")
-    documents = table(spark, folder, "documents").select("doc_id", "text")
-    return documents.join(labels.where(~in_fold(CLASSIFIER_FOLD)), "doc_id").drop("doc_id")
+def training_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The documents, and those of their labels that are not held out."""
+    labels = table(spark, folder, "labels").where(~in_fold(CLASSIFIER_FOLD))
+    return table(spark, folder, "documents"), labels
 
 
 def in_fold(fold: int, key: str = "doc_id") -> Column:

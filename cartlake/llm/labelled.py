@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.expressions import text_or_empty
-from cartlake.runtime import materialize, union_all
+from cartlake.runtime import union_all
+
+
+@dataclass(frozen=True)
+class SampleBounds:
+    """A classifier is fitted on at most ``rows_per_class`` labelled documents of each label.
+
+    Those beyond ``max_bytes`` are passed over, so that the two bounds limit the sample's memory.
+    """
+
+    rows_per_class: int = 2000
+    max_bytes: int = 20_000
 
 
 @dataclass(frozen=True)
@@ -21,25 +32,24 @@ class LabelledSample:
 
 
 def labelled_sample(
-    rows: DataFrame, label: str, text: str, rows_per_class: int, max_chars: int
+    docs: DataFrame, labels: DataFrame, label: str, bounds: SampleBounds, key: str, text: str
 ) -> LabelledSample:
-    """Up to ``rows_per_class`` distinct, whole texts for each of the labels 0 and 1.
+    """The distinct, whole texts of the documents that ``bounds`` admits for the labels 0 and 1.
 
-    Texts beyond ``max_chars`` are passed over, so that the two bounds limit the sample's memory.
-    Those with the lowest hashes are taken, whatever the order or layout of the rows, and copies
-    count once. Rows with any other label, or none, are ignored.
+    The keys with the lowest hashes are chosen from ``labels`` alone, whatever its order or layout,
+    and sent to the texts, so the corpus is scanned once and never shuffled. Null keys and any other
+    labels are ignored.
     """
-    usable = (
-        rows.select(F.col(label).try_cast("int").alias("label"), text_or_empty(text).alias("text"))
-        .where(F.col("label").isin(0, 1) & (F.length("text") <= max_chars))
-        .withColumn("draw", F.xxhash64("label", "text"))
+    usable = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label"))
+    by_class = [usable.where(f"key IS NOT NULL AND label = {n}") for n in (0, 1)]
+    chosen = union_all(
+        rows.orderBy(F.xxhash64("key"), "key").limit(bounds.rows_per_class) for rows in by_class
     )
-    draws = materialize(usable.select("label", "draw").distinct())
-    totals = dict(draws.groupBy("label").count().collect())
-    lowest = [draws.where(f"label = {n}").orderBy("draw").limit(rows_per_class) for n in (0, 1)]
-    chosen = usable.join(F.broadcast(union_all(lowest)), ["label", "draw"], "left_semi")
-    sample = chosen.distinct().toArrow().sort_by("draw")
-    labels = sample["label"].to_numpy()
-    sizes = np.array([totals.get(0, 0), totals.get(1, 0)])
-    weights = sizes[labels] / np.bincount(labels, minlength=2)[labels]
-    return LabelledSample(sample["text"].combine_chunks(), labels, weights)
+    texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+    found = texts.join(F.broadcast(chosen), "key").where(F.octet_length("text") <= bounds.max_bytes)
+    sample = found.select("text", "label").distinct().toArrow()
+    sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
+    totals = np.array(usable.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
+    classes = sample["label"].to_numpy()
+    weights = totals[classes] / np.bincount(classes, minlength=2)[classes]
+    return LabelledSample(sample["text"].combine_chunks(), classes, weights)

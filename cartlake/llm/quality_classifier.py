@@ -22,7 +22,7 @@ from cartlake.llm.blocks import (
     reduce_segments,
 )
 from cartlake.llm.expressions import text_or_empty
-from cartlake.llm.labelled import LabelledSample, labelled_sample
+from cartlake.llm.labelled import LabelledSample, SampleBounds, labelled_sample
 
 QUALITY_THRESHOLD = 0.3
 
@@ -34,14 +34,13 @@ _REPEATED_WORD = 0
 
 @dataclass(frozen=True)
 class QualityTraining:
-    """The model's size, its training, and the bounds of its ``labelled_sample``."""
+    """The model's size, its training, and the bounds of its labelled sample."""
 
     buckets: int = 1 << 19
     dimensions: int = 8
     epochs: int = 12
     learning_rate: float = 4.0
-    rows_per_class: int = 2000
-    max_chars: int = 20_000
+    sample: SampleBounds = SampleBounds()
     seed: int = 42
 
 
@@ -148,13 +147,15 @@ class QualityClassifier:
 
 
 def train_quality_classifier(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     label: str = "quality",
-    text: str = "text",
     training: QualityTraining = QualityTraining(),
+    key: str = "doc_id",
+    text: str = "text",
 ) -> QualityClassifier:
-    """Fit on at most ``training.rows_per_class`` texts of each label; with none, all score 0.5."""
-    sample = labelled_sample(labelled, label, text, training.rows_per_class, training.max_chars)
+    """Fit on a sample of the documents that ``labels`` marks 0 or 1; with none, all score 0.5."""
+    sample = labelled_sample(docs, labels, label, training.sample, key, text)
     return QualityClassifier.fit(sample, training)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import bpe, packing, quality_rules
-from cartlake.llm.corpus import CLASSIFIER_FOLD, in_fold, table, texts, training_labels
+from cartlake.llm.corpus import CLASSIFIER_FOLD, in_fold, table, texts, training_tables
 from cartlake.llm.language_model import train_and_score
 from cartlake.llm.license_rules import BASE_RULES, RULES
 from cartlake.llm.licenses import scan_licenses
@@ -47,13 +47,13 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be good, learned from the labels outside one fifth."""
-    classifier = train_quality_classifier(training_labels(spark, folder))
+    classifier = train_quality_classifier(*training_tables(spark, folder))
     return _predictions(classifier.score(texts(spark, folder)), QUALITY_THRESHOLD)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic, learned from the labels outside one fifth."""
-    model = train_toxicity_model(training_labels(spark, folder))
+    model = train_toxicity_model(*training_tables(spark, folder))
     return _predictions(model.score(texts(spark, folder)), TOXICITY_THRESHOLD)
 
 

@@ -105,7 +105,7 @@ class Landmarks:
         return np.concatenate(rows)
 
     def whitening(self) -> np.ndarray:
-        """The Nyström map: it turns ``similarities`` into vectors whose products are the kernel."""
+        """The Nyström map, from ``similarities`` to vectors whose products are the kernel."""
         values, vectors = np.linalg.eigh(self.similarities(self.words).astype(float))
         kept = values > 1e-5 * values.max(initial=0)
         return (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)

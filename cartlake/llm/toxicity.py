@@ -28,7 +28,7 @@ from cartlake.llm.blocks import (
     run_starts,
 )
 from cartlake.llm.expressions import text_or_empty
-from cartlake.llm.labelled import LabelledSample, labelled_sample
+from cartlake.llm.labelled import LabelledSample, SampleBounds, labelled_sample
 from cartlake.llm.sentences import Sentences, split_sentences
 from cartlake.llm.string_kernel import Landmarks, SubsequenceKernel
 
@@ -37,26 +37,28 @@ TOXICITY_THRESHOLD = 0.5
 _CLEAN_MARGIN = -1.0
 _SENTENCES_PER_TOXIC_TEXT = 3
 _DISGUISED_EVERY = 4
+# A shorter word that loses a letter is too often another word.
+_SHORTEST_WITH_GAP = 7
 _SENTENCES_AT_ONCE = 512
 _NEWTON_STEPS = 30
+_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The machine's size and penalty, and the bounds of its ``labelled_sample``."""
+    """The machine's size and penalty, and the bounds of its labelled sample."""
 
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 768
     penalty: float = 0.3
     clean_sentences: int = 4000
-    rows_per_class: int = 2000
-    max_chars: int = 20_000
+    sample: SampleBounds = SampleBounds()
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' weights; a logistic curve makes it a score."""
+    """A sentence's margin is ``bias`` plus its words' weights; a logistic curve scores it."""
 
     kernel: SubsequenceKernel
     table: np.ndarray
@@ -76,7 +78,7 @@ class ToxicityModel:
         toxic = _telling_sentences(sentences.reduce(np.maximum, weights), per_text, sample.labels)
         insults = _leading_words(sentences, toxic, weights)
         words = _most_frequent(insults, weights)[: training.landmarks // 2]
-        disguised = _with_insertions(sentences.words.take(insults[::_DISGUISED_EVERY]), random)
+        disguised = _misspelt(sentences.words.take(insults[::_DISGUISED_EVERY]), random)
         all_clean = random.permutation(np.flatnonzero(~in_toxic_text))
         clean = all_clean[: training.clean_sentences // 2]
         for share in (0, 0.25, 0.25):
@@ -102,7 +104,8 @@ class ToxicityModel:
         get equal scores. Every row is kept, repeated or not; a column named like ``into`` is
         replaced. No rows give no rows.
         """
-        return docs.withColumn(into, map_blocks(text_or_empty(text), self.scorer, "double", 4 << 20))
+        scores = map_blocks(text_or_empty(text), self.scorer, "double", _BLOCK_BYTES)
+        return docs.withColumn(into, scores)
 
     def scorer(self) -> BlockFunction:
         """A function from texts to scores that weighs each distinct word once."""
@@ -134,16 +137,18 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     label: str = "toxic",
-    text: str = "text",
     training: ToxicityTraining = ToxicityTraining(),
+    key: str = "doc_id",
+    text: str = "text",
 ) -> ToxicityModel:
-    """Fit on at most ``training.rows_per_class`` texts of each label.
+    """Fit on a sample of the documents that ``labels`` marks 0 or 1.
 
     Unless there are sentences of both labels, the model finds nothing toxic.
     """
-    sample = labelled_sample(labelled, label, text, training.rows_per_class, training.max_chars)
+    sample = labelled_sample(docs, labels, label, training.sample, key, text)
     return ToxicityModel.fit(sample, training)
 
 
@@ -211,12 +216,15 @@ def _most_frequent(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return words[np.lexsort((-weights[words], -times))]
 
 
-def _with_insertions(words: pa.Array, random: np.random.Generator) -> Sentences:
-    """Each word as a sentence with a letter slipped in, so that the margin leaves room for that."""
+def _misspelt(words: pa.Array, random: np.random.Generator) -> Sentences:
+    """Each word as a sentence with a letter added or missing, so that the margin allows for it."""
     changed = []
     for word in words.to_pylist():
         place = random.integers(len(word) + 1)
-        changed.append(word[:place] + ascii_lowercase[random.integers(26)] + word[place:])
+        if len(word) >= _SHORTEST_WITH_GAP and random.random() < 0.5:
+            changed.append(word[:place] + word[place + 1 :])
+        else:
+            changed.append(word[:place] + ascii_lowercase[random.integers(26)] + word[place:])
     n = len(changed)
     return Sentences(pa.array(changed, pa.string()), np.arange(n), np.ones(n, np.int64))
 

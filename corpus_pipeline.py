@@ -2,31 +2,36 @@
 
 Each stage takes the documents that the one before it kept. The filters learn from the labelled
 documents of the corpus folder, whatever earlier stages have dropped.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.llm import packing
-from cartlake.llm.corpus import table, training_labels
+from cartlake.llm.corpus import table, training_tables
 from cartlake.llm.expressions import private_name
 from cartlake.llm.quality_classifier import QUALITY_THRESHOLD, train_quality_classifier
 from cartlake.llm.simhash import drop_near_duplicates
 from cartlake.llm.toxicity import TOXICITY_THRESHOLD, train_toxicity_model
 from cartlake.llm.vocabularies import BYTE_BPE, tokenizer_file
 from cartlake.runtime import as_scratch_table, spread_over_cores
+from cartlake.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity model does not reject."""
-    model, score = train_toxicity_model(training_labels(spark, sf_dir)), private_name("score")
+    model, score = train_toxicity_model(*training_tables(spark, sf_dir)), private_name("score")
     scored = model.score(spread_over_cores(docs, "doc_id"), into=score)
     return scored.where(F.col(score) < TOXICITY_THRESHOLD).drop(score)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
-    model, score = train_quality_classifier(training_labels(spark, sf_dir)), private_name("score")
+    model, score = train_quality_classifier(*training_tables(spark, sf_dir)), private_name("score")
     scored = model.score(spread_over_cores(docs, "doc_id"), into=score)
     return scored.where(F.col(score) >= QUALITY_THRESHOLD).drop(score)
 
@@ -62,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = as_scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

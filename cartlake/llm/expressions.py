@@ -11,8 +11,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty(name: str) -> Column:
-    """A string column in which null reads as the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A string column in which null reads as the empty text, and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def lower_ascii(text: Column) -> Column:

@@ -29,7 +29,7 @@ from cartlake.llm.blocks import (
 from cartlake.llm.components import EDGE_COLUMNS, connected_components, star_edges, unite
 from cartlake.llm.expressions import private_name, text_or_empty
 from cartlake.operators.skew import HotKeys
-from cartlake.runtime import materialize, small_frame, union_all
+from cartlake.runtime import BROADCAST_ROWS, materialize, union_all
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -37,7 +37,6 @@ BUCKET_ROWS = 4096
 
 _SEED = 42
 _ROWS_AT_ONCE = 1 << 14
-_BROADCAST_BUCKETS = 500_000
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -134,27 +133,28 @@ def covering_masks(free_bits: int, radius: int) -> list[int]:
 
 def _bounded_buckets(fingerprints: DataFrame, radius: int, limit: int) -> DataFrame:
     """Rows of ``mask, bits, fingerprint`` with at most ``limit`` for each mask and bits."""
-    spark, bucket = fingerprints.sparkSession, ["mask", "bits"]
     pending, masks, done = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
+    bucket = ["mask", "bits"]
     while True:
-        finer = [(m, sorted({m | more for more in covering_masks(~m, radius)})) for m in masks]
-        refinements = F.broadcast(small_frame(spark, finer, "mask bigint, finer array<bigint>"))
-        rows = (
-            pending.join(refinements, "mask")
-            .selectExpr("explode(finer) AS mask", "fingerprint")
-            .selectExpr("mask", "fingerprint & mask AS bits", "fingerprint")
-        )
+        finer = [f"{m}L, array({_finer_masks(m, radius)})" for m in masks]
+        rows = pending.selectExpr(
+            f"explode(map({', '.join(finer)})[mask]) AS mask", "fingerprint"
+        ).selectExpr("mask", "fingerprint & mask AS bits", "fingerprint")
         sizes = rows.groupBy(*bucket).count()
         crowded = materialize(sizes.where(F.col("count") > limit).select(*bucket))
         n_crowded, masks = crowded.agg(F.count("*"), F.collect_set("mask")).first()
         if not n_crowded:
             return union_all([*done, rows])
-        if n_crowded <= _BROADCAST_BUCKETS:
+        if n_crowded <= BROADCAST_ROWS:
             crowded = F.broadcast(crowded)
         done.append(rows.join(crowded, bucket, "left_anti"))
         pending = materialize(rows.join(crowded, bucket, "left_semi"))
 
 
+def _finer_masks(mask: int, radius: int) -> str:
+    return ", ".join(f"{mask | more}L" for more in sorted(set(covering_masks(~mask, radius))))
+
+
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, ["mask", "bits"], _ROWS_AT_ONCE):
         values = table["fingerprint"].to_numpy()
@@ -175,7 +175,8 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     sizes = np.maximum(n_words - shingle_words + 1, n_words > 0)
     bounds, owners = offsets_of(n_words), owners_of(sizes)
     starts, ends = bounds[owners] + places_in(sizes), bounds[owners + 1]
-    parts = [words.take(pa.array(starts + n, mask=starts + n >= ends)) for n in range(shingle_words)]
+    places = (starts + n for n in range(shingle_words))
+    parts = [words.take(pa.array(place, mask=place >= ends)) for place in places]
     shingles = pc.binary_join_element_wise(*parts, " ", null_handling="skip").cast(pa.binary())
     hashes = map(xxh64_intdigest, shingles.to_numpy(zero_copy_only=False), repeat(_SEED))
     return np.fromiter(hashes, "<u8", len(shingles)), sizes

@@ -28,7 +28,8 @@ _MAX_SQUARED_NORM = 2.0**60
 _NO_SCORE = np.iinfo(np.int64).min + 1
 _ROUNDING_SLACK = 1e-9
 _FIRST_TILE, _LARGEST_TILE = 32, 512
-# Above this share of surviving pairs, one matrix product is cheaper than picking the pairs out.
+_PAIRS_AT_ONCE = 1024
+# While more pairs than this share survive, one matrix product gives their bounds most cheaply.
 _DENSE_SHARE = 0.05
 
 
@@ -142,35 +143,36 @@ class BlockSearch:
         needed = needed - _ROUNDING_SLACK * norms
         alive = (asked.ids[:, None] != tile.ids) | (not self.skip_own)
         for left, right in zip(asked.statistics, tile.statistics, strict=True):
-            alive &= _inner_products(left, right, alive) >= needed
+            if np.count_nonzero(alive) > _DENSE_SHARE * alive.size:
+                alive &= left @ right.T >= needed
+            else:
+                pairs = np.nonzero(alive)
+                alive[pairs] = _pair_products(left, right, *pairs) >= needed[pairs]
         return alive
 
     def _improve(self, scores: np.ndarray, ids: np.ndarray, asked: _Vectors, tile: _Vectors):
         bar = scores[:, -1]
-        alive = self.survivors(asked, tile, bar)
-        # Doubles are faster, and exact as long as no partial sum can reach 2^53.
-        largest = max(asked.squared_norms.max(), tile.squared_norms.max())
-        kind = float if largest < 2**53 else np.int64
-        exact = _inner_products(asked.values.astype(kind), tile.values.astype(kind), alive)
-        exact = exact.astype(np.int64)
+        rows, columns = np.nonzero(self.survivors(asked, tile, bar))
+        exact = _pair_products(asked.values, tile.values, rows, columns)
         if self.euclidean:
-            exact = 2 * exact - asked.squared_norms[:, None] - tile.squared_norms
-        rows, columns = np.nonzero(alive & (exact > bar[:, None]))
-        owners = np.concatenate([np.repeat(np.arange(len(scores)), self.k), rows])
-        all_scores = np.concatenate([scores.ravel(), exact[rows, columns]])
-        all_ids = np.concatenate([ids.ravel(), tile.ids[columns]])
+            exact = 2 * exact - asked.squared_norms[rows] - tile.squared_norms[columns]
+        better = exact > bar[rows]
+        owners = np.concatenate([np.repeat(np.arange(len(scores)), self.k), rows[better]])
+        all_scores = np.concatenate([scores.ravel(), exact[better]])
+        all_ids = np.concatenate([ids.ravel(), tile.ids[columns[better]]])
         best = np.lexsort((all_ids, -all_scores, owners))[places_in(np.bincount(owners)) < self.k]
         scores.flat, ids.flat = all_scores[best], all_ids[best]
 
 
-def _inner_products(left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """A matrix that holds the inner products of at least the wanted pairs of rows."""
-    if np.count_nonzero(wanted) > _DENSE_SHARE * wanted.size:
-        return left @ right.T
-    products = np.zeros(wanted.shape, left.dtype)
-    for column in np.flatnonzero(wanted.any(axis=0)):
-        rows = np.flatnonzero(wanted[:, column])
-        products[rows, column] = left[rows] @ right[column]
+def _pair_products(
+    left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The inner products of just the listed pairs of a left and a right vector."""
+    products = np.empty(len(rows), left.dtype)
+    for first in range(0, len(rows), _PAIRS_AT_ONCE):
+        some = slice(first, first + _PAIRS_AT_ONCE)
+        pairs = left.take(rows[some], axis=0), right.take(columns[some], axis=0)
+        products[some] = np.einsum("ij,ij->i", *pairs)
     return products
 
 

@@ -59,9 +59,9 @@ def cut_into_pieces(docs: DataFrame, capacity: int = CAPACITY, key: str = "doc_i
     sized = docs.select(
         F.col(key).alias("key"), "ids", F.expr(f"length(ids) div {_ID_BYTES} AS total")
     )
-    numbered = sized.where("total > 0").selectExpr(
-        "*", f"posexplode(sequence((total - 1) % {capacity} + 1, total, {capacity})) (piece, end)"
-    )
+    # As a filter, this condition would be pushed below the tokenizer and run it a second time.
+    ends = f"if(total > 0, sequence((total - 1) % {capacity} + 1, total, {capacity}), NULL)"
+    numbered = sized.selectExpr("*", f"posexplode({ends}) AS (piece, end)")
     return numbered.selectExpr(
         "key",
         "piece",

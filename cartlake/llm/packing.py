@@ -7,6 +7,7 @@ Ids are stored as little-endian unsigned 32-bit integers in a binary column.
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ from cartlake.llm.blocks import (
     BlockFunction,
     Memo,
     as_binary,
+    cut_into_blocks,
     from_binary,
     map_blocks,
     offsets_of,
@@ -33,8 +35,9 @@ CAPACITY = 1024
 END_ID = 2
 
 _ID_BYTES = 4
+_BLOCK_BYTES = 4 << 20
 _LANES_PER_PARTITION = 4
-_CHUNKS_PER_CALL = 4096
+_BYTES_PER_CALL = 1 << 14
 # The first bytes of the UTF-8 characters that may be white space, other than those up to 0x20.
 _SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -47,8 +50,8 @@ def tokenize(
     A null or empty text is the end id alone. The strings of special tokens are ordinary text.
     """
     definition = Path(tokenizer).read_text(encoding="utf-8")
-    ids = map_blocks(text_or_empty(text), lambda: _encoder(definition, end_id), "binary", 4 << 20)
-    return docs.withColumn("ids", ids)
+    encoder = partial(_encoder, definition, end_id)
+    return docs.withColumn("ids", map_blocks(text_or_empty(text), encoder, "binary", _BLOCK_BYTES))
 
 
 def cut_into_pieces(docs: DataFrame, capacity: int = CAPACITY, key: str = "doc_id") -> DataFrame:
@@ -138,12 +141,11 @@ def _rank_within_length(pieces: DataFrame, histogram: np.ndarray, key: str) -> D
     lanes = np.ceil(histogram / max(histogram.sum(), 1) * all_lanes).astype(int)
     lane_count = F.expr(f"get(array({', '.join(map(str, lanes))}), try_cast(length AS int))")
     draw = F.shiftrightunsigned(F.xxhash64(key, "piece"), 32)
+    lane = F.shiftright(draw * F.when(lane_count > 0, lane_count).otherwise(all_lanes), 32)
     dealt = pieces.select(
         F.struct("*").alias("row"),
         F.when(lane_count > 0, F.col("length")).otherwise(0).alias("length"),
-        F.shiftright(draw * F.when(lane_count > 0, lane_count).otherwise(all_lanes), 32).alias(
-            "lane"
-        ),
+        lane.alias("lane"),
         draw.alias("draw"),
     )
     earlier = (
@@ -171,15 +173,17 @@ def _encoder(definition: str, end_id: int) -> BlockFunction:
 
     def encode_chunks(chunks: pa.Array) -> pa.Array:
         ids = []
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks[start : start + _CHUNKS_PER_CALL].to_pylist()
-            ids += tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+        for some in cut_into_blocks(chunks, _BYTES_PER_CALL):
+            [encoded] = tokenizer.encode_batch_fast(
+                [_rejoined(some).to_pylist()], is_pretokenized=True, add_special_tokens=False
+            )
+            ids += encoded.ids
         return ids_per_string(chunks, np.array(ids, "<u4"), token_bytes)
 
-    chunk_ids = Memo(encode_chunks)
+    chunk_ids = Memo(encode_chunks, capacity=1 << 20)
 
     def encode_block(texts: pa.Array) -> pa.Array:
-        chunks, text_bounds = _cut_before_words(texts)
+        chunks, text_bounds = _cut_into_chunks(texts)
         encoded = chunks.dictionary_encode()
         lists = chunk_ids(encoded.dictionary).take(encoded.indices)
         bounds = offsets_of(pc.list_value_length(lists).to_numpy())[text_bounds]
@@ -189,17 +193,38 @@ def _encoder(definition: str, end_id: int) -> BlockFunction:
     return encode_block
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that precedes a visible character, where no token can span.
+def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a pre-token is sure to end, whatever stands further left or right.
 
-    Returns the chunks and the number of chunks before each text and after the last.
+    That is before a space or line break that a visible character follows, after such a line
+    break, and after the last of a run of ASCII letters. Returns the chunks, and the number of
+    chunks before each text and after the last.
     """
     content, sizes = from_binary(texts, "u1")
-    visible = np.arange(256) > ord(" ")
-    visible[list(_SPACE_LEAD_BYTES)] = False
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[: max(len(content) - 1, 0)] = (content[:-1] == ord(" ")) & visible[content[1:]]
+    is_letter = (content | 0x20) - ord("a") < 26
+    line_break = _precedes_visible(content, sizes, "\n")
+    is_cut = _precedes_visible(content, sizes, " ") | line_break | np.roll(line_break, 1)
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
     is_cut[offsets_of(sizes)] = True
     cuts = np.flatnonzero(is_cut)
     chunks = as_binary(content, np.diff(cuts)).view(pa.string())
     return chunks, np.searchsorted(cuts, offsets_of(sizes))
+
+
+def _rejoined(chunks: pa.Array) -> pa.Array:
+    """Fewer strings with the same tokens: a space and a word may follow any other chunk."""
+    content, sizes = from_binary(chunks, "u1")
+    bounds = offsets_of(sizes)
+    cuts = bounds[(bounds == 0) | ~_precedes_visible(content, sizes, " ")[bounds]]
+    return as_binary(content, np.diff(cuts)).view(pa.string())
+
+
+def _precedes_visible(content: np.ndarray, sizes: np.ndarray, blank: str) -> np.ndarray:
+    """For each byte and for the end: is it ``blank``, with a visible character next in its text?"""
+    visible = np.arange(256) > ord(" ")
+    visible[list(_SPACE_LEAD_BYTES)] = False
+    found = np.zeros(len(content) + 1, bool)
+    places = np.flatnonzero(content[:-1] == ord(blank))
+    found[places] = visible[content[places + 1]]
+    found[offsets_of(sizes) - 1] = False
+    return found

@@ -17,6 +17,7 @@ from cartlake.llm.huffman import HuffmanTree
 
 _MAX_LOGIT = 30.0
 _PAST_THE_END = -1
+_WINDOWS_PER_BATCH = 512
 
 
 @dataclass(frozen=True)
@@ -110,11 +111,13 @@ class AttentionModel:
 
     def log10_probabilities(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The exact log10 probability of each whole text, its end included."""
-        windows = self.windows(ids, sizes)
-        batches = np.array_split(windows, math.ceil(len(windows) / 256))
-        hidden = np.concatenate([self._forward(batch[:, :-1]).hidden for batch in batches])
-        targets = windows[:, -self.architecture.stride :].ravel()
-        per_text = (sizes // self.architecture.stride + 1) * self.architecture.stride
+        windows, stride = self.windows(ids, sizes), self.architecture.stride
+        targets, mask = windows[:, -stride:].ravel(), self._causal_mask()
+        hidden = np.empty((len(targets), self.architecture.width), mask.dtype)
+        for first in range(0, len(windows), _WINDOWS_PER_BATCH):
+            batch = self._forward(windows[first : first + _WINDOWS_PER_BATCH, :-1], mask).hidden
+            hidden[first * stride :][: len(batch)] = batch
+        per_text = (sizes // stride + 1) * stride
         return reduce_segments(np.add, self._log10_softmax(hidden, targets), per_text)
 
     def trained(self, windows: np.ndarray, steps: int, rate: float, seed) -> "AttentionModel":
@@ -139,7 +142,7 @@ class AttentionModel:
         """
         weights, (n, stride) = self.weights, (len(windows), self.architecture.stride)
         inputs, targets = windows[:, :-1], windows[:, -stride:].ravel()
-        seen = self._forward(inputs)
+        seen = self._forward(inputs, self._causal_mask())
 
         starts = self.tree.starts[np.maximum(targets, 0)]
         depths = self.tree.starts[targets + 1] - starts
@@ -173,15 +176,19 @@ class AttentionModel:
         places = np.arange(self.architecture.window)
         return places[-self.architecture.stride :, None] - places
 
-    def _forward(self, inputs: np.ndarray) -> _Activations:
-        weights, distances = self.weights, self._distances()
-        stride, width = self.architecture.stride, self.architecture.width
+    def _causal_mask(self) -> np.ndarray:
+        """The factor of each attention weight: 0 for later tokens, else that of their distance."""
+        distances = self._distances()
+        return np.exp(self.weights.distance_bias[0])[distances] * (distances >= 0)
+
+    def _forward(self, inputs: np.ndarray, mask: np.ndarray) -> _Activations:
+        weights, stride, width = self.weights, self.architecture.stride, self.architecture.width
         tokens = weights.embeddings.take(inputs, axis=0)
         current = tokens[:, -stride:].reshape(-1, width)
         queries = (current @ weights.query_key).reshape(-1, stride, width)
         attention = queries @ tokens.mT
         np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
-        attention *= np.where(distances >= 0, np.exp(weights.distance_bias[0, distances]), 0)
+        attention *= mask
         attention *= _across(1 / _row_sums(attention), attention)
         context = (attention @ tokens).reshape(-1, width)
         hidden = context @ weights.value_output

@@ -105,9 +105,11 @@ def whole_groups(
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where a new run of equal rows begins."""
-    begins = np.ones(len(columns[0]), bool)
-    begins[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(begins)
+    begins = np.zeros(len(columns[0]), bool)
+    begins[:1] = True
+    for column in columns:
+        begins[1:] |= column[1:] != column[:-1]
+    return begins.nonzero()[0]
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

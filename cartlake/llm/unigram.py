@@ -21,7 +21,7 @@ FREQUENT_WORDS = 1 << 18
 LOOKUP_FIELDS = "n_words long, n_frequent long, frequent_sum double, other_words array<string>"
 
 _SMOOTHING = 0.5
-_COUNTING_BYTES = 16 << 20
+_COUNTING_BYTES = 48 << 20
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ class WordCounts:
     @classmethod
     def of(cls, texts: DataFrame, frequent_words: int = FREQUENT_WORDS) -> "WordCounts":
         """Count all words of a frame whose one column holds non-null texts."""
-        partial = texts.mapInArrow(_count_words, "word string, n long")
+        # The blocks have counted already, so summing again before the shuffle would save nothing.
+        partial = texts.mapInArrow(_count_words, "word string, n long").repartition("word")
         counts = as_scratch_table(partial.groupBy("word").agg(F.sum("n").alias("n")), "words")
         totals = counts.selectExpr("sum(n) FILTER (WHERE word = '')", "sum(n)", "count(*)").first()
         n_texts, n_tokens, n_distinct = (total or 0 for total in totals)
@@ -98,7 +99,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of each block, with the empty word for the ends of its texts."""
     for batch in batches:
         for texts in cut_into_blocks(batch[0], _COUNTING_BYTES):
-            counted = pc.value_counts(split_words(pc.ascii_lower(texts))[0])
+            words = [split_words(pc.ascii_lower(some))[0] for some in cut_into_blocks(texts)]
+            counted = pc.value_counts(pa.chunked_array(words))
             yield pa.record_batch(counted.flatten(), names=["word", "n"])
             yield pa.record_batch({"word": [""], "n": [len(texts)]})
 

@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -89,6 +91,15 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def side_by_side(request, spark, job: Callable, parameter: str) -> Iterator[dict[str, Future]]:
+    """For a module's fixture: start ``job`` for each selected test, in sessions of their own."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in tests if hasattr(item, "callspec")]
+    values = dict.fromkeys(case[parameter] for case in cases if parameter in case)
+    with ThreadPoolExecutor(4) as pool:
+        yield {value: pool.submit(job, spark.newSession(), value) for value in values}
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, int | float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))

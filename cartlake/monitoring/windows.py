@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.ranking import ranked_values, value_at
+from cartlake.operators.ranking import range_number, values_at_ranks
 
 DateRange = tuple[date | None, date | None]
 
@@ -35,7 +35,7 @@ class DriftWindows:
             if remaining < size:
                 newer.append(day)
             if 0 <= remaining < size:
-                is_reference = _sorts_before(features, day, remaining)
+                is_reference = _sorts_before(features, day, size, remaining)
             remaining -= size
         return cls(features.withColumn("is_reference", is_reference), _span(older), _span(newer))
 
@@ -65,11 +65,13 @@ class DriftWindows:
         )
 
 
-def _sorts_before(features: DataFrame, day: date, rank: int) -> Column:
+def _sorts_before(features: DataFrame, day: date, size: int, rank: int) -> Column:
     """Whether a row comes before the customer with this rank on ``day``. A null id sorts last."""
     on_day, customer = F.col("feature_date") == day, F.col("customer_id")
-    ids = ranked_values(features.where(on_day).selectExpr("customer_id AS value"), [])
-    [first_current] = ids.agg(value_at(F.lit(rank))).first()
+    ids = features.where(on_day).selectExpr("0 AS group", "customer_id AS value").dropna()
+    ranges = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucketed = ids.withColumn("bucket", range_number(ids, ["value"], size, ranges))
+    [first_current] = values_at_ranks(bucketed, lambda _: [rank]).get(0, [None])
     earlier = F.lit(True) if first_current is None else customer < first_current
     return (F.col("feature_date") < day) | (on_day & customer.isNotNull() & earlier)
 

@@ -5,14 +5,16 @@ rows into ranges, every range is summed on its own, and only the ranges' totals
 together. The rows themselves are shuffled once.
 """
 
-from collections.abc import Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.runtime import BROADCAST_ROWS, materialize
+from cartlake.runtime import BROADCAST_ROWS, materialize, small_frame
 
-_SAMPLES_PER_RANGE = 20
+_SAMPLES_PER_RANGE = 40
 
 
 def with_running_totals(
@@ -23,9 +25,14 @@ def with_running_totals(
     ``order`` should identify a row within its group; count repeated values first.
     """
     stored = materialize(rows.withColumn("_group", F.struct(F.lit(0), *groups)))
-    size, n_groups = stored.agg(F.count("*"), F.approx_count_distinct(F.hash("_group"))).first()
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = stored.withColumn("_range", _range_number(stored, [*groups, *order], size, ranges))
+    # As many ranges as the rows have partitions, which are sized to fit a task already.
+    ranges, number, few_groups = stored.rdd.getNumPartitions(), F.lit(0), False
+    if ranges > 1:
+        group_count = F.approx_count_distinct(F.hash("_group"), 0.2) if groups else F.lit(1)
+        size, n_groups = stored.agg(F.count("*"), group_count).first()
+        number = range_number(stored, [*groups, *order], size, ranges)
+        few_groups = n_groups + ranges <= BROADCAST_ROWS
+    ranged = stored.withColumn("_range", number)
     range_sums = ranged.groupBy("_group", "_range").agg(*[F.sum(w).alias(w) for w in weights])
     offsets = range_sums.selectExpr(
         "_group",
@@ -39,7 +46,7 @@ def with_running_totals(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     # Ranges follow the groups' order, so there is one offset per group plus one per cut point.
-    if n_groups + ranges <= BROADCAST_ROWS:
+    if few_groups:
         offsets = F.broadcast(offsets)
     local = {f"_{w}_local": F.sum(w).over(in_range) - F.col(w) for w in weights}
     before = {f"{w}_before": F.col(f"{w}_before") + F.col(f"_{w}_local") for w in weights}
@@ -64,6 +71,31 @@ def value_at(rank: Column) -> Column:
     return F.min(F.when(F.expr("n_before + n") > rank, F.col("value")))
 
 
+def values_at_ranks(rows: DataFrame, ranks_of: Callable[[int], Sequence[int]]) -> dict[int, list]:
+    """A few order statistics for each of a few groups, without ranking the other values.
+
+    ``rows`` has an integer ``group``, a ``value``, and an integer ``bucket`` that never falls as
+    the value rises. ``ranks_of`` gives the wanted ranks, from 0, for a group's size; one beyond the
+    last gives ``None``. Counts show which buckets hold the ranks, and only those are sorted.
+    """
+    counts, wanted = sorted(rows.groupBy("group", "bucket").count().collect()), {}
+    for group, members in groupby(counts, lambda row: row.group):
+        _, buckets, sizes = zip(*members, strict=True)
+        starts = [0, *accumulate(sizes[:-1])]
+        located = [(bisect_right(starts, rank) - 1, rank) for rank in ranks_of(sum(sizes))]
+        wanted[group] = [(group, buckets[n], rank - starts[n]) for n, rank in located]
+    places = small_frame(
+        rows.sparkSession, sum(wanted.values(), []), "group long, bucket long, place long"
+    )
+    found = (
+        rows.join(F.broadcast(places), ["group", "bucket"], "semi")
+        .selectExpr("*", "row_number() OVER (PARTITION BY group, bucket ORDER BY value) - 1 place")
+        .where(F.col("place").isin([place for some in wanted.values() for *_, place in some]))
+    )
+    values = {(row.group, row.bucket, row.place): row.value for row in found.collect()}
+    return {group: [values.get(place) for place in some] for group, some in wanted.items()}
+
+
 def quantile(probability: float) -> Column:
     """Aggregate over ``ranked_values``: the exact quantile, interpolated between neighbours."""
     position = F.expr("n_total - 1") * probability
@@ -83,7 +115,7 @@ def top_k(rows: DataFrame, k: int, score: str, label: str) -> DataFrame:
     return best.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def _range_number(rows: DataFrame, columns: Sequence[str], size: int, ranges: int) -> Column:
+def range_number(rows: DataFrame, columns: Sequence[str], size: int, ranges: int) -> Column:
     """A number that never falls along ``columns`` and divides the rows about evenly.
 
     The cut points come from a sample of fixed size and are part of the plan, so a retried task

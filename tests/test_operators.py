@@ -122,3 +122,9 @@ def test_nearest_neighbours_are_those_of_brute_force(spark, kind, cell_size):
         others = [b for b in np.argsort(distances, kind="stable") if b != a][:5]
         expected += [(a, rank, b, distances[b]) for rank, b in enumerate(others, start=1)]
     assert_same_rows(rows_of(found), expected)
+
+
+def test_single_ranks_are_found_in_any_bucket(spark):
+    rows = spark.range(100).selectExpr("id % 2 group", "id div 4 value", "id div 28 bucket")
+    found = ranking.values_at_ranks(rows, lambda size: [0, 13, 14, 15, size - 1, size])
+    assert found == dict.fromkeys([0, 1], [0, 6, 7, 7, 24, None])

@@ -1,11 +1,8 @@
 """Results stay right when shuffle output disappears, as it does with a lost executor."""
 
-import contextlib
 from collections import Counter
-from functools import partial
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from cartlake.operators.ranking import with_index
 from cartlake.operators.skew import HotKeys
@@ -13,33 +10,6 @@ from cartlake.operators.skew import HotKeys
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-@pytest.fixture
-def collect_after_a_loss(spark):
-    """Touches only the shuffles of the test itself, as older ones may have lost output already."""
-    return partial(_collect_after_a_loss, spark.sparkContext._jsc.sc().newShuffleId())
-
-
-def _collect_after_a_loss(first_shuffle, df):
-    """Run the frame, forget one task's output of every shuffle, and read the result again.
-
-    A partial loss is the hard case, because recomputed rows must fit those that survived.
-    """
-    df.collect()
-    context = df.sparkSession.sparkContext._jsc.sc()
-    tracker, here = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
-    lost = []
-    for shuffle in range(first_shuffle, context.newShuffleId()):
-        # The shuffles of finished side jobs may be cleaned up at any moment.
-        with contextlib.suppress(Py4JJavaError):
-            if available := tracker.getNumAvailableOutputs(shuffle):
-                tracker.unregisterMapOutput(shuffle, 0, here)
-                lost.append((shuffle, available - 1))
-    assert all(tracker.getNumAvailableOutputs(shuffle) <= left for shuffle, left in lost)
-    rows = Counter(map(tuple, df.collect()))
-    assert any(tracker.getNumAvailableOutputs(shuffle) > left for shuffle, left in lost)
-    return rows
-
-
 def test_a_salted_join_loses_and_doubles_nothing(spark, collect_after_a_loss):
     facts = spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) k", "id % 7 x")
     hot = HotKeys.of(facts, "k")

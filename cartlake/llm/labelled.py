@@ -38,7 +38,7 @@ def labelled_sample(
 
     The keys with the lowest hashes are chosen from ``labels`` alone, whatever its order or layout,
     and sent to the texts, so the corpus is scanned once and never shuffled. Null keys and any other
-    labels are ignored.
+    labels are ignored, and a key with several texts gives its least.
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label"))
     by_class = [usable.where(f"key IS NOT NULL AND label = {n}") for n in (0, 1)]
@@ -47,7 +47,8 @@ def labelled_sample(
     )
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     found = texts.join(F.broadcast(chosen), "key").where(F.octet_length("text") <= bounds.max_bytes)
-    sample = found.select("text", "label").distinct().toArrow()
+    one_each = found.groupBy("key", "label").agg(F.min("text").alias("text"))
+    sample = one_each.toArrow().group_by(["text", "label"]).aggregate([])
     sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
     totals = np.array(usable.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     classes = sample["label"].to_numpy()

@@ -143,6 +143,9 @@ def test_the_sample_is_bounded_distinct_and_independent_of_the_layout(spark):
     )
     assert first.texts.equals(second.texts)
     assert Counter(zip(first.labels, first.weights)) == {(0, 3.0): 10, (1, 4.0): 2}
+    one_key = table.withColumn("doc_id", F.lit(1))
+    sample = labelled_sample(one_key, one_key, label, SampleBounds(), "doc_id", "text")
+    assert sample.texts.to_pylist() == ["", ""]
 
 
 @pytest.mark.parametrize("train", TRAINERS)

@@ -35,7 +35,7 @@ from cartlake.runtime import as_scratch_table
 
 # Letters, digits and other signs form separate pre-tokens, none of which spans two words.
 _SPLIT_PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
-_PREPARING_BYTES = 8 << 20
+_PREPARING_BYTES = 18 << 20
 _SCORING_BYTES = 1 << 20
 _WAVE_GROWTH = 8
 _FIXED_POINT = 2.0**20

@@ -30,9 +30,17 @@ def private_name(purpose: str) -> str:
     return f"_{purpose}_{uuid.uuid4().hex[:12]}"
 
 
+def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn``, but a later filter uses the column instead of repeating its formula.
+
+    The optimizer pushes filters below a projection, but not below the generator of their input.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing any of the same name."""
     name = private_name("record")
-    widened = rows.withColumn(name, record)
+    widened = with_costly(rows, name, record)
     fields = widened.schema[name].dataType.names
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)

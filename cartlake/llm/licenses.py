@@ -104,11 +104,11 @@ def _resolve_overlaps(matches: Column) -> Column:
         return own.suppressed | (overlap & ~other.suppressed & (other.rule < own.rule))
 
     def suppress(found: Column, reach: Column, beats: Callable) -> Column:
-        def judge(own: Column, place: Column) -> Column:
+        def mark(own: Column, place: Column) -> Column:
             nearby = F.slice(found, F.greatest(place - reach, F.lit(0)) + 1, 2 * reach + 1)
             return own.withField("suppressed", F.exists(nearby, lambda other: beats(other, own)))
 
-        return F.transform(found, judge)
+        return F.transform(found, mark)
 
     def resolve(reach: Column) -> Column:
         uncontained = suppress(matches, reach, contains)

@@ -21,7 +21,7 @@ from cartlake.llm.blocks import (
     places_in,
     reduce_segments,
 )
-from cartlake.llm.expressions import text_or_empty
+from cartlake.llm.expressions import text_or_empty, with_costly
 from cartlake.llm.labelled import LabelledSample, SampleBounds, labelled_sample
 
 QUALITY_THRESHOLD = 0.3
@@ -143,7 +143,8 @@ class QualityClassifier:
             features = SubwordFeatures.of(texts, len(logits))
             return pa.array(_softmax(features.average(logits) + bias)[:, 1], pa.float64())
 
-        return docs.withColumn(into, map_blocks(text_or_empty(text), lambda: score_block, "double"))
+        scores = map_blocks(text_or_empty(text), lambda: score_block, "double")
+        return with_costly(docs, into, scores)
 
 
 def train_quality_classifier(

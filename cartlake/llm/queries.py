@@ -86,6 +86,11 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each policy and rule, the documents and words that depend on that rule alone."""
+    return quality_rules.ablations(quality_rules.ledger(texts(spark, folder)))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's ids in the multilingual vocabulary, and of what they decode to."""
     codec = bpe.BytePairCodec(read_ranks(tokenizer_file(MULTILINGUAL_RANKS)))

@@ -27,7 +27,7 @@ from cartlake.llm.blocks import (
     reduce_segments,
     run_starts,
 )
-from cartlake.llm.expressions import text_or_empty
+from cartlake.llm.expressions import text_or_empty, with_costly
 from cartlake.llm.labelled import LabelledSample, SampleBounds, labelled_sample
 from cartlake.llm.sentences import Sentences, split_sentences
 from cartlake.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -105,7 +105,7 @@ class ToxicityModel:
         replaced. No rows give no rows.
         """
         scores = map_blocks(text_or_empty(text), self.scorer, "double", _BLOCK_BYTES)
-        return docs.withColumn(into, scores)
+        return with_costly(docs, into, scores)
 
     def scorer(self) -> BlockFunction:
         """A function from texts to scores that weighs each distinct word once."""

@@ -160,3 +160,5 @@ def test_rows_and_columns_are_kept(spark, train):
     docs, labels, label = labelled(spark, [("fine words", 0), ("numbskull", 1)])
     model = train(docs.selectExpr("*", "1 AS key"), labels.union(labels), label)
     assert_keeps_rows_and_columns(spark, model.score, "score")
+    filtered = model.score(docs).where("score > 0.5")
+    assert filtered._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

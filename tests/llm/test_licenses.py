@@ -79,7 +79,7 @@ def test_base_phrases_agree_with_sql(spark, tmp_path, data_dir):
 
 def test_the_scan_needs_no_python_no_shuffle_and_no_parsing_of_rules(spark, tiny_dir):
     scanned = scan_licenses(spark.read.parquet(f"{tiny_dir}/documents.parquet"))
-    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    plan = scanned.where("score > 0")._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange|from_json|JsonToStructs", plan)
     assert plan.count("regexp_extract_all") == 1
 

@@ -85,11 +85,17 @@ def test_the_standard_policy_keeps_good_documents_and_drops_bad_ones(spark, data
     assert judged.where("NOT base_failed AND int(kept) != quality").isEmpty()
 
 
+def test_a_corpus_has_as_many_kept_documents_as_its_ablations_say(spark, tiny_dir):
+    kept = queries.quality_rule_verdicts(spark, tiny_dir).where("kept").count()
+    standard = queries.quality_rule_ablations(spark, tiny_dir).where("policy_version = 2")
+    assert rows_of(standard, "rule", "n_kept") == [(rule, kept) for rule in sorted(BITS)]
+
+
 def test_the_ledger_splits_once_and_needs_no_python_or_shuffle(spark, tiny_dir):
     entries = apply_policy(ledger(spark.read.parquet(f"{tiny_dir}/documents.parquet")))
-    plan = entries._jdf.queryExecution().executedPlan().toString()
+    plan = entries.where("kept")._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
-    assert plan.count("regexp_extract_all(coalesce(text") <= 2
+    assert plan.count("regexp_extract_all(") == 1
 
 
 def test_rows_and_columns_are_kept(spark):

@@ -42,6 +42,10 @@ class SortedLog:
     combine: Callable[[DataFrame], DataFrame] | None = None
     fan_in: int = 8
 
+    def __post_init__(self):
+        if self.fan_in < 2:
+            raise ValueError("Compaction takes at least two folders")
+
     def batch_ids(self) -> list[str]:
         """The ids of the appended batches, in the order in which they came."""
         return [part.batch_id for part in _single(self._parts())]

@@ -45,12 +45,12 @@ class HotKeys:
         The salt hashes a column and the input partition, which divides even identical rows. It
         is not random, so a task that is retried sends every row where it went before.
         """
-        salt = F.pmod(F.xxhash64(by, F.spark_partition_id()), self._slice_count())
+        salt = F.pmod(F.xxhash64(by, F.spark_partition_id()), self.slice_count())
         return rows.withColumn(SALT, salt.cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Put each row in every slice of its key; only hot keys are copied."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slice_count() - 1)))
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.slice_count() - 1)))
 
     def join(self, facts: DataFrame, lookup: DataFrame, spread_by: str) -> DataFrame:
         """Inner-join on the key, dividing the facts of hot keys by the column ``spread_by``."""
@@ -59,7 +59,8 @@ class HotKeys:
         salted = self.spread(facts, spread_by)
         return salted.join(self.replicate(lookup), [self.key, SALT]).drop(SALT)
 
-    def _slice_count(self) -> Column:
+    def slice_count(self) -> Column:
+        """Into how many slices each row's key is divided."""
         if not self.slices:
             return F.lit(1)
         by_key = F.create_map(*[F.lit(part) for pair in self.slices.items() for part in pair])

@@ -31,13 +31,14 @@ from cartlake.llm.blocks import (
 from cartlake.llm.expressions import private_name, text_or_empty
 from cartlake.llm.unigram import FREQUENT_WORDS, LOOKUP_FIELDS, WordCounts, look_up
 from cartlake.llm.vocabularies import ids_per_string
-from cartlake.runtime import as_scratch_table
+from cartlake.runtime import BROADCAST_ROWS, as_scratch_table
 
 # Letters, digits and other signs form separate pre-tokens, none of which spans two words.
 _SPLIT_PATTERN = r" ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 _PREPARING_BYTES = 18 << 20
 _SCORING_BYTES = 1 << 20
 _WAVE_GROWTH = 8
+_REPEATS_AT_ONCE = 1024
 _FIXED_POINT = 2.0**20
 
 
@@ -104,8 +105,8 @@ def train_and_score(
     """Train on the rows where ``learn_from`` holds, and score all rows as the model would.
 
     Doing both at once tokenizes the corpus only once. Rows are dealt into shards by ``key`` and
-    text, and a repeated row is learned as often as it occurs. Without training rows, all subwords
-    are equally likely and no word is known.
+    text, and a repeated row is dealt and learned as often as it occurs. Without training rows, all
+    subwords are equally likely and no word is known.
     """
     texts = docs.where(learn_from).select(text_or_empty(text).alias("text"))
     words = WordCounts.of(texts, training.frequent_words)
@@ -115,10 +116,33 @@ def train_and_score(
     examples = prepared.rows.where(F.col(draw).isNotNull()).select(
         F.col(draw).alias("draw"), F.col(prepared.subwords).alias("subwords")
     )
-    model = LanguageModel(ranks, _train_network(examples, ranks, training), words)
+    model = LanguageModel(ranks, _train_network(redraw_repeats(examples), ranks, training), words)
     return model, model._score(prepared).drop(draw)
 
 
+def redraw_repeats(examples: DataFrame) -> DataFrame:
+    """The same rows, in which each repeat has a ``draw`` of its own, so that none floods a shard.
+
+    Repeats are counted and then numbered, which needs no order and brings no group into one task.
+    """
+    repeated = examples.groupBy("draw").count().where("count > 1").select("draw")
+    if not (n_repeated := repeated.count()):
+        return examples
+    if n_repeated <= BROADCAST_ROWS:
+        repeated = F.broadcast(repeated)
+    counted = examples.join(repeated, "draw", "left_semi").groupBy(*examples.columns).count()
+    partitions = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = f"least(first + {_REPEATS_AT_ONCE}, count) - 1"
+    numbered = (
+        counted.selectExpr("*", f"explode(sequence(0, count - 1, {_REPEATS_AT_ONCE})) AS first")
+        .repartition(partitions, "draw", "first")
+        .selectExpr("*", f"explode(sequence(first, {last})) AS n")
+    )
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "n")).select(examples.columns)
+    single = examples.join(repeated, "draw", "left_anti")
+    return as_scratch_table(single.unionByName(redrawn), "examples")
+
+
 @dataclass(frozen=True)
 class _Prepared:
     """Stored rows whose text has become subword ids and word lookups, under private names."""

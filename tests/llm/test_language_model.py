@@ -1,14 +1,15 @@
 """The attention model against its definition, and corpus scores on held-out text."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.llm import queries
+from cartlake.llm import language_model, queries
 from cartlake.llm.attention import Architecture, AttentionModel
-from cartlake.llm.language_model import Training, train_and_score
+from cartlake.llm.language_model import Training, redraw_repeats, train_and_score
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.helpers import (
     ODD_TEXTS,
@@ -132,3 +133,19 @@ def test_rows_and_columns_are_kept(spark, trained):
         return trained[0].score(docs).withColumn("score", F.round("score", 2))
 
     assert_keeps_rows_and_columns(spark, rounded, "n_tokens", "base_score", "score")
+
+
+def test_repeats_are_all_kept_and_dealt_evenly_by_either_join(spark, monkeypatch):
+    draw = "xxhash64(if(id < 3000, 0, if(id < 3002, 1, id)))"
+    examples = spark.range(9000).selectExpr(f"{draw} AS draw", f"binary(string({draw})) subwords")
+    dealt = rows_of(redraw_repeats(examples))
+    assert sorted(row[1:] for row in dealt) == sorted(rows_of(examples, "subwords"))
+    assert max(Counter(draw % 30 for draw, _ in dealt).values()) < 400
+    monkeypatch.setattr(language_model, "BROADCAST_ROWS", 0)
+    assert rows_of(redraw_repeats(examples.repartition(3))) == dealt
+
+
+def test_repeated_rows_are_learned_and_scored(spark, ranks):
+    docs = documents(spark, [prose(1, 99)] * 50).withColumn("doc_id", F.lit(None).cast("long"))
+    _, scored = train_and_score(docs, F.lit(True), ranks, Training(shard_tokens=4000))
+    assert rows_of(scored, "n_known", "train_tokens") == [(100, 5000)] * 50

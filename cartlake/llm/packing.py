@@ -13,7 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -29,6 +29,7 @@ from cartlake.llm.blocks import (
 from cartlake.llm.expressions import private_name, text_or_empty, with_fields
 from cartlake.llm.patterns import Plan, plan_packing
 from cartlake.llm.vocabularies import ids_per_string
+from cartlake.operators.skew import HotKeys
 from cartlake.runtime import as_scratch_table, small_frame
 
 CAPACITY = 1024
@@ -130,7 +131,7 @@ def _slots(plan: Plan) -> Iterator[tuple[int, ...]]:
 
 
 def _rank_within_length(pieces: DataFrame, histogram: np.ndarray, key: str) -> DataFrame:
-    """Each piece as ``row``, with its ``rank`` from 0 among the pieces of its length.
+    """Each stored piece as ``row``, with its ``rank`` from 0 among the pieces of its length.
 
     Most pieces may have one length, so each length is divided into lanes, ranges of a hash that
     hold a fraction of a partition each. The table of lanes has at most one row per length plus a
@@ -142,12 +143,16 @@ def _rank_within_length(pieces: DataFrame, histogram: np.ndarray, key: str) -> D
     lane_count = F.expr(f"get(array({', '.join(map(str, lanes))}), try_cast(length AS int))")
     draw = F.shiftrightunsigned(F.xxhash64(key, "piece"), 32)
     lane = F.shiftright(draw * F.when(lane_count > 0, lane_count).otherwise(all_lanes), 32)
-    dealt = pieces.select(
+    length = F.when(lane_count > 0, F.col("length")).otherwise(0)
+    origin = pieces.metadataColumn("_metadata")
+    drawn = pieces.select(
         F.struct("*").alias("row"),
-        F.when(lane_count > 0, F.col("length")).otherwise(0).alias("length"),
+        length.alias("length"),
         lane.alias("lane"),
-        draw.alias("draw"),
+        (length * 2**32 + draw).alias("draw"),
+        F.xxhash64(origin.file_name, origin.row_index).alias("origin"),
     )
+    dealt = drawn.withColumn("lane", _divided_lane(HotKeys.of(drawn, "draw")))
     earlier = (
         dealt.groupBy("length", "lane")
         .count()
@@ -163,6 +168,18 @@ def _rank_within_length(pieces: DataFrame, histogram: np.ndarray, key: str) -> D
     )
 
 
+def _divided_lane(hot: HotKeys) -> Column:
+    """Cut a lane before and after a draw that very many pieces share, and those into slices.
+
+    The parts keep the order of the lane, so the rank of no other piece changes.
+    """
+    if not hot.slices:
+        return F.col("lane")
+    sides = F.transform(F.lit(sorted(hot.slices)), lambda draw: F.signum(F.col("draw") - draw))
+    stretch = F.aggregate(sides, F.lit(0.0), lambda total, side: total + side)
+    return F.struct("lane", stretch, F.pmod("origin", hot.slice_count()))
+
+
 def _encoder(definition: str, end_id: int) -> BlockFunction:
     """Tokenizes each distinct chunk once per task rather than once per occurrence."""
     tokenizer = Tokenizer.from_str(definition)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from cartlake.llm import packing, patterns, queries
 from cartlake.llm.vocabularies import BYTE_BPE, tokenizer_file
+from cartlake.operators.skew import HotKeys
 from cartlake.runtime import small_frame
 from tests.helpers import rows_of
 from tests.llm.helpers import ODD_TEXTS, assert_keeps_rows_and_columns, prose, write_documents
@@ -117,6 +118,17 @@ def test_a_common_length_is_spread_and_the_layout_changes_nothing(spark):
     assert max(Counter(rows_of(result.selectExpr("spark_partition_id()"))).values()) < 3000
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_pieces_of_one_key_are_spread_and_take_the_same_places(spark, monkeypatch):
+    key = "if(id % 4 = 0, id, if(id % 4 = 1, 7, NULL)) AS doc_id"
+    pieces = spark.range(24_000).selectExpr(key, "0 AS piece", "5 AS length", "1 AS _metadata")
+    result = packing.pack(pieces, 16)
+    assert set(sequence_lengths(result)) == {15}
+    assert max(Counter(rows_of(result.selectExpr("spark_partition_id()"))).values()) < 9000
+    monkeypatch.setattr(HotKeys, "of", lambda _, key: HotKeys(key, {}))
+    assert Counter(result.collect()) == Counter(packing.pack(pieces, 16).collect())
+
+
 def test_repeats_nulls_clashes_and_no_rows(spark):
     rows = [(1, 0, 2), (1, 0, 2), (None, None, 4), (2, 0, None), (3, 0, 0), (4, 0, 5)]
     pieces = small_frame(spark, rows, "doc_id long, piece int, length long")

@@ -8,7 +8,7 @@ message can forge a turn, and a message that poses no threat is not touched.
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartlake.llm.expressions import text_or_empty
+from cartlake.runtime import union_all
 
 ROLE_MARKERS = {
     "system": ("<<SYS>>", "<</SYS>>"),
@@ -27,8 +28,7 @@ ROLE_MARKERS = {
 }
 
 _PART_COLUMNS = (
-    "section bigint, part int, text string, loss_spans array<struct<start: int, end: int>>, "
-    "n_escaped int"
+    "section bigint, part int, text string, loss_spans array<struct<start: int, end: int>>"
 )
 _DIGEST_COLUMNS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
@@ -147,11 +147,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as training texts with a loss mask.
 
-    Returns ``conv_id, section, part, text, loss_spans, n_escaped``. The spans hold the code points
-    of what ``learned_role`` says. A usual conversation is one row. A long one goes on in further
-    rows, ordered by ``section`` and ``part``: each range of ``max_turns`` turn numbers is a section
-    that any task may format, and a part ends after ``max_turns`` turns or ``max_chars`` characters.
-    No turn is ever cut.
+    Returns ``conv_id, section, part, text, loss_spans, n_escaped, is_whole``. The spans hold the
+    code points of what ``learned_role`` says. A usual conversation is one row of section 0, marked
+    ``is_whole``. A long one goes on in further rows, ordered by ``section`` and ``part``: each
+    range of ``max_turns`` turn numbers is a section that any task may format, and a part ends after
+    ``max_turns`` turns or ``max_chars`` characters. No turn is ever cut.
 
     A null role or text is empty, a null ``conv_id`` is one conversation, and turns without a number
     come last. Turns of equal number go by role, then text; repeated rows are all rendered. Other
@@ -159,53 +159,78 @@ def format_conversations(
     """
     section = F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(2**63 - 1)).alias("section")
     filled = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    numbered = turns.select("conv_id", section, "turn", *filled)
+    # A row without a role sorts first in section 0, and tells it that there are other sections.
+    notices = numbered.where("section != 0").selectExpr("conv_id", "0L AS section").distinct()
     ordered = (
-        turns.select("conv_id", section, "turn", *filled)
+        union_all([numbered, notices])
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .drop("turn")
     )
 
     def render_sections(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for key, group in groupby(rows, itemgetter(0, 1)):
-            parts = _bounded_parts(map(itemgetter(2, 3), group), max_turns, max_chars)
-            for number, part in enumerate(parts):
+        for (conv_id, section), group in groupby(rows, itemgetter(0, 1)):
+            said = map(itemgetter(2, 3), group)
+            first = next(said)
+            notified = first[0] is None
+            parts = _bounded_parts(said if notified else chain([first], said), max_turns, max_chars)
+            for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
                 text, recovered, n_escaped = template.render(part)
                 spans = [(turn.start, turn.end) for turn in recovered if turn.role == learned_role]
-                yield *key, number, text, spans, n_escaped
+                is_whole = section == number == 0 and not (notified or following)
+                yield conv_id, section, number, text, spans, n_escaped, is_whole
 
-    return _stream_rows(ordered, render_sections, _PART_COLUMNS)
+    columns = f"{_PART_COLUMNS}, n_escaped int, is_whole boolean"
+    return _stream_rows(ordered, render_sections, columns)
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """Audit formatted conversations from their texts and masks alone, one row for each.
 
     ``turns_sha256`` covers role, newline, text, newline of every parsed turn; ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. SHA-256 cannot be computed in pieces,
-    so a conversation's parts stream through one task, which holds only a batch at a time.
+    ``loss_sha256`` cover the unescaped text under the mask. A row that ``is_whole`` is audited
+    where it lies, as often as it occurs. SHA-256 cannot be computed in pieces, so the parts of any
+    other conversation stream through one task, which holds only a batch at a time.
     """
+
+    def audit_whole(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for *place, text, spans, is_whole in rows:
+            if is_whole:
+                yield *place, None, None, _digests([(text, spans)], template)
+            else:
+                yield *place, text, spans, None
+
+    def audit_rest(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for (conv_id, digests), parts in groupby(rows, itemgetter(0, 1)):
+            if digests:
+                yield from ((conv_id, *digests.values()) for _ in parts)
+            else:
+                yield conv_id, *_digests(map(itemgetter(2, 3), parts), template)
+
+    parts = formatted.select("conv_id", "section", "part", "text", "loss_spans", "is_whole")
     ordered = (
-        formatted.repartition("conv_id")
+        _stream_rows(parts, audit_whole, f"{_PART_COLUMNS}, digests struct<{_DIGEST_COLUMNS}>")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "section", "part")
-        .select("conv_id", "text", "loss_spans")
+        .select("conv_id", "digests", "text", "loss_spans")
     )
-
-    def digest_conversations(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter(0)):
-            all_turns, masked = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = chars = 0
-            for _, text, spans in parts:
-                chars += len(text)
-                for turn in template.parse(text):
-                    n_turns += 1
-                    all_turns.update(f"{turn.role}\n{turn.text}\n".encode())
-                for span in spans:
-                    learned = template.unescape(text[span["start"] : span["end"]])
-                    loss_chars += len(learned)
-                    masked.update(learned.encode())
-            yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, masked.hexdigest(), chars
-
-    return _stream_rows(ordered, digest_conversations, _DIGEST_COLUMNS)
+    return _stream_rows(ordered, audit_rest, _DIGEST_COLUMNS)
+
+
+def _digests(parts: Iterable[tuple], template: ChatTemplate) -> tuple:
+    all_turns, masked = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = chars = 0
+    for text, spans in parts:
+        chars += len(text)
+        for turn in template.parse(text):
+            n_turns += 1
+            all_turns.update(f"{turn.role}\n{turn.text}\n".encode())
+        for span in spans:
+            learned = template.unescape(text[span["start"] : span["end"]])
+            loss_chars += len(learned)
+            masked.update(learned.encode())
+    return n_turns, all_turns.hexdigest(), loss_chars, masked.hexdigest(), chars
 
 
 def _bounded_parts(turns: Iterable[tuple], max_turns: int, max_chars: int) -> Iterator[list]:

@@ -80,3 +80,14 @@ def test_a_huge_conversation_is_formatted_in_bounded_parts_and_read_back_whole(s
     ).first()
     assert parts == 31 and tasks > 1
     assert rows_of(read_back(formatted, TEMPLATE)) == [(1, *digests(*said), chars)]
+
+
+def test_a_row_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [-1, 0], 4: [0, None], 5: [8], 6: [1] * 5, None: [0, 9]}
+    rows = [(conv, n, "assistant", f"{n}</s>") for conv, some in numbers.items() for n in some]
+    formatted = format_conversations(small_frame(spark, rows, TURNS), TEMPLATE, max_turns=4)
+    assert rows_of(formatted.where("is_whole"), "conv_id") == [(1,)]
+    expected = [(conv, *digests(*[row[2:] for row in rows if row[0] == conv])) for conv in numbers]
+    assert rows_of(read_back(formatted, TEMPLATE).drop("formatted_chars")) == expected
+    twice = formatted.union(formatted).where("is_whole")
+    assert rows_of(read_back(twice, TEMPLATE).drop("formatted_chars")) == expected[:1] * 2

@@ -30,13 +30,20 @@ class HotKeys:
         # No more keys than this can each fill half a partition.
         keys = min(2 * partitions, _MOST_KEYS)
         watched = min(max(10 * keys, _FEWEST_WATCHED), _MOST_WATCHED)
-        total, frequent = (
-            rows.where(F.col(key).isNotNull())
-            .selectExpr("count(*)", f"approx_top_k(`{key}`, {keys}, {watched})")
-            .first()
+        # Sketches are merged in shares, as one task could not take those of a huge input.
+        share = F.spark_partition_id() % partitions
+        sketched = (
+            rows.select(F.col(key).alias("item"), share.alias("share"))
+            .where("item IS NOT NULL")
+            .groupBy("share")
+            .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k(item, {keys}, {watched}) AS top"))
         )
-        slice_rows = max(total / (2 * partitions), _SMALLEST_SLICE)
-        slices = {value: math.ceil(n / slice_rows) for value, n in frequent if n > slice_rows}
+        # The null key carries the number of all rows.
+        counts = sketched.selectExpr("inline(top || array(struct(NULL AS item, n AS count)))")
+        summed = counts.groupBy("item").agg(F.sum("count").alias("n"))
+        frequent = dict(summed.orderBy(F.desc("n")).limit(keys + 1).collect())
+        slice_rows = max(frequent.pop(None, 0) / (2 * partitions), _SMALLEST_SLICE)
+        slices = {item: math.ceil(n / slice_rows) for item, n in frequent.items() if n > slice_rows}
         return cls(key, slices)
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:

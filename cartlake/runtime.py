@@ -15,6 +15,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,9 +101,14 @@ def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
 
 
 def spread_over_cores(df: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of input that is small in bytes but costly to process."""
+    """Give every core a share of input that is small in bytes but costly to process.
+
+    Rows are shuffled only if half the cores or more would otherwise idle. The probe for that asks
+    for no column, and stops at the first row of a later partition.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+    later = df.select(F.spark_partition_id().alias("number")).where(F.col("number") >= cores // 2)
+    return df.repartition(cores, key) if later.isEmpty() else df
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

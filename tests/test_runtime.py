@@ -19,6 +19,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_input_that_would_leave_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = runtime.spread_over_cores(spark.range(0, 1000, 1, 1), "id")
+    assert narrow.selectExpr("spark_partition_id()").distinct().count() == cores
+    assert sorted(row.id for row in narrow.collect()) == list(range(1000))
+    assert runtime.spread_over_cores(spark.range(0), "id").isEmpty()
+
+    wide = spark.range(0, 1000, 1, cores).selectExpr("id", "raise_error('computed') AS costly")
+    assert runtime.spread_over_cores(wide, "id") is wide
+
+
 def test_a_failing_job_does_not_stop_the_others(spark):
     finished = []
 

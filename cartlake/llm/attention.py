@@ -7,6 +7,7 @@ output, which for a single head loses nothing. The last id of the vocabulary end
 
 import math
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -48,10 +49,14 @@ class Weights(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """``attention`` is not normalised: dividing the narrower context by ``totals`` costs less."""
+
     tokens: np.ndarray
+    keys: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    totals: np.ndarray
     context: np.ndarray
     hidden: np.ndarray
 
@@ -131,7 +136,7 @@ class AttentionModel:
             ):
                 history[rows] = squares = history[rows] + _row_sums(gradient**2) / matrix.shape[1]
                 gradient *= _across(rate / np.sqrt(squares), gradient)
-                matrix[rows] = matrix.take(rows, axis=0) - gradient
+                _as_records(matrix)[rows] = _as_records(matrix.take(rows, axis=0) - gradient)
         return model
 
     def gradients(self, windows: np.ndarray, draws: np.ndarray) -> Weights:
@@ -153,14 +158,17 @@ class AttentionModel:
         d_logits = _across(-sides * wrong * depths.astype(wrong.dtype), vectors)
 
         d_hidden = d_logits * vectors
-        d_context = (d_hidden @ weights.value_output.T).reshape(seen.queries.shape)
-        d_scores = d_context @ seen.tokens.mT
-        d_scores -= _across(_row_sums(d_scores * seen.attention), d_scores)
+        d_context = d_hidden @ _transposed(weights.value_output) / seen.totals
+        d_totals = _repeated_row_sums(d_context * seen.context, self.architecture.window)
+        d_context = d_context.reshape(seen.queries.shape)
+        d_scores = d_context @ seen.keys
+        d_scores -= d_totals.reshape(d_scores.shape)
         d_scores *= seen.attention
         d_queries = (d_scores @ seen.tokens).reshape(d_hidden.shape)
+        d_current = d_hidden + d_queries @ _transposed(weights.query_key)
         d_tokens = seen.attention.mT @ d_context
         d_tokens += d_scores.mT @ seen.queries
-        d_tokens[:, -stride:] += (d_hidden + d_queries @ weights.query_key.T).reshape(n, stride, -1)
+        d_tokens[:, -stride:] += d_current.reshape(n, stride, -1)
         d_bias = np.bincount(np.abs(self._distances()).ravel(), d_scores.sum(axis=0).ravel())
         all_rows = np.arange(self.architecture.width)
         return Weights(
@@ -168,7 +176,7 @@ class AttentionModel:
             branches=_sum_by_row(branches, d_logits * seen.hidden),
             query_key=(all_rows, seen.current.T @ d_queries),
             value_output=(all_rows, seen.context.T @ d_hidden),
-            distance_bias=(all_rows[:1], d_bias[None]),
+            distance_bias=(all_rows[:1], d_bias[None].astype(d_scores.dtype)),
         )
 
     def _distances(self) -> np.ndarray:
@@ -186,37 +194,48 @@ class AttentionModel:
         tokens = weights.embeddings.take(inputs, axis=0)
         current = tokens[:, -stride:].reshape(-1, width)
         queries = (current @ weights.query_key).reshape(-1, stride, width)
-        attention = queries @ tokens.mT
+        keys = _transposed(tokens)
+        attention = queries @ keys
         np.exp(attention.clip(-_MAX_LOGIT, _MAX_LOGIT, out=attention), out=attention)
         attention *= mask
-        attention *= _across(1 / _row_sums(attention), attention)
+        totals = _repeated_row_sums(attention, width)
         context = (attention @ tokens).reshape(-1, width)
+        context /= totals
         hidden = context @ weights.value_output
         hidden += current
-        return _Activations(tokens, current, queries, attention, context, hidden)
+        return _Activations(tokens, keys, current, queries, attention, totals, context, hidden)
 
     def _log10_softmax(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Equal targets share their path, so each distinct one takes a single matrix product."""
-        order = _sorting_order(targets + 1)[np.count_nonzero(targets == _PAST_THE_END) :]
-        ordered, hidden = targets[order], hidden.take(order, axis=0)
-        firsts = run_starts(ordered)
-        starts = self.tree.starts[ordered[firsts]]
-        depths = self.tree.starts[ordered[firsts] + 1] - starts
-        branches, sides = self.tree.decisions(np.repeat(starts, depths) + places_in(depths))
-        vectors = self.weights.branches[branches] * -sides[:, None]
-        biases = (self.tree.log_odds[branches] * -sides)[:, None]
-        rows, turns = [*firsts.tolist(), len(order)], offsets_of(depths).tolist()
-        inverse = np.empty(len(order))
-        for n in range(len(firsts)):
-            group, path = slice(rows[n], rows[n + 1]), slice(turns[n], turns[n + 1])
-            against = vectors[path] @ hidden[group].T
-            against += biases[path]
-            np.exp(np.minimum(against, _MAX_LOGIT, out=against), out=against)
-            against += 1
-            np.multiply.reduce(against, dtype=float, out=inverse[group])
-        result = np.zeros(len(targets))
-        result[order] = np.log(inverse) / -math.log(10)
-        return result
+        """Brings together the targets whose paths are equally long, and equal ones among them."""
+        depths = np.diff(self.tree.starts)
+        tokens = _sorting_order(depths)
+        # Places count from 1, and the spare last entry gives 0 to what lies past the end.
+        places = np.zeros(len(tokens) + 1, np.min_scalar_type(len(tokens)))
+        places[tokens] = np.arange(1, len(tokens) + 1)
+        order = _sorting_order(places.take(targets))[np.count_nonzero(targets == _PAST_THE_END) :]
+        ordered, result = targets.take(order), np.zeros(len(targets))
+        for first, end in pairwise([*run_starts(depths.take(ordered)), len(order)]):
+            rows = order[first:end]
+            result[rows] = self._path_losses(hidden.take(rows, axis=0), ordered[first:end])
+        return result / -math.log(10)
+
+    def _path_losses(self, hidden: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Negative log likelihoods of targets of one depth, with a matrix product for each run."""
+        firsts, starts = run_starts(targets), self.tree.starts
+        depth = starts[targets[0] + 1] - starts[targets[0]]
+        branches, sides = self.tree.decisions(starts[targets[firsts], None] + np.arange(depth))
+        paths = np.dstack([self.weights.branches[branches], self.tree.log_odds[branches]])
+        paths *= -sides[..., None]
+        # The last row stays 1, and so adds each branch's log odds.
+        inputs = np.ones((paths.shape[-1], len(targets)), hidden.dtype)
+        inputs[:-1] = hidden.T
+        against = np.empty((depth, len(targets)), hidden.dtype)
+        runs = pairwise([*firsts.tolist(), len(targets)])
+        for path, (first, end) in zip(paths, runs, strict=True):
+            np.matmul(path, inputs[:, first:end], out=against[:, first:end])
+        np.exp(against.clip(-_MAX_LOGIT, _MAX_LOGIT, out=against), out=against)
+        against += 1
+        return np.log(against, out=against).sum(axis=0)
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
@@ -224,8 +243,23 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)
 
 
+def _repeated_row_sums(values: np.ndarray, times: int) -> np.ndarray:
+    """Each row's sum in ``times`` columns, as broadcasting along a short axis is slow."""
+    return values.reshape(-1, values.shape[-1]) @ np.ones((values.shape[-1], times), values.dtype)
+
+
 def _across(per_row: np.ndarray, like: np.ndarray) -> np.ndarray:
-    return per_row.reshape(*like.shape[:-1], 1)
+    return per_row.repeat(like.shape[-1]).reshape(like.shape)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy, which small matrix products read several times faster than a transposed view."""
+    return np.ascontiguousarray(matrices.mT)
+
+
+def _as_records(matrix: np.ndarray) -> np.ndarray:
+    """A view with one element for each row, so that rows are assigned in one step each."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}")[:, 0]
 
 
 def _sorting_order(values: np.ndarray) -> np.ndarray:

@@ -73,6 +73,13 @@ def test_an_untrained_model_gives_the_smoothed_frequencies():
     assert score == pytest.approx(np.log10(shares[[0, 1, 4, END]]).sum(), rel=1e-5)
 
 
+@pytest.mark.parametrize("size", [2, 255, 256, 2**16])
+def test_every_token_is_scored_at_the_limits_of_the_id_types(size):
+    counts = np.random.default_rng(size).zipf(2, size)
+    [score] = scores_of(AttentionModel.from_counts(counts, SMALL, seed=1), list(range(size - 1)))
+    assert score == pytest.approx(np.log10((counts + 0.5) / (counts + 0.5).sum()).sum(), rel=1e-6)
+
+
 def test_the_sampled_gradient_averages_to_the_numerical_one(model):
     text, state = [4, 0, 2, 2, 5, 1, 4], model.state()
     windows = model.windows(np.array(text), np.array([len(text)]))

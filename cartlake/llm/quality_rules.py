@@ -5,7 +5,7 @@ Everything after that needs only the bits: a policy is a mask, and what each rul
 follows from the counts of the distinct masks. All of it is built-in SQL functions.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -81,7 +81,8 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     replaced. No rows give no rows.
     """
     content = text_or_empty(text)
-    words = F.regexp_extract_all(content, F.lit(WORD), 0)
+    # Splitting at one character is several times cheaper than matching every word.
+    words = F.array_remove(F.split(F.regexp_replace(content, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(WORD))
     measures = let(words, lambda w: let(lines, lambda ls: _measure(w, ls, content)))
     bits = [f"if({failed}, {BITS[name]}L, 0L)" for name, failed in RULES.items()]
@@ -153,21 +154,34 @@ def _measure(words: Column, lines: Column, text: Column) -> Column:
 
 
 def _words_in_repeated_phrases(words: Column) -> Column:
-    """Sorting a text's phrases puts equal ones side by side, in n log n and without a shuffle."""
+    """Numbers sort faster than strings, so only phrases whose hash has a twin are spelled out."""
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *[F.get(words, start + k) for k in range(_PHRASE_WORDS)])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def words_at(start: Column) -> list[Column]:
+        return [F.get(words, start + k) for k in range(_PHRASE_WORDS)]
 
-    def words_covered(phrases: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(phrases, place - 1), F.get(phrases, place + 1)
-            return (entry.phrase == before.phrase) | (entry.phrase == after.phrase)
+    def hash_and_start(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(start)), 32).bitwiseOR(start)
 
-        starts = F.filter(phrases, has_twin).start
-        covered = F.transform(starts, lambda start: F.sequence(start, start + _PHRASE_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(covered)))
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *words_at(start)).alias("phrase"), start.alias("start"))
 
-    phrases = F.transform(F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS), phrase_at)
-    counted = let(F.sort_array(phrases), words_covered)
+    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS), hash_and_start)
+    suspects = _with_twins(hashed, lambda entry: F.shiftright(entry, 32))
+    starts = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry.phrase).start
+    covered = F.transform(starts, lambda start: F.sequence(start, start + _PHRASE_WORDS - 1))
+    counted = F.size(F.array_distinct(F.flatten(covered)))
     return F.when(F.size(words) > _PHRASE_WORDS, counted).otherwise(0)
+
+
+def _with_twins(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The entries that share their leading part with another, in n log n and without a shuffle."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            return (leading_part(entry) == before) | (leading_part(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)

@@ -27,6 +27,17 @@ def test_the_measurements_agree_with_sql(spark, tmp_path, data_dir):
         assert verdicts.where("base_failed AND kept").isEmpty()
 
 
+def test_phrases_that_share_only_their_hash_are_not_repeats(spark):
+    size = 300_000
+    hashes = spark.range(size - 2).selectExpr(
+        "shiftleft(xxhash64(string(id), string(id + 1), string(id + 2)), 32)"
+    )
+    assert hashes.distinct().count() < size - 2
+    counting = " ".join(map(str, range(size)))
+    entries = ledger(documents(spark, [counting, counting + " 7 8 9"]))
+    assert rows_of(entries, "doc_id", "n_repeat_words") == [(0, 0), (1, 6)]
+
+
 def test_each_rule_catches_its_own_kind_of_junk(spark):
     junk = {
         "too_few_words": prose(1, 49),
@@ -95,7 +106,7 @@ def test_the_ledger_splits_once_and_needs_no_python_or_shuffle(spark, tiny_dir):
     entries = apply_policy(ledger(spark.read.parquet(f"{tiny_dir}/documents.parquet")))
     plan = entries.where("kept")._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Arrow|Exchange", plan)
-    assert plan.count("regexp_extract_all(") == 1
+    assert plan.count("array_remove(split(") == 1
 
 
 def test_rows_and_columns_are_kept(spark):

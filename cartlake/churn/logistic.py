@@ -21,14 +21,19 @@ def fit_logistic(
 ) -> PipelineModel:
     """Minimise the weighted log losses plus half the squared coefficients.
 
-    Both classes weigh the same in total. The returned pipeline includes the scaling.
+    Both classes weigh the same in total. The returned pipeline includes the scaling. The scaling,
+    the class weights and the penalty come from all of ``train``, whatever ``fitting`` admits.
     """
-    rows = for_fitting(train, [*FEATURES, label], fitting)
-    size, positives = rows.selectExpr("count(*)", f"sum({label})").first()
+    return _fit(train, for_fitting(train, [*FEATURES, label], fitting), label)
+
+
+def _fit(train: DataFrame, rows: DataFrame, label: str) -> PipelineModel:
+    """Measure all of ``train``, and let the learner make its passes over ``rows``."""
+    size, positives = train.selectExpr("count(*)", f"sum({label})").first()
     class_size = F.when(F.col(label) == 1, positives).otherwise(size - positives)
-    stages = [Scaling.fit(rows).stage(), VectorAssembler(inputCols=SCALED, outputCol="features")]
+    stages = [Scaling.fit(train).stage(), VectorAssembler(inputCols=SCALED, outputCol="features")]
     weighted = PipelineModel(stages).transform(rows).withColumn("weight", size / 2 / class_size)
-    # Spark averages the losses, and the weights add up to the row count.
+    # Spark averages the losses, and the weights of all training rows add up to their count.
     learner = LogisticRegression(
         labelCol=label,
         weightCol="weight",
@@ -43,11 +48,12 @@ def fit_logistic(
 def odds_ratios(rows: DataFrame, label: str) -> DataFrame:
     """By what factor one standard deviation of each feature multiplies the odds of the label.
 
+    Every row is fitted, however many there are, in the partition where it lies.
     The term ``intercept`` holds the odds of an average customer. One class alone gives no rows.
     """
     terms = []
     if rows.select(label).distinct().count() == 2:
-        fitted = fit_logistic(rows, label).stages[-1]
+        fitted = _fit(rows, rows, label).stages[-1]
         weights = [*fitted.coefficients.toArray(), fitted.intercept]
         terms = zip([*FEATURES, "intercept"], map(math.exp, weights), strict=True)
     return small_frame(rows.sparkSession, terms, "term string, odds_ratio double")

@@ -11,7 +11,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from cartlake.churn import attribution, queries, search, training
+from cartlake.churn import attribution, logistic, queries, search, training
 from cartlake.churn.boosting import BoostingParams
 from cartlake.churn.dataset import (
     IS_TEST,
@@ -160,6 +160,31 @@ def test_odds_ratios_are_those_of_the_optimum(spark, data_dir):
     assert odds == pytest.approx(expected, rel=2e-3)
 
 
+@pytest.fixture
+def with_hot_customer(spark):
+    """A snapshot in which one customer makes up most of a feature's deviation."""
+    hot = F.expr(f"if(customer_id = 'c1', 100, {FEATURES[0]})")
+    return snapshot(spark).withColumn(FEATURES[0], hot)
+
+
+def test_odds_ratios_use_all_rows_beyond_the_fitting_bound(with_hot_customer, monkeypatch):
+    def tightly_bounded(rows, columns, _):
+        return for_fitting(rows, columns, Fitting(2, 100))
+
+    monkeypatch.setattr(logistic, "for_fitting", tightly_bounded)
+    table = np.array(rows_of(with_hot_customer, *FEATURES, LABEL))
+    _, beta = balanced_logistic_optimum(table[:, :-1], table[:, -1])
+    expected = dict(zip([*FEATURES, "intercept"], np.exp(beta)))
+    assert dict(rows_of(odds_ratios(with_hot_customer, LABEL))) == pytest.approx(expected, rel=2e-3)
+
+
+def test_a_bounded_fit_is_scaled_and_penalised_by_all_rows(with_hot_customer):
+    model = fit_logistic(with_hot_customer, fitting=Fitting(2, 100))
+    scaled = np.array(rows_of(model.transform(with_hot_customer), f"z_{FEATURES[0]}"))
+    assert (scaled.mean(), scaled.std()) == pytest.approx((0, 1))
+    assert model.stages[-1].getRegParam() == pytest.approx(1 / len(scaled))
+
+
 @pytest.mark.parametrize("label", [0, 1])
 def test_one_class_gives_no_odds_and_a_constant_model(spark, label):
     table = snapshot(spark, 20, churners=20 * label)

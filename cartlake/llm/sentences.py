@@ -11,6 +11,7 @@ from cartlake.llm.blocks import (
     Words,
     as_lists,
     offsets_of,
+    owners_of,
     places_in,
     reduce_segments,
     run_starts,
@@ -45,41 +46,113 @@ class Sentences:
         return reduce_segments(operation, per_word[self.codes], self.sizes)
 
 
-def split_sentences(texts: pa.Array) -> tuple[Sentences, np.ndarray]:
+@dataclass(frozen=True)
+class Lexicon:
+    """``words`` to put together where they are divided, and their parts that are ``ordinary``.
+
+    Two or three ordinary words may spell another by chance, so those are read as they stand.
+    """
+
+    words: tuple[str, ...] = ()
+    ordinary: tuple[str, ...] = ()
+
+    @classmethod
+    def of(cls, words: pa.Array, ordinary: pa.Array) -> "Lexicon":
+        """Keep only the ordinary words that can be a piece of one of ``words``."""
+        whole = tuple(words.to_pylist())
+        listed = " ".join(whole)
+        return cls(whole, tuple(word for word in ordinary.to_pylist() if word in listed))
+
+
+def split_sentences(texts: pa.Array, known: Lexicon = Lexicon()) -> tuple[Sentences, np.ndarray]:
     """All sentences of the texts, and how many each text has.
 
-    A sentence ends with its line, after a word that ends in a full stop, or after 24 words. Words
-    are lower-cased and keep only their letters, and ``w o r d s`` that are spelled out are joined.
+    Words are lower-cased and keep only their letters. Next, ``w o r d s`` that are spelled out are
+    joined, and so are the ``pie ces`` of a ``known`` word. Only then are sentences cut: with their
+    line, after a word that ends in a full stop, or after 24 words.
     """
     lines = pc.split_pattern(texts, "\n")
     raw = Words.of(lines.flatten())
+    pieces_per_text = reduce_segments(np.add, raw.per_text, pc.list_value_length(lines).to_numpy())
+    words, codes, firsts = _joined(Words(_letters(raw.distinct), raw.codes, pieces_per_text), known)
+    words_per_text = np.diff(np.searchsorted(firsts, offsets_of(pieces_per_text)))
+
     stops = pc.ends_with(raw.distinct, ".").to_numpy(zero_copy_only=False)
-    begins = (places_in(raw.per_text) == 0) | np.roll(stops[raw.codes], 1)
+    begins = ((places_in(raw.per_text) == 0) | np.roll(stops[raw.codes], 1))[firsts]
     begins = places_in(np.diff(np.flatnonzero(begins), append=len(begins))) % _MAX_WORDS == 0
-    words_per_text = reduce_segments(np.add, raw.per_text, pc.list_value_length(lines).to_numpy())
     numbers = np.cumsum(begins) - 1
 
-    words, codes = _undisguised(raw, numbers)
     pairs = np.sort(numbers << 32 | codes)
     pairs = pairs[run_starts(pairs)]
     sentences = Sentences(words, (pairs & 0xFFFFFFFF).astype(np.int32), np.bincount(pairs >> 32))
     return sentences, reduce_segments(np.add, begins.astype(np.int64), words_per_text)
 
 
-def _undisguised(raw: Words, sentence_numbers: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    letters = pc.utf8_lower(raw.distinct)
+def _letters(words: pa.Array) -> pa.Array:
+    letters = pc.utf8_lower(words)
     impure = pc.invert(pc.utf8_is_alpha(letters))
     cleaned = pc.replace_substring_regex(letters.filter(impure), r"[^\pL\pM]+", "")
-    letters = pc.replace_with_mask(letters, impure, cleaned)
-
-    single = (pc.utf8_length(letters).to_numpy() == 1)[raw.codes]
-    starts = run_starts(single, sentence_numbers)
+    return pc.replace_with_mask(letters, impure, cleaned)
+
+
+def _joined(pieces: Words, known: Lexicon) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words that the pieces make, the texts as codes, and each word's first piece."""
+    lengths = pc.utf8_length(pieces.distinct).to_numpy()[pieces.codes]
+    # Pieces without a letter, such as a lone dash, do not interrupt a word.
+    places = np.flatnonzero(lengths)
+    owners = owners_of(np.diff(np.searchsorted(places, offsets_of(pieces.per_text))))
+    begins = np.ones(len(lengths) + 1, bool)
+    # Known words come last, so that they stand apart from the single letters around them.
+    for first, last in (
+        _spelled_out(lengths[places] == 1, owners),
+        _divided(pieces.distinct, pieces.codes[places], owners, known),
+    ):
+        starts, gaps = places[first], places[last] - places[first]
+        begins[starts] = begins[starts + gaps + 1] = True
+        begins[np.repeat(starts + 1, gaps) + places_in(gaps)] = False
+
+    bounds = np.flatnonzero(begins)
+    firsts, sizes = bounds[:-1], np.diff(bounds)
+    several = np.flatnonzero(sizes > 1)
+    inside = np.repeat(firsts[several], sizes[several]) + places_in(sizes[several])
+    parts = as_lists(pieces.distinct.take(pieces.codes[inside]), sizes[several])
+    codes = pieces.codes[firsts]
+    codes[several] = len(pieces.distinct) + np.arange(len(several))
+
+    encoded = pa.concat_arrays([pieces.distinct, pc.binary_join(parts, "")]).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()[codes], firsts
+
+
+def _spelled_out(single: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last piece of each long enough run of single letters within a text."""
+    starts = run_starts(single, owners)
     sizes = np.diff(starts, append=len(single))
     spelled = single[starts] & (sizes >= _SPELLED_OUT_LETTERS)
-    inside = np.repeat(spelled, sizes)
-    joined = pc.binary_join(as_lists(letters.take(raw.codes[inside]), sizes[spelled]), "")
-    codes = raw.codes.copy()
-    codes[inside] = len(letters) + np.repeat(np.arange(len(joined)), sizes[spelled])
-
-    encoded = pa.concat_arrays([letters, joined]).dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy()[codes]
+    return starts[spelled], (starts + sizes - 1)[spelled]
+
+
+def _divided(
+    letters: pa.Array, codes: np.ndarray, owners: np.ndarray, known: Lexicon
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of any number of adjacent pieces of a text that make a known word."""
+    beginnings = {word[:n] for word in known.words for n in range(1, len(word))}
+    whole, prefixes = pa.array(known.words, letters.type), pa.array(beginnings, letters.type)
+    first = last = np.flatnonzero(_among(letters, prefixes)[codes])
+    read, found = letters.take(codes[first]), [(first[:0], last[:0])]
+    while len(first):
+        following = np.minimum(last + 1, len(codes) - 1)
+        same_text = (following > last) & (owners[following] == owners[first])
+        read = pc.binary_join_element_wise(read, letters.take(codes[following]), "")
+        complete, unfinished = same_text & _among(read, whole), same_text & _among(read, prefixes)
+        found.append((first[complete], following[complete]))
+        first, last, read = first[unfinished], following[unfinished], read.filter(unfinished)
+    first, last = np.concatenate(found, axis=1)
+    sizes = last - first + 1
+    parts = letters.take(codes[np.repeat(first, sizes) + places_in(sizes)])
+    ordinary = _among(parts, pa.array(known.ordinary, letters.type))
+    by_chance = reduce_segments(np.logical_and, ordinary, sizes) & (sizes < _SPELLED_OUT_LETTERS)
+    return first[~by_chance], last[~by_chance]
+
+
+def _among(words: pa.Array, others: pa.Array) -> np.ndarray:
+    return pc.is_in(words, others).to_numpy(zero_copy_only=False)

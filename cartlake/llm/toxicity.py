@@ -29,7 +29,7 @@ from cartlake.llm.blocks import (
 )
 from cartlake.llm.expressions import text_or_empty, with_costly
 from cartlake.llm.labelled import LabelledSample, SampleBounds, labelled_sample
-from cartlake.llm.sentences import Sentences, split_sentences
+from cartlake.llm.sentences import Lexicon, Sentences, split_sentences
 from cartlake.llm.string_kernel import Landmarks, SubsequenceKernel
 
 TOXICITY_THRESHOLD = 0.5
@@ -58,13 +58,18 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is ``bias`` plus its words' weights; a logistic curve scores it."""
+    """A sentence's margin is ``bias`` plus its words' weights; a logistic curve scores it.
+
+    ``insults`` are the words of the labelled texts that are toxic by themselves. Where white space
+    divides one of them, its pieces are weighed as one word.
+    """
 
     kernel: SubsequenceKernel
     table: np.ndarray
     bias: float
     slope: float = 4.0
     intercept: float = 0.0
+    insults: Lexicon = Lexicon()
 
     @classmethod
     def fit(cls, sample: LabelledSample, training: ToxicityTraining) -> "ToxicityModel":
@@ -95,7 +100,11 @@ class ToxicityModel:
             model = cls._fit_sentences(labelled, landmarks, training.penalty)
             weights = kernel.weigh(sentences.words, model.table)
         slope, intercept = _fit_logistic(model._margins(sentences, per_text, weights), sample)
-        return replace(model, slope=slope, intercept=intercept)
+        alone = _logistic(slope * (weights + model.bias) + intercept)
+        known = sentences.words.filter((weights > 0) & (alone >= TOXICITY_THRESHOLD))
+        in_clean_text = sentences.codes[np.repeat(~in_toxic_text, sentences.sizes)]
+        ordinary = sentences.words.take(np.flatnonzero(np.bincount(in_clean_text)))
+        return replace(model, slope=slope, intercept=intercept, insults=Lexicon.of(known, ordinary))
 
     def score(self, docs: DataFrame, text: str = "text", into: str = "score") -> DataFrame:
         """Add the probability that each whole text is toxic, without a shuffle.
@@ -112,7 +121,7 @@ class ToxicityModel:
         weigh = Memo(lambda words: pa.array(self.kernel.weigh(words, self.table)))
 
         def score_block(texts: pa.Array) -> pa.Array:
-            sentences, per_text = split_sentences(texts)
+            sentences, per_text = split_sentences(texts, self.insults)
             margins = self._margins(sentences, per_text, weigh(sentences.words).to_numpy())
             return pa.array(_logistic(self.slope * margins + self.intercept))
 

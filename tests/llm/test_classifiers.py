@@ -13,7 +13,7 @@ from cartlake.llm import queries
 from cartlake.llm.corpus import CLASSIFIER_FOLD, in_fold
 from cartlake.llm.labelled import SampleBounds, labelled_sample
 from cartlake.llm.quality_classifier import SubwordFeatures, train_quality_classifier
-from cartlake.llm.sentences import split_sentences
+from cartlake.llm.sentences import Lexicon, split_sentences
 from cartlake.llm.string_kernel import Landmarks, SubsequenceKernel
 from cartlake.llm.toxicity import fit_svm, train_toxicity_model
 from cartlake.runtime import small_frame
@@ -93,6 +93,36 @@ def test_gapped_and_padded_insults_are_found_anywhere_in_a_text(spark, insult_mo
     assert max(scores_of(spark, insult_model, [*ODD_TEXTS, long, "a block of numbers"])) < 0.5
 
 
+@pytest.mark.parametrize("gap", [" ", ". ", "\n", " - "])
+def test_no_sentence_ends_inside_a_spelled_out_word(gap):
+    for before in range(26):
+        sentences, _ = split_sentences(pa.array(["word " * before + gap.join("barns")]))
+        assert set(sentences.words.take(sentences.codes).to_pylist()) - {"word"} == {"barns"}
+
+
+def test_pieces_of_different_texts_are_not_joined():
+    texts = pa.array(["b a", "r n", "ba", "", "rn", "ba"])
+    sentences, per_text = split_sentences(texts, Lexicon(("barn",)))
+    assert "barn" not in sentences.words.to_pylist()
+    assert per_text.tolist() == [1, 1, 1, 0, 1, 1]
+
+
+def test_ordinary_words_that_spell_a_known_one_by_chance_stay_apart():
+    known = Lexicon.of(pa.array(["carpet"]), pa.array(["car", "pet", "other"]))
+    for text, joined in [("car pet", False), ("carp et", True), ("car pe t", True)]:
+        sentences, _ = split_sentences(pa.array([text]), known)
+        assert ("carpet" in sentences.words.to_pylist()) == joined
+
+
+def test_insults_divided_by_spaces_score_like_whole_ones(spark, insult_model):
+    # The disguises are made up for the test.
+    divided = [f"{'numbskull'[:n]} {'numbskull'[n:]}" for n in range(1, 9)]
+    divided += ["nu mbs ku ll", "Numb. Skull", "numb-\nskull", "a n u m b s k u l l"]
+    texts = [f"{'so ' * 23}{word}" for word in ["numbskull", *divided]]
+    whole, *scores = scores_of(spark, insult_model, texts)
+    assert whole > 0.5 and scores == pytest.approx([whole] * len(divided), abs=0.01)
+
+
 def test_training_and_scoring_see_the_same_subword_features():
     features = SubwordFeatures.of(pa.array([*ODD_TEXTS[1:], prose(1, 300)]), 1000)
     table = np.random.default_rng(2).normal(size=(1000, 3))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.expressions import text_or_empty
-from cartlake.runtime import union_all
+from cartlake.runtime import BROADCAST_ROWS, materialize, small_frame, union_all
 
 
 @dataclass(frozen=True)
 class SampleBounds:
-    """A classifier is fitted on at most ``rows_per_class`` labelled documents of each label.
+    """A classifier is fitted on at most ``rows_per_class`` distinct texts of each label.
 
     Those beyond ``max_bytes`` are passed over, so that the two bounds limit the sample's memory.
     """
@@ -36,21 +36,50 @@ def labelled_sample(
 ) -> LabelledSample:
     """The distinct, whole texts of the documents that ``bounds`` admits for the labels 0 and 1.
 
-    The keys with the lowest hashes are chosen from ``labels`` alone, whatever its order or layout,
-    and sent to the texts, so the corpus is scanned once and never shuffled. Null keys and any other
+    Keys are drawn from ``labels`` in the order of their hashes, whatever its order or layout, until
+    a class is full or has no more; copies and missing or overlong texts use up no place. The keys
+    are sent to the texts in batches, so only their texts are shuffled. Null keys and any other
     labels are ignored, and a key with several texts gives its least.
     """
     usable = labels.select(F.col(key).alias("key"), F.col(label).try_cast("int").alias("label"))
-    by_class = [usable.where(f"key IS NOT NULL AND label = {n}") for n in (0, 1)]
-    chosen = union_all(
-        rows.orderBy(F.xxhash64("key"), "key").limit(bounds.rows_per_class) for rows in by_class
-    )
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    found = texts.join(F.broadcast(chosen), "key").where(F.octet_length("text") <= bounds.max_bytes)
-    one_each = found.groupBy("key", "label").agg(F.min("text").alias("text"))
-    sample = one_each.toArrow().group_by(["text", "label"]).aggregate([])
+    texts = texts.where(F.octet_length("text") <= bounds.max_bytes)
+    chosen = _keys_of_distinct_texts(usable, texts, bounds.rows_per_class)
+    sample = _texts_of(chosen, texts).select("text", "label").toArrow()
     sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
     totals = np.array(usable.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
     classes = sample["label"].to_numpy()
     weights = totals[classes] / np.bincount(classes, minlength=2)[classes]
     return LabelledSample(sample["text"].combine_chunks(), classes, weights)
+
+
+def _keys_of_distinct_texts(labels: DataFrame, texts: DataFrame, wanted: int) -> DataFrame:
+    """One key for each of the first ``wanted`` distinct texts of each class.
+
+    A batch costs a scan of the texts, so batches double up to the size that can be broadcast.
+    """
+    draw, chosen = F.xxhash64("key"), {0: {}, 1: {}}
+    by_class = {n: labels.where(f"key IS NOT NULL AND label = {n}") for n in chosen}
+    pending, size = by_class, wanted
+    while pending:
+        size = min(2 * size, BROADCAST_ROWS // len(chosen))
+        lowest = [keys.orderBy(draw, "key").limit(size) for keys in pending.values()]
+        batch = materialize(union_all(lowest))
+        copies = _texts_of(batch, texts).groupBy("label", F.sha2("text", 256))
+        firsts = copies.agg(F.min_by("key", draw), F.min(draw).alias("draw")).collect()
+        for n, digest, key, _ in sorted(firsts, key=lambda row: row.draw):
+            if len(chosen[n]) < wanted:
+                chosen[n].setdefault(digest, key)
+        ends = batch.groupBy("label").agg(F.count("*"), F.max(draw)).collect()
+        pending = {
+            n: by_class[n].where(draw > last)
+            for n, drawn, last in ends
+            if drawn == size and len(chosen[n]) < wanted
+        }
+    rows = [(key, n) for n, keys in chosen.items() for key in keys.values()]
+    return small_frame(labels.sparkSession, rows, labels.schema.toDDL())
+
+
+def _texts_of(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    found = texts.join(F.broadcast(keys), "key")
+    return found.groupBy("key", "label").agg(F.min("text").alias("text"))

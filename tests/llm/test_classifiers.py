@@ -178,6 +178,19 @@ def test_the_sample_is_bounded_distinct_and_independent_of_the_layout(spark):
     assert sample.texts.to_pylist() == ["", ""]
 
 
+@pytest.mark.parametrize(("wanted", "expected"), [(10, {0: 10, 1: 10}), (25, {0: 25, 1: 16})])
+def test_copies_and_unusable_texts_use_up_no_place_in_the_sample(spark, wanted, expected):
+    rows = [(f"a{n}", 0) for n in range(40)] + [(f"b{n}", 1) for n in range(15)]
+    rows += [("copy", 1)] * 150 + [("missing", 1)] * 30 + [("x" * n, 1) for n in range(21, 51)]
+    table, _, label = labelled(spark, rows)
+    docs = table.where("text != 'missing'")
+    sample = labelled_sample(docs, table, label, SampleBounds(wanted, 20), "doc_id", "text")
+    assert Counter(sample.labels) == expected
+    drawn = docs.where("label = 1 AND length(text) <= 20").orderBy(F.xxhash64("doc_id")).collect()
+    first = list(dict.fromkeys(row.text for row in drawn))[:wanted]
+    assert sample.texts.filter(sample.labels == 1).to_pylist() == sorted(first)
+
+
 @pytest.mark.parametrize("train", TRAINERS)
 @pytest.mark.parametrize("rows", [[], [("a b", 1)], [(None, 0), ("", 1)], [("?", 0), ("!", 1)]])
 def test_too_little_to_learn_from_still_gives_scores(spark, train, rows):

@@ -9,9 +9,10 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from cartlake.churn import attribution, logistic, queries, search, training
+from cartlake.churn import attribution, boosting, logistic, queries, search, training
 from cartlake.churn.boosting import BoostingParams
 from cartlake.churn.dataset import (
     IS_TEST,
@@ -212,6 +213,37 @@ def test_sampling_learners_give_one_model_on_any_number_of_cores(spark, monkeypa
     assert scores_on(2) == scores_on(4)
 
 
+@pytest.mark.parametrize(
+    ("feature", "sampling", "tasks"),
+    [
+        (LABEL, {}, 8),
+        (LABEL, {"subsample": 0.8}, 4),
+        (LABEL, {"colsample": 0.8}, 4),
+        (f"100 * {LABEL} + {FEATURES[0]}", {}, 4),
+        (FEATURES[0], {}, 4),
+    ],
+)
+def test_long_partitions_are_divided_only_where_the_scores_stay_the_same(
+    spark, monkeypatch, feature, sampling, tasks
+):
+    table = snapshot(spark).withColumn(FEATURES[0], F.expr(feature))
+    train, layouts = for_fitting(table, [*FEATURES, LABEL], Fitting()), []
+
+    def scores():
+        model = boosting.fit_boosted_trees(train, BoostingParams(n_estimators=4, **sampling))
+        return dict(rows_of(score(model, table), "customer_id", "churn_probability"))
+
+    def note_layout_and_fit(learner, rows, fit=GBTClassifier.fit):
+        layouts.append((learner.getMaxIter(), rows.rdd.getNumPartitions(), rows.count()))
+        return fit(learner, rows)
+
+    undivided = scores()
+    monkeypatch.setattr(boosting, "_ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(GBTClassifier, "fit", note_layout_and_fit)
+    assert scores() == pytest.approx(undivided, rel=1e-12)
+    assert layouts[-1] == (4, tasks, 400)
+
+
 def test_the_bound_on_fitted_rows_chooses_the_same_rows_from_any_layout(spark):
     few, many = (
         for_fitting(spark.range(5000, numPartitions=n), ["id"], Fitting(3, 1000)) for n in (2, 7)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartlake.operators import ranking
+from cartlake.operators import neighbours, ranking
 from cartlake.operators.dedup import first_delivery
 from cartlake.operators.histogram import histogram
 from cartlake.operators.neighbours import nearest_neighbours
@@ -124,6 +124,24 @@ def test_nearest_neighbours_are_those_of_brute_force(spark, kind, cell_size):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.parametrize(("apart", "most_per_query"), [(0, 6), (1e9, 300)])
+def test_shortlists_are_short_but_lose_no_neighbour_to_rounding(apart, most_per_query):
+    cloud = np.random.default_rng(3).normal(size=(600, 12))
+    cloud[::2] += apart
+    blocks = neighbours._shortlists(cloud, cloud, np.full(len(cloud), np.inf), 6)
+    listed = {pair for queries, members in blocks for pair in zip(queries, members)}
+    assert len(listed) <= most_per_query * len(cloud)
+    for a, vector in enumerate(cloud):
+        assert {(a, b) for b in np.argsort(np.linalg.norm(cloud - vector, axis=1))[:6]} <= listed
+
+
+def test_a_visited_cell_returns_only_neighbours_within_the_radius(spark):
+    line = spark.range(20).selectExpr("struct(id, array(double(id)) vector) point", "'' cell")
+    visitor = line.where("point.id = 9").withColumn("radius", F.lit(2.0))
+    found = neighbours._search(visitor, line, 5).select("rank", "neighbour.id")
+    assert rows_of(found) == [(1, 8), (2, 10), (3, 7), (4, 11)]
+
+
 def test_single_ranks_are_found_in_any_bucket(spark):
     rows = spark.range(100).selectExpr("id % 2 group", "id div 4 value", "id div 28 bucket")
     found = ranking.values_at_ranks(rows, lambda size: [0, 13, 14, 15, size - 1, size])

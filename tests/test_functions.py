@@ -132,3 +132,16 @@ def test_a_batch_id_gives_its_time_in_utc(spark):
     junk = ["20240230_020000", "20240201_250000", "2024021_020000", "stream_1", ""]
     cases = {"20240201_020000": datetime(2024, 2, 1, 2)} | dict.fromkeys(junk)
     assert_maps(spark, times.batch_clock, cases)
+
+
+def test_batch_times_hold_at_the_ends_of_every_field(spark):
+    junk = ["20240201_240000", "20240201_236000", "20240201_235960", "00000101_000000", None]
+    cases = {
+        "00010101_000000": datetime(1, 1, 1),
+        "19691231_235959": datetime(1969, 12, 31, 23, 59, 59),
+        "20240229_192837": datetime(2024, 2, 29, 19, 28, 37),
+        "99991231_235959": datetime(9999, 12, 31, 23, 59, 59),
+    } | dict.fromkeys(junk)
+    days = {batch_id: time and time.date() for batch_id, time in cases.items()}
+    assert_maps(spark, lambda x: times.utc_wall_clock(times.batch_clock(x)), cases)
+    assert_maps(spark, lambda x: times.utc_date(times.batch_clock(x)), days)

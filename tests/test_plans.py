@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cartlake.bronze.store import extract_with_lineage
 from cartlake.defaults import FEATURE_DATE, RUN_DATE
 from cartlake.features import queries as features
 from cartlake.features.customer import FEATURE_INPUTS, customer_features
@@ -102,6 +103,12 @@ def test_counting_cleaned_events_reads_no_column(spark, tiny_dir, plan):
     assert "ReadSchema: struct<>" in plan(count)
 
 
+def test_lineage_needs_no_rewriting_or_zone_arithmetic_per_row(spark, plan):
+    extract = spark.range(3).selectExpr("'20240201_02000' || id AS batch_id")
+    text = plan(extract_with_lineage(extract, "mysql_orders"))
+    assert not re.search("regexp_replace|timestampadd|as timestamp", text)
+
+
 def test_the_neighbour_search_thins_copies_early_and_joins_on_keys(spark, plan, monkeypatch):
     plans = []
 

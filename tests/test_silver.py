@@ -2,6 +2,8 @@
 
 import json
 import math
+import re
+import uuid
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -31,6 +33,31 @@ def lake_with(spark, root, without=(), **tables):
     return lake
 
 
+def with_rows_read(spark, job):
+    """A job's result, and how many rows its tasks read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds}
+    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+def lake_with_repeats(spark, root):
+    """Customers and orders with 20 keys and a null one, each twice in two batches; nothing else."""
+    rows = [(key, batch) for key in [*map(str, range(19)), "", None] for batch in "1122"]
+    tables = {
+        name: [{ENTITIES[name].key: key, "batch_id": batch} for key, batch in rows]
+        for name in ("customers", "orders")
+    }
+    return lake_with(spark, root, **tables)
+
+
 def test_numbers_delivered_as_text_are_coerced(spark):
     rows = [("3.7", " 2.5 "), ("x", "NaN"), ("-1", None), ("1e12", "12d")]
     items = small_frame(spark, rows, "quantity string, unit_price string")
@@ -94,6 +121,36 @@ def test_full_extracts_can_be_counted_once(spark, tmp_path):
     assert rows_of(reports.where("passed"), "table_name", "dropped_rows") == [("orders", 4)]
 
 
+def test_full_extracts_read_bronze_once_and_silver_once(spark, tmp_path):
+    lake = lake_with_repeats(spark, tmp_path)
+
+    def job():
+        return transform(lake.bronze, lake.silver, RUN_TIME, full_extracts=True)
+
+    reports, rows_read = with_rows_read(spark, job)
+    counts = ["bronze_count", "silver_count", "pk_nulls", "dropped_rows"]
+    assert rows_of(reports, *counts) == [(0, 0, 0, 0)] * 5 + [(21, 21, 1, 63)] * 2
+    assert rows_read == 2 * (84 + 21) + len(ENTITIES)
+
+
+@pytest.mark.parametrize("full_extracts", [False, True])
+def test_the_gate_catches_a_cleaner_that_loses_rows(spark, tmp_path, monkeypatch, full_extracts):
+    monkeypatch.setitem(cleaners.CLEANERS, "orders", lambda rows: rows.where("order_id = 'a'"))
+    others = ENTITIES.keys() - {"orders"}
+    lake = lake_with(spark, tmp_path, others, orders=[{"order_id": key} for key in "ab"])
+    report = transform(lake.bronze, lake.silver, RUN_TIME, full_extracts, ["orders"])
+    assert rows_of(report, "bronze_count", "silver_count", "passed") == [(2, 1, False)]
+
+
+@pytest.mark.parametrize("name", ENTITIES)
+def test_only_projections_are_trusted_to_keep_every_row(spark, name):
+    clean, blank = cleaners.CLEANERS[name], raw(spark, ENTITIES[name].source, {}, {})
+    plan = clean(blank).select("*")._jdf.queryExecution().analyzed().toString()
+    steps = set(re.findall(r"\+- (\w+)", plan))
+    projects = steps <= {"LocalRelation", "Project", "Expand"} and clean(blank).count() == 2
+    assert cleaners.keeps_every_row(clean, unique_keys=False) == projects
+
+
 def test_full_extracts_take_up_changes_and_keep_different_keyless_rows_apart(spark, tmp_path):
     def versions(key, column, old, new):
         return [{key: "a", column: old, "batch_id": "1"}, {key: "a", column: new, "batch_id": "10"}]

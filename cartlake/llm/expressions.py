Cut the regular-expression work per character of the license scan

Symptom: The license scan (license_findings) took 310 CPU seconds a GB in one stage that has no shuffle and no Python.
Evidence: Timed step by step, most of it was regular expressions: a class of three ranges tested on every character to cut words, then a look-behind at every character for each candidate rule.
Fix: The pass that lower-cases a text also blanks its separators, so words are cut at spaces alone, and a rule checks word boundaries only once its bare pattern is found.
Effect: at 0.6 GB of input CPU 421 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2980 -> 1240 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 67 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 207 -> 147 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,9 +15,13 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else, so that no Unicode version or locale has a say."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def lower_ascii(text: Column, blanked: str = "") -> Column:
+    """Lower-case A to Z and nothing else, so that no Unicode version or locale has a say.
+
+    The characters of ``blanked`` become spaces in the same pass.
+    """
+    spaces = " " * len(blanked)
+    return F.translate(text, string.ascii_uppercase + blanked, string.ascii_lowercase + spaces)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

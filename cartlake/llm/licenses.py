@@ -6,6 +6,7 @@ overlap, one that lies inside a longer one gives way, and then the earlier rule
 """
 
 import json
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,11 @@ from cartlake.llm.license_rules import RULES, Rule
 # Anything but the ASCII characters that are neither a digit nor a lower-case letter.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-_RULE_TYPE = "struct<rule: int, label: string, keyword: string, regex: string, confidence: double>"
+_SEPARATORS = re.sub(LICENSE_WORD, "", "".join(map(chr, range(128))).lower())
+_RULE_TYPE = (
+    "struct<rule: int, label: string, keyword: string, pattern: string, regex: string, "
+    "confidence: double>"
+)
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text") -> DataFrame:
@@ -45,8 +50,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES, text: str = "t
         detections = let(_matches(words, _gated_rules(words, rules)), _resolve_overlaps)
         return let(detections, lambda resolved: report(words, resolved))
 
-    words = F.regexp_extract_all(lower_ascii(text_or_empty(text)), F.lit(LICENSE_WORD), 0)
-    return with_fields(docs, let(words, scan))
+    # Java tests a class of several ranges slowly, and lower-casing visits every character anyway.
+    spaced = lower_ascii(text_or_empty(text), blanked=_SEPARATORS)
+    return with_fields(docs, let(F.regexp_extract_all(spaced, F.lit("[^ ]+"), 0), scan))
 
 
 def _gated_rules(words: Column, rules: Sequence[Rule]) -> Column:
@@ -83,8 +89,12 @@ def _matches(words: Column, rules: Column) -> Column:
 
         return let(F.split(F.regexp_replace(line, rule.regex, F.lit("<$0>")), " "), detections)
 
+    def occurs(rule: Column, text: Column) -> Column:
+        # The bare pattern fails sooner, as it need not look behind at every character.
+        return F.regexp_like(text, rule.pattern) & F.regexp_like(text, rule.regex)
+
     line = F.concat_ws(" ", words)
-    matching = let(line, lambda text: F.filter(rules, lambda rule: F.regexp_like(text, rule.regex)))
+    matching = let(line, lambda text: F.filter(rules, lambda rule: occurs(rule, text)))
     return F.sort_array(F.flatten(F.transform(matching, of_rule)))
 
 

@@ -84,5 +84,18 @@ def test_the_scan_needs_no_python_no_shuffle_and_no_parsing_of_rules(spark, tiny
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_words_are_cut_at_every_ascii_separator_without_a_class_of_ranges(spark, tmp_path):
+    between = [*map(chr, range(256)), "\u212a", "\u2003", "😊", ", \x00-"]
+    texts = [*ODD_TEXTS, *(f"{c}CC{c}by{c}acc by cc bye" for c in between)]
+    docs = spark.read.parquet(f"{write_documents(tmp_path, texts)}/documents.parquet")
+    scanned = scan_licenses(docs)
+    for row in scanned.collect():
+        lowered = (row.text or "").encode().lower().decode()
+        assert row.n_words == len(re.findall(LICENSE_WORD, lowered))
+        found = [(d["first"], d["last"], d.rule, d.suppressed) for d in row.detections]
+        assert found == brute_force(lowered, RULES)
+    assert LICENSE_WORD not in scanned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_and_columns_are_kept(spark):
     assert_keeps_rows_and_columns(spark, scan_licenses, "n_words", "licenses", "score")

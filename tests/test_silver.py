@@ -106,6 +106,15 @@ def test_the_job_writes_failing_tables_with_lineage_and_a_report(spark, tmp_path
     assert "Quality gate failed for customers" in caplog.text
 
 
+def test_only_customers_are_read_again_to_count_their_input(spark, tmp_path):
+    lake = lake_with_repeats(spark, tmp_path)
+    reports, read = with_rows_read(spark, lambda: transform(lake.bronze, lake.silver, RUN_TIME))
+    counts = rows_of(reports, "bronze_count", "silver_count", "row_ratio", "pk_nulls")
+    assert counts == [(0, 0, 0.0, 0)] * 5 + [(84, 21, 0.25, 1), (84, 84, 1.0, 4)]
+    customers, orders = 2 * 84 + 21, 84 + 84
+    assert read == customers + orders + len(ENTITIES)
+
+
 def test_a_missing_table_is_an_error_but_the_others_are_written(spark, tmp_path):
     lake = lake_with(spark, tmp_path, without=["customers"])
     with pytest.raises(MissingTableError, match="customers"):
